@@ -14,6 +14,7 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from quarry.operators.relational import with_index
 
@@ -26,7 +27,7 @@ def hash_uniform(seed: int, *cols: str | Column) -> Column:
     return F.pmod(h, F.lit(2**53)).cast("double") / F.lit(_TWO53)
 
 
-@F.pandas_udf("long")
+@F.pandas_udf(T.LongType())
 def poisson_count(u: pd.Series, lam: pd.Series) -> pd.Series:
     """Poisson-distributed counts with mean ``lam`` by inverting the CDF at ``u`` (exact, no cap)."""
     uu = u.to_numpy(dtype=float)
