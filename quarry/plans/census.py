@@ -127,3 +127,92 @@ def census_label_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Correlation of each numeric census column with the income label."""
     census = table(spark, data_dir, "census").withColumn("label", income_label())
     return label_correlations(census, list(NUMERIC), "label")
+
+
+# --- income models -------------------------------------------------------------------
+
+INDICATORS = ("workclass", "education", "marital_status", "occupation", "relationship", "race", "native_country")
+
+
+def income_features(spark: SparkSession, data_dir: str, seed: int = 42) -> DataFrame:
+    """``(person_id, part, label, features)``: cleaned census rows with the five
+    numeric columns, one indicator per category value of seven columns (none
+    dropped) and sex as its frequency code; a seeded 80/20 split by person."""
+    from quarry.operators.features import assemble_features, one_hot
+    from quarry.operators.relational import join_small
+    from quarry.operators.sampling import random_split
+
+    cleaned, counts = clean_census(table(spark, data_dir, "census"))
+    codes = code_categories(counts)
+    sizes = {r["column_name"]: r["n"] for r in codes.groupBy("column_name").agg(F.count(F.lit(1)).alias("n")).collect()}
+    rows = cleaned.withColumn("label", income_label())
+    for c in CATEGORICAL:
+        dictionary = codes.where(F.col("column_name") == c).select(F.col("value").alias(c), F.col("code").alias(f"{c}_code"))
+        rows = join_small(rows, dictionary, c, "left")
+    rows = rows.withColumns({f"{c}_hot": one_hot(rows, f"{c}_code", sizes[c]) for c in INDICATORS})
+    cols = list(NUMERIC) + [f"{c}_hot" for c in INDICATORS] + ["sex_code"]
+    feats = rows.select("person_id", "label", *cols)
+    feats = feats.select("person_id", "label", assemble_features(feats, cols).alias("features"))
+    return random_split(feats, (0.8, 0.2), seed, key="person_id")
+
+
+def income_model(spark: SparkSession, data_dir: str, reg: float = 0.01, iters: int = 500, seed: int = 42):
+    """The fitted L2 logistic income model and the scored test rows."""
+    from quarry.operators import models
+
+    data = income_features(spark, data_dir, seed).cache()
+    train, test = data.where(F.col("part") == "train"), data.where(F.col("part") == "test")
+    model = models.logistic_regression(train, reg=reg, iters=iters)
+    scored = model.transform(models.with_vector(test)).select(
+        "person_id", "label", models.positive_probability().alias("probability")
+    )
+    return model, scored.withColumn("prediction", F.when(F.col("probability") > 0.5, 1.0).otherwise(0.0))
+
+
+def census_income_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Held-out income probabilities and predictions (see :func:`income_areas` for the curve areas)."""
+    _, scored = income_model(spark, data_dir)
+    return scored
+
+
+def income_areas(scored: DataFrame) -> dict:
+    from quarry.operators.metrics import area_under_curves
+
+    return area_under_curves(scored, "probability", "label")
+
+
+def census_threshold_curves(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Precision, recall and FPR of the income model at fixed probability thresholds."""
+    from quarry.operators.metrics import threshold_curves
+
+    _, scored = income_model(spark, data_dir)
+    return threshold_curves(scored, "probability", "label")
+
+
+REG_GRID = (0.0001, 0.001, 0.005, 0.01, 0.05, 0.1, 0.5)
+
+
+def census_cross_validation(spark: SparkSession, data_dir: str, grid=REG_GRID, folds: int = 5, seed: int = 42) -> DataFrame:
+    """Mean cross-validated PR area per penalty; the best (ties: smaller penalty) is refitted."""
+    from quarry.operators import models
+
+    data = income_features(spark, data_dir, seed)
+    train = data.where(F.col("part") == "train").cache()
+    cv, regs = models.cross_validate(train, grid, folds=folds, metric="areaUnderPR", seed=seed)
+    rows = sorted(zip(regs, cv.avgMetrics), key=lambda r: r[0])
+    best = max(rows, key=lambda r: (r[1], -r[0]))[0]
+    out = [(float(r), float(m), r == best) for r, m in rows]
+    return spark.createDataFrame(out, "reg_param double, mean_area_under_pr double, chosen boolean")
+
+
+def census_linear_svm(spark: SparkSession, data_dir: str, reg: float = 0.01, iters: int = 100, seed: int = 42) -> DataFrame:
+    """Hinge-loss classifier margins and labels for the held-out rows."""
+    from pyspark.ml.functions import vector_to_array
+
+    from quarry.operators import models
+
+    data = income_features(spark, data_dir, seed).cache()
+    train, test = data.where(F.col("part") == "train"), data.where(F.col("part") == "test")
+    svm = models.linear_svm(train, iters=iters, reg=reg)
+    scored = svm.transform(models.with_vector(test)).select("person_id", "label", vector_to_array("rawPrediction")[1].alias("margin"))
+    return scored.withColumn("prediction", F.when(F.col("margin") > 0, 1.0).otherwise(0.0))

@@ -90,3 +90,30 @@ def late_flight_downsample(spark: SparkSession, data_dir: str, keep: float = 0.1
     labelled = flights.withColumn("_late", (F.col("dep_delay") > 40).cast("int"))
     sampled = downsample_majority(labelled, "_late", keep=keep, seed=seed, majority=0)
     return sampled.select("day_of_month", "carrier", "flight_no", "origin", "dest", "dep_delay")
+
+
+def flight_delay_tree(spark: SparkSession, data_dir: str, keep: float = 0.15, seed: int = 42, max_depth: int = 9,
+                      max_bins: int = 7000, min_instances: int = 50) -> DataFrame:
+    """Depth-9 Gini tree on downsampled flights; test labels and predictions.
+
+    Features 0, 1, 4, 6 and 7 carry nominal metadata so the tree splits them
+    as categories.  ``min_instances`` rows per node keep the many-valued
+    airport categories from being split down to single flights.
+    """
+    import logging
+
+    from pyspark.ml.functions import array_to_vector
+
+    from quarry.operators import models
+
+    feats = flight_features(table(spark, data_dir, "flights"))
+    kept = downsample_majority(feats, "label", keep=keep, seed=seed, majority=0.0).cache()
+    train, test = kept.randomSplit([0.7, 0.3], seed)
+    sizes = kept.agg(*[(F.max(F.col("features")[i]) + 1).cast("int").alias(f"n{i}") for i in CATEGORICAL]).first()
+    meta = models.nominal_metadata(len(FEATURE_COLUMNS), {i: max(int(sizes[f"n{i}"] or 1), 2) for i in CATEGORICAL})
+    vec = array_to_vector(F.col("features")).alias("fvec", metadata=meta)
+    tree = models.decision_tree(train.select("label", vec), max_depth=max_depth, max_bins=max_bins, seed=seed,
+                                min_instances=min_instances)
+    logging.getLogger(__name__).info("flight tree root split: %s", models.root_split(tree))
+    scored = tree.transform(test.select("label", vec))
+    return scored.select("label", F.col("prediction").cast("double").alias("prediction"))

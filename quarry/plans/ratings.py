@@ -44,3 +44,48 @@ def ratings_folds(spark: SparkSession, data_dir: str, positive_only: bool = True
     if positive_only and out.isEmpty():
         raise ValueError("no rating above 0 is left")
     return out
+
+
+def _als_parts(spark: SparkSession, data_dir: str):
+    rows = folds(spark, data_dir).cache()
+    return rows.where(F.col("fold") < 8), rows.where(F.col("fold") >= 8)
+
+
+def ratings_als_explicit(spark: SparkSession, data_dir: str, rank: int = 10, iters: int = 20, reg: float = 1.0, seed: int = 42) -> DataFrame:
+    """Explicit ALS predictions for test pairs whose user and film occur in training.
+
+    The factorisation fits ratings centred on the training mean, and the mean
+    is added back to every prediction, so the penalty shrinks towards the
+    mean rating rather than towards zero.
+    """
+    from quarry.operators import models
+
+    train, test = _als_parts(spark, data_dir)
+    mean = train.agg(F.avg("rating")).first()[0]
+    centred = train.select("user_id", "movie_id", (F.col("rating") - F.lit(mean)).alias("rating"))
+    model = models.als(centred, rank=rank, iters=iters, reg=reg, seed=seed)
+    scored = models.als_predict(model, test.select("user_id", "movie_id", F.col("rating").alias("actual")))
+    return scored.select("user_id", "movie_id", F.col("actual").alias("rating"), (F.col("prediction").cast("double") + F.lit(mean)).alias("prediction"))
+
+
+def als_errors(scored: DataFrame, pred: str = "prediction", label: str = "rating") -> DataFrame:
+    """Test mean squared error and its root."""
+    from quarry.operators.metrics import regression_metrics
+
+    return regression_metrics(scored, pred, label)
+
+
+def ratings_als_implicit(spark: SparkSession, data_dir: str, rank: int = 10, iters: int = 20, reg: float = 1.0, seed: int = 42,
+                         alpha: float = 40.0) -> DataFrame:
+    """Implicit-preference ALS (preference = rating - 2.5); predictions clamped to [0, 1].
+
+    ``alpha`` scales the confidence of observed pairs (``1 + alpha * |r|``).
+    """
+    from quarry.operators import models
+
+    train, test = _als_parts(spark, data_dir)
+    prefs = train.select("user_id", "movie_id", (F.col("rating") - 2.5).alias("rating"))
+    model = models.als(prefs, rank=rank, iters=iters, reg=reg, implicit=True, seed=seed, alpha=alpha)
+    scored = models.als_predict(model, test.select("user_id", "movie_id", F.col("implicit_label").alias("label")))
+    clamp = F.least(F.greatest(F.col("prediction").cast("double"), F.lit(0.0)), F.lit(1.0))
+    return scored.select("user_id", "movie_id", "label", clamp.alias("prediction"))
