@@ -50,12 +50,10 @@ def assemble_features(df: DataFrame, cols: Sequence[str]) -> Column:
 
 def standardize(train: DataFrame, others: Sequence[DataFrame], cols: Sequence[str]) -> tuple[DataFrame, list[DataFrame]]:
     """Centres and scales ``cols`` with the training rows' mean and sample deviation."""
-    stats = train.agg(*[x for c in cols for x in (F.avg(c).alias(f"_m_{c}"), F.stddev_samp(c).alias(f"_s_{c}"))])
+    stats = train.agg(*[x for c in cols for x in (F.avg(c).alias(f"_m_{c}"), F.stddev_samp(c).alias(f"_s_{c}"))]).first()
 
     def apply(df: DataFrame) -> DataFrame:
-        joined = df.crossJoin(F.broadcast(stats))
-        z = {c: (F.col(c) - F.col(f"_m_{c}")) / F.col(f"_s_{c}") for c in cols}
-        return joined.withColumns(z).drop(*[f"_m_{c}" for c in cols], *[f"_s_{c}" for c in cols])
+        return df.withColumns({c: (F.col(c) - F.lit(stats[f"_m_{c}"])) / F.lit(stats[f"_s_{c}"]) for c in cols})
 
     return apply(train), [apply(o) for o in others]
 
@@ -79,3 +77,14 @@ def prepare_ratings(ratings: DataFrame, positive_only: bool = True, user: str =
     if positive_only:
         out = out.where(F.col("rating") > 0)
     return out.withColumn("implicit_label", F.when(F.col("rating") > 2.5, 1.0).otherwise(0.0))
+
+
+def embed_text(df: DataFrame, tokens: str, dims: int = 100, min_count: int = 2, seed: int = 42, window: int = 5):
+    """Trains word vectors on whole token sequences; returns the model and ``df``
+    with a ``vector`` column (the mean of a text's word vectors, unknown words counting as zeros)."""
+    from pyspark.ml.feature import Word2Vec
+    from pyspark.ml.functions import vector_to_array
+
+    w2v = Word2Vec(vectorSize=dims, minCount=min_count, seed=seed, inputCol=tokens, outputCol="_v", windowSize=window)
+    model = w2v.fit(df)
+    return model, model.transform(df).withColumn("vector", vector_to_array("_v")).drop("_v")

@@ -85,9 +85,9 @@ def lognormal_edges(spark: SparkSession, n: int = 100_000, mu: float = 4.0, sigm
 
 def graph_counts(vertices: DataFrame, edges: DataFrame, vertex_pred=None, edge_pred=None) -> DataFrame:
     """Counts of matching vertices and edges, and of all edges (triplets)."""
-    v = vertices.agg(F.count_if(vertex_pred if vertex_pred is not None else F.lit(True)).alias("n_matching"))
-    e = edges.agg(F.count_if(edge_pred if edge_pred is not None else F.lit(True)).alias("n_down"), F.count(F.lit(1)).alias("n_triplets"))
-    return v.crossJoin(e)
+    v = vertices.agg(F.count_if(vertex_pred if vertex_pred is not None else F.lit(True))).first()[0]
+    e = edges.agg(F.count_if(edge_pred if edge_pred is not None else F.lit(True)).alias("d"), F.count(F.lit(1)).alias("t")).first()
+    return vertices.sparkSession.createDataFrame([(v, e["d"], e["t"])], "n_matching bigint, n_down bigint, n_triplets bigint")
 
 
 def triplets(vertices: DataFrame, edges: DataFrame, attr: str = "title") -> DataFrame:

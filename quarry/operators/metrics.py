@@ -108,10 +108,9 @@ def cluster_purity(df: DataFrame, cluster: str, label: str) -> DataFrame:
     w_l = Window.partitionBy("claimed_label").orderBy(F.col("claimed_rows").desc(), F.col("cluster").asc())
     claims = claims.withColumn("counted", F.row_number().over(w_l) == 1)
     out = claims.join(sizes, "cluster")
-    total = sizes.agg(F.sum("size").alias("_all"), F.lit(1).alias("_k"))
-    counted = out.agg(F.sum(F.when(F.col("counted"), F.col("claimed_rows")).otherwise(0)).alias("_hit"))
-    purity = total.crossJoin(counted).select((F.col("_hit") / F.col("_all")).alias("purity"))
-    return out.crossJoin(F.broadcast(purity)).select(
+    tally = out.agg(F.sum("size").alias("_all"), F.sum(F.when(F.col("counted"), F.col("claimed_rows")).otherwise(0)).alias("_hit")).first()
+    purity = (tally["_hit"] / tally["_all"]) if tally["_all"] else None
+    return out.select(
         "cluster", F.col("size").cast("bigint").alias("size"), "claimed_label",
-        F.col("claimed_rows").cast("bigint").alias("claimed_rows"), "counted", "purity"
+        F.col("claimed_rows").cast("bigint").alias("claimed_rows"), "counted", F.lit(purity).cast("double").alias("purity")
     )

@@ -136,13 +136,13 @@ def sample_stratified_exact(df: DataFrame, label: str, fractions: Mapping[object
     per = per.withColumn("m", F.ceil(F.col("n") * F.col("f")).cast("long"))
     plan = per.select(F.col(label).alias("grp"), "n", "m", "off").cache()
     drawn = _draw_indexed(indexed, plan, seed)
-    totals = per.agg(F.sum("n").alias("_N"), F.sum("m").alias("_M"))
-    summary = per.crossJoin(F.broadcast(totals)).select(
+    totals = plan.agg(F.sum("n").alias("_N"), F.sum("m").alias("_M")).first()
+    summary = per.select(
         F.col(label),
         F.col("n").alias("n_before"),
         F.col("m").alias("n_sampled"),
-        (F.col("n") / F.col("_N")).alias("share_before"),
-        F.try_divide(F.col("m").cast("double"), F.col("_M")).alias("share_after"),
+        (F.col("n") / F.lit(totals["_N"])).alias("share_before"),
+        F.try_divide(F.col("m").cast("double"), F.lit(totals["_M"])).alias("share_after"),
     )
     return drawn, summary
 

@@ -48,11 +48,9 @@ def clean_census(census: DataFrame) -> tuple[DataFrame, DataFrame]:
     counts = category_counts(census)
     best = Window.partitionBy("column_name").orderBy(F.col("n").desc(), F.col("value").asc())
     modes = counts.where(F.col("value") != "?").withColumn("_r", F.row_number().over(best)).where("_r = 1")
-    mode_row = modes.groupBy().pivot("column_name", list(CATEGORICAL)).agg(F.first("value"))
-    cleaned = census.withColumns({c: trimmed(c) for c in CATEGORICAL}).crossJoin(F.broadcast(mode_row.select(
-        *[F.col(c).alias(f"_mode_{c}") for c in CATEGORICAL])))
-    cleaned = cleaned.withColumns({c: F.when(F.col(c) == "?", F.col(f"_mode_{c}")).otherwise(F.col(c)) for c in MARKED})
-    cleaned = cleaned.drop(*[f"_mode_{c}" for c in CATEGORICAL])
+    mode_of = {r["column_name"]: r["value"] for r in modes.select("column_name", "value").collect()}
+    cleaned = census.withColumns({c: trimmed(c) for c in CATEGORICAL})
+    cleaned = cleaned.withColumns({c: F.when(F.col(c) == "?", F.lit(mode_of.get(c))).otherwise(F.col(c)) for c in MARKED})
     marked = F.col("value") == "?"
     fixed = counts.join(F.broadcast(modes.select("column_name", F.col("value").alias("_mode"))), "column_name", "left")
     fixed = fixed.withColumn(

@@ -221,12 +221,13 @@ FROM ({VALID_SALES_SQL})
 def sale_discount_amounts(spark: SparkSession, data_dir: str, fraction: float = 0.1) -> DataFrame:
     """Discount of each valid sale, with the overall discount total on every row.
 
-    The grand total is a one-row aggregate cross-joined back (a broadcast of
-    one row), not an unpartitioned window, so no task holds all rows.
+    The grand total is one aggregation (partial sums per task) whose single
+    value is then attached as a literal, so no task holds all rows.
     """
     sales = _sales(spark, data_dir).select("line_id", "transaction_id", "amount").transform(ops.discount_amount, fraction)
-    grand = sales.agg(F.sum("discount").cast(T.DecimalType(24, 3)).alias("total_discount"))
-    return sales.crossJoin(F.broadcast(grand))
+    total_type = T.DecimalType(24, 3)
+    grand = sales.agg(F.coalesce(F.sum("discount"), F.lit(0)).cast(total_type)).first()[0]
+    return sales.withColumn("total_discount", F.lit(grand).cast(total_type))
 
 
 MEAN_SALE_PER_SHOPPER_SQL = f"""
