@@ -212,3 +212,35 @@ def article_triangles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Triangles through each vertex of G taken as an undirected simple graph."""
     _, vertices, edges = link_graph(spark, data_dir)
     return g.triangle_count(vertices, edges)
+
+
+def outdegree_lognormal_fit(edges: DataFrame) -> tuple[float, float]:
+    """Mean and standard deviation of ``ln(out-degree)`` over vertices with out-edges."""
+    deg = edges.groupBy("src").agg(F.count(F.lit(1)).alias("d"))
+    row = deg.agg(F.avg(F.log("d")).alias("mu"), F.stddev_samp(F.log("d")).alias("sigma")).first()
+    return float(row["mu"] or 0.0), float(row["sigma"] or 0.0)
+
+
+def graph_benchmark(edges: DataFrame, rounds: int = 10) -> DataFrame:
+    """Times ``rounds`` PageRank rounds and connected components on an edge table.
+
+    One row per algorithm: vertex and edge counts, seconds, and the result
+    summary (total rank, or number of components).
+    """
+    import time
+
+    spark = edges.sparkSession
+    ends = edges.select(F.col("src").alias("id")).union(edges.select(F.col("dst").alias("id"))).distinct()
+    from quarry.session import cut_lineage
+
+    vertices = cut_lineage(ends)
+    e = cut_lineage(edges.select("src", "dst"))
+    n_v, n_e = vertices.count(), e.count()
+    rows = []
+    t0 = time.perf_counter()
+    total = total_rank(g.pagerank_static(vertices, e, rounds))
+    rows.append(("pagerank", n_v, n_e, time.perf_counter() - t0, float(total)))
+    t0 = time.perf_counter()
+    n_comp = g.connected_components(vertices, e).select("component").distinct().count()
+    rows.append(("connected_components", n_v, n_e, time.perf_counter() - t0, float(n_comp)))
+    return spark.createDataFrame(rows, "algorithm string, n_vertices bigint, n_edges bigint, seconds double, result double")
