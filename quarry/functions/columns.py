@@ -51,17 +51,28 @@ def tokenize(c: str | Column, sep: str = " ", prefix: str | None = None) -> Colu
     return tokens
 
 
+# Markers used to carry all nine captured groups out of one regex replacement.
+_MATCH_MARK = "\u0002\u0001\u0002"
+_GROUP_SEP = "\u0001\u0002\u0001"
+
+
 def parse_access_log(c: str | Column = "line") -> Column:
     """Struct of the combined-log fields of a line; null fields when it does not match.
 
     ``matched`` tells whether the pattern matched; ``status`` is an int and
-    ``bytes`` a long, null when the field is not all digits.
+    ``bytes`` a long, null when the field is not all digits.  The pattern
+    runs once per line: a single replacement rewrites a matching line into
+    its nine groups behind a marker, and the groups are split apart again.
     """
     c = _col(c)
-    matched = c.rlike(ACCESS_LOG_PATTERN)
+    whole = ACCESS_LOG_PATTERN + "(?s:.*)"
+    template = _MATCH_MARK + _GROUP_SEP.join(f"${i}" for i in range(1, len(ACCESS_LOG_FIELDS) + 1))
+    rewritten = F.regexp_replace(c, whole, template)
+    matched = rewritten.startswith(_MATCH_MARK)
+    groups = F.split(F.substring(rewritten, len(_MATCH_MARK) + 1, 1 << 30), re.escape(_GROUP_SEP), -1)
     parts = {}
-    for i, name in enumerate(ACCESS_LOG_FIELDS, start=1):
-        parts[name] = F.when(matched, F.regexp_extract(c, ACCESS_LOG_PATTERN, i))
+    for i, name in enumerate(ACCESS_LOG_FIELDS):
+        parts[name] = F.when(matched, F.get(groups, i))
     parts["status"] = parts["status"].cast("int")
     raw_bytes = parts["bytes"]
     parts["bytes"] = F.when(raw_bytes.rlike(r"^\d+$"), raw_bytes.try_cast("bigint"))

@@ -15,7 +15,7 @@ from quarry.streaming.sinks import batch_writer, run_available
 from quarry.streaming.sources import TableReplay
 
 PIXELS = [f"pix{i}" for i in range(1, 17)]
-SLICES = 8
+SLICES = 4
 
 
 def _train_then_score(spark: SparkSession, root: str, train: TableReplay, test: TableReplay, step, score) -> DataFrame:

@@ -20,7 +20,7 @@ from quarry.streaming.sinks import JSON_TIME_FORMAT, batch_writer, read_upsert_l
 from quarry.streaming.sources import TableReplay
 
 HEALTH_KEYWORDS = ("flu", "influenza", "disease", "outbreak", "H1N1", "H5N1", "sick")
-SLICES = 8
+SLICES = 4
 
 
 def _in_two_legs(replays: Sequence[TableReplay], run: Callable[[], None]) -> None:
