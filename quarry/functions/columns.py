@@ -79,9 +79,13 @@ def parse_access_log(c: str | Column = "line") -> Column:
     return F.struct(F.coalesce(matched, F.lit(False)).alias("matched"), *[v.alias(k) for k, v in parts.items()])
 
 
+# White space removed by ``trimmed``: space, tab, line feed, vertical tab, form feed, carriage return.
+WHITE_SPACE = " \t\n\x0b\f\r"
+
+
 def trimmed(c: str | Column) -> Column:
-    """Text with leading and trailing white space (spaces, tabs, line breaks) removed."""
-    return F.regexp_replace(_col(c), r"^\s+|\s+$", "")
+    """Text with leading and trailing white space removed (a character trim, no regex)."""
+    return F.btrim(_col(c), F.lit(WHITE_SPACE))
 
 
 def cast_columns(df: DataFrame, schema: Mapping[str, str]) -> DataFrame:

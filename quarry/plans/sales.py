@@ -94,7 +94,8 @@ def top_spenders_report(spark: SparkSession, data_dir: str, out_dir: str | None
     Returns the saved report read back with its fixed schema.
     """
     lines = files.read_table_lines(spark, data_dir, "txn_lines")
-    report = top_spenders(ops.valid_sales(lines), _current_shoppers(spark, data_dir))
+    names = ops.current_rows(table(spark, data_dir, "shoppers"), "shopper_id", "updated_at", ["name"])
+    report = top_spenders(ops.valid_sales(lines), names)
     out_dir = out_dir or scratch_path(spark, "top_spenders_report")
     files.write_json(report.coalesce(1), out_dir, compression="snappy")
     return spark.read.schema("rank int, name string, total decimal(22,2)").json(out_dir)
