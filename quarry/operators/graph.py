@@ -137,12 +137,18 @@ def pagerank_static(vertices: DataFrame, edges: DataFrame, rounds: int = 10, res
 
 def pagerank(vertices: DataFrame, edges: DataFrame, tol: float = 0.001, max_rounds: int = 500,
              reset: float = 0.15, damping: float = 0.85) -> DataFrame:
-    """PageRank repeated until no rank changes by ``tol`` or more."""
+    """PageRank repeated until no rank changes by ``tol`` or more.
+
+    Each round's ranks are cached for the change check and the next round;
+    every few rounds they are checkpointed to cut the lineage.
+    """
     wedges = cut_lineage(_weighted_edges(edges))
     ranks = cut_lineage(vertices.select("id", F.lit(1.0).alias("rank")))
-    for _ in range(max_rounds):
-        new = cut_lineage(_pagerank_round(ranks, wedges, reset, damping))
+    for r in range(1, max_rounds + 1):
+        new = _pagerank_round(ranks, wedges, reset, damping)
+        new = cut_lineage(new) if r % CHECKPOINT_EVERY == 0 else new.cache()
         delta = new.join(ranks.withColumnRenamed("rank", "_old"), "id").agg(F.max(F.abs(F.col("rank") - F.col("_old")))).first()[0]
+        ranks.unpersist()
         ranks = new
         if delta is None or delta < tol:
             return ranks

@@ -252,3 +252,20 @@ def join_small(left: DataFrame, right: DataFrame, on: str | Sequence[str], how:
     """
     side = F.broadcast(right) if fits_broadcast(right, max_rows) else right
     return left.join(side, on, how)
+
+
+def top_k_per_group(df: DataFrame, group: Sequence[str], order: Sequence[Column], k: int, rank_name: str = "rank",
+                    spread_on: Sequence[str] | None = None, buckets: int = 64) -> DataFrame:
+    """The first ``k`` rows of every group in a total order, numbered from 1.
+
+    Each group is first cut to its top ``k`` within ``buckets`` hash buckets
+    of ``spread_on`` (default: all columns), then the at most ``buckets * k``
+    survivors are ranked.  No task ever ranks a whole large group.
+    """
+    group = list(group)
+    spread = F.pmod(F.xxhash64(*[F.col(c) for c in (spread_on or df.columns)]), F.lit(buckets))
+    staged = df.withColumn("_bucket", spread)
+    first = Window.partitionBy(*group, "_bucket").orderBy(*order)
+    survivors = staged.withColumn("_r", F.row_number().over(first)).where(F.col("_r") <= k).drop("_r", "_bucket")
+    final = Window.partitionBy(*group).orderBy(*order)
+    return survivors.withColumn(rank_name, F.row_number().over(final).cast("int")).where(F.col(rank_name) <= k)

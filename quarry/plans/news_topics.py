@@ -4,12 +4,13 @@ from __future__ import annotations
 
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from quarry.functions.columns import decode_json
 from quarry.operators.features import embed_text
+from quarry.operators.relational import top_k_per_group
 from quarry.session import table
 
 TITLE_SCHEMA = T.StructType([T.StructField("title", T.StringType())])
@@ -38,8 +39,7 @@ def nearest_words(word_vectors: DataFrame, centers: list[list[float]], n: int =
     wv = word_vectors.select("word", vector_to_array("vector").alias("wv"))
     sims = F.transform(center_lit, lambda c: F.try_divide(dot(F.col("wv"), c), F.sqrt(dot(F.col("wv"), F.col("wv")))))
     scored = wv.select("word", F.posexplode(sims).alias("topic", "sim")).withColumn("topic", F.col("topic").cast("int"))
-    w = Window.partitionBy("topic").orderBy(F.col("sim").desc(), F.col("word").asc())
-    top = scored.withColumn("_r", F.row_number().over(w)).where(F.col("_r") <= n)
+    top = top_k_per_group(scored, ["topic"], [F.col("sim").desc(), F.col("word").asc()], n, "_r", spread_on=["word"])
     return top.groupBy("topic").agg(F.array_sort(F.collect_list(F.struct("_r", "word"))).alias("_w")).select(
         "topic", F.transform("_w", lambda s: s["word"]).alias("topic_words")
     )
