@@ -83,12 +83,20 @@ GROUP BY ws, word
 """
 
 
-def stream_sliding_word_count(spark: SparkSession, data_dir: str, window: str = "60 seconds", slide: str = "2 seconds") -> DataFrame:
-    """Word counts per sliding arrival-time window; state bounded by a watermark."""
+def sliding_counts(spark: SparkSession, data_dir: str, name: str, window: str, slide: str, prefix: str | None = None,
+                   contains: str | None = None) -> DataFrame:
+    """Sliding-window token counts: the stream keeps per-pane counts (state bounded
+    by the watermark) and the windows are summed from the panes when read."""
     def build(texts: DataFrame) -> DataFrame:
-        return sop.windowed_token_counts(texts, "received_at", window, slide)
+        return sop.pane_token_counts(texts, "received_at", slide, prefix=prefix, contains=contains)
+
+    panes = _upsert_query(spark, data_dir, name, build, ["pane_start", "word"])
+    return sop.panes_to_windows(panes, window, slide)
+
 
-    return _upsert_query(spark, data_dir, "stream_sliding_word_count", build, ["window_start", "word"]).select(
+def stream_sliding_word_count(spark: SparkSession, data_dir: str, window: str = "60 seconds", slide: str = "2 seconds") -> DataFrame:
+    """Word counts per sliding arrival-time window; state bounded by a watermark."""
+    return sliding_counts(spark, data_dir, "stream_sliding_word_count", window, slide).select(
         "window_start", "window_end", "word", "n"
     )
 
@@ -130,10 +138,7 @@ STREAM_FILTERED_HASHTAGS_SQL = _hashtag_sql(120, "Metro")
 
 
 def _hashtags(spark: SparkSession, data_dir: str, name: str, window: str, slide: str, k: int, contains: str | None) -> DataFrame:
-    def build(texts: DataFrame) -> DataFrame:
-        return sop.windowed_token_counts(texts, "received_at", window, slide, prefix="#", contains=contains)
-
-    counts = _upsert_query(spark, data_dir, name, build, ["window_start", "word"])
+    counts = sliding_counts(spark, data_dir, name, window, slide, prefix="#", contains=contains)
     return sop.top_per_window(counts, k)
 
 

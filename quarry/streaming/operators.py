@@ -45,6 +45,38 @@ def windowed_token_counts(texts: DataFrame, time_col: str, window: str, slide: s
     )
 
 
+def _seconds(duration: str) -> int:
+    value, unit = duration.split()
+    scale = {"second": 1, "seconds": 1, "minute": 60, "minutes": 60, "hour": 3600, "hours": 3600}[unit]
+    return int(float(value) * scale)
+
+
+def pane_token_counts(texts: DataFrame, time_col: str, slide: str, col: str = "text", prefix: str | None = None,
+                      contains: str | None = None) -> DataFrame:
+    """Token counts per tumbling pane of one ``slide`` (the stream's only state)."""
+    return windowed_token_counts(texts, time_col, slide, None, col, prefix, contains).select(
+        F.col("window_start").alias("pane_start"), "word", "n"
+    )
+
+
+def panes_to_windows(panes: DataFrame, window: str, slide: str) -> DataFrame:
+    """Sliding-window counts from pane counts: window ``[s, s + window)`` sums the panes starting in it.
+
+    Each distinct (pane, token) row is spread over the ``window / slide``
+    windows that cover it once, after the stream, instead of every token
+    occurrence being copied into every window inside the stream.
+    """
+    w, s = _seconds(window), _seconds(slide)
+    if w % s:
+        raise ValueError("the window must be a whole number of slides")
+    pane = F.unix_seconds(F.col("pane_start"))
+    starts = F.sequence(pane - F.lit(w - s), pane, F.lit(s))
+    spread = panes.select(F.explode(starts).alias("_s"), "word", "n")
+    counts = spread.groupBy("_s", "word").agg(F.sum("n").alias("n"))
+    return counts.select(F.timestamp_seconds("_s").alias("window_start"), F.timestamp_seconds(F.col("_s") + w).alias("window_end"),
+                         "word", F.col("n").cast("bigint").alias("n"))
+
+
 def top_per_window(counts: DataFrame, k: int = 10, key: str = "word") -> DataFrame:
     """Top ``k`` tokens per window by count (ties by token) and the window's distinct tokens."""
     from pyspark.sql import Window
