@@ -17,6 +17,7 @@ from quarry.sources import files
 
 
 def test_sales_parser_reasons(spark):
+    # Made-up sales lines for the test, valid and malformed.
     lines = [
         (1, "7,8,9,1.50"), (2, " 7 , 8 , 9 , 1.5 "), (3, "1,2,3,"), (4, ""), (5, ",,,"), (6, "   "),
         (7, "transaction_id,customer_id,item_id,amount"), (8, "1,2,3,4.567"), (9, "1,2,3,-4.50,promo,extra"),
