@@ -7,7 +7,7 @@ expressions, so it stays inside whole-stage code generation.
 from __future__ import annotations
 
 import re
-from collections.abc import Iterable, Mapping
+from collections.abc import Iterable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -56,31 +56,24 @@ _MATCH_MARK = "\u0002\u0001\u0002"
 _GROUP_SEP = "\u0001\u0002\u0001"
 
 
-def parse_access_log(c: str | Column = "line") -> Column:
-    """Struct of the combined-log fields of a line; null fields when it does not match.
+def parse_access_log(df: DataFrame, col: str = "line", keep: Sequence[str] = ()) -> DataFrame:
+    """``keep`` columns plus ``matched`` and the combined-log fields of ``col``.
 
-    ``matched`` tells whether the pattern matched; ``status`` is an int and
-    ``bytes`` a long, null when the field is not all digits.  The pattern
-    runs once per line: a single replacement rewrites a matching line into
-    its nine groups behind a marker, and the groups are split apart again.
+    Fields are null when the line does not match; ``status`` is an int and
+    ``bytes`` a long, null when the field is not all digits.  The pattern runs
+    once per line: one replacement rewrites a matching line into its nine
+    groups behind a marker, and the groups are split apart in a later
+    projection (kept separate so the replacement is not repeated per field).
     """
-    c = _col(c)
     whole = ACCESS_LOG_PATTERN + "(?s:.*)"
     template = _MATCH_MARK + _GROUP_SEP.join(f"${i}" for i in range(1, len(ACCESS_LOG_FIELDS) + 1))
-    rewritten = F.regexp_replace(c, whole, template)
-    matched = rewritten.startswith(_MATCH_MARK)
-    groups = F.split(F.substring(rewritten, len(_MATCH_MARK) + 1, 1 << 30), re.escape(_GROUP_SEP), -1)
-    parts = {}
-    for i, name in enumerate(ACCESS_LOG_FIELDS):
-        parts[name] = F.when(matched, F.get(groups, i))
-    parts["status"] = parts["status"].cast("int")
-    raw_bytes = parts["bytes"]
-    parts["bytes"] = F.when(raw_bytes.rlike(r"^\d+$"), raw_bytes.try_cast("bigint"))
-    return F.struct(F.coalesce(matched, F.lit(False)).alias("matched"), *[v.alias(k) for k, v in parts.items()])
-
-
-# White space removed by ``trimmed``: space, tab, line feed, vertical tab, form feed, carriage return.
-WHITE_SPACE = " \t\n\x0b\f\r"
+    staged = df.select(*keep, F.regexp_replace(F.col(col), whole, template).alias("_rw"))
+    groups = F.split(F.substring("_rw", len(_MATCH_MARK) + 1, 1 << 30), re.escape(_GROUP_SEP), -1)
+    staged = staged.select(*keep, F.when(F.col("_rw").startswith(_MATCH_MARK), groups).alias("_g"))
+    fields = {name: F.get(F.col("_g"), i) for i, name in enumerate(ACCESS_LOG_FIELDS)}
+    fields["status"] = fields["status"].cast("int")
+    fields["bytes"] = F.when(fields["bytes"].rlike(r"^\d+$"), fields["bytes"].try_cast("bigint"))
+    return staged.select(*keep, F.col("_g").isNotNull().alias("matched"), *[v.alias(k) for k, v in fields.items()])
 
 
 def trimmed(c: str | Column) -> Column:

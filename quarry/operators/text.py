@@ -27,12 +27,12 @@ def access_log_stats(lines: DataFrame, col: str = "line") -> DataFrame:
     quotes) and unmatched lines share the all-null key.  Bytes that are not
     all digits, and unmatched lines, add 0; sums are 64-bit.
     """
-    parsed = lines.select(parse_access_log(col).alias("p"))
-    keyed = F.col("p.matched") & (F.col("p.user") != '"-"')
+    parsed = parse_access_log(lines, col)
+    keyed = F.col("matched") & (F.col("user") != '"-"')
     out = parsed.select(
-        F.when(keyed, F.col("p.ip")).alias("ip"),
-        F.when(keyed, F.col("p.user")).alias("user"),
-        F.when(keyed, F.col("p.request")).alias("request"),
-        F.coalesce(F.col("p.bytes"), F.lit(0)).cast("bigint").alias("b"),
+        F.when(keyed, F.col("ip")).alias("ip"),
+        F.when(keyed, F.col("user")).alias("user"),
+        F.when(keyed, F.col("request")).alias("request"),
+        F.coalesce(F.col("bytes"), F.lit(0)).cast("bigint").alias("b"),
     )
     return out.groupBy("ip", "user", "request").agg(F.count(F.lit(1)).alias("requests"), F.sum("b").alias("bytes"))
