@@ -59,9 +59,17 @@ def parse_sales(lines: DataFrame, line_col: str = "line") -> DataFrame:
 
 
 def valid_sales(lines: DataFrame, line_col: str = "line") -> DataFrame:
-    """Only the valid sales, with the input's other columns and the typed fields."""
+    """Only the valid sales, with the input's other columns and the typed fields.
+
+    Valid rows are emitted by a generator (a one-element array for a valid
+    line, none otherwise) rather than a filter: a filter on parsed fields
+    would be pushed below the parse with every expression inlined, running
+    the parse twice, while predicates on generator output stay above it.
+    """
     keep = [c for c in lines.columns if c != line_col]
-    return parse_sales(lines, line_col).where("valid").select(*keep, *SALE_COLUMNS)
+    parsed = parse_sales(lines, line_col)
+    row = F.struct(*[F.col(c) for c in (*keep, *SALE_COLUMNS)])
+    return parsed.select(F.inline(F.when(F.col("valid"), F.array(row))))
 
 
 def split_malformed(parsed: DataFrame) -> tuple[DataFrame, DataFrame]:

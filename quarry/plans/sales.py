@@ -53,8 +53,12 @@ FROM shoppers GROUP BY shopper_id
 """
 
 
+def _lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    return files.read_table_lines(spark, data_dir, "txn_lines")
+
+
 def _sales(spark: SparkSession, data_dir: str) -> DataFrame:
-    return ops.valid_sales(table(spark, data_dir, "txn_lines"))
+    return ops.valid_sales(_lines(spark, data_dir))
 
 
 def _current_shoppers(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -276,7 +280,7 @@ def sales_quarantine(spark: SparkSession, data_dir: str, valid_dir: str | None =
     staging folder and both outputs are split from it.  The returned rows are
     both folders read back, one row per input line.
     """
-    parsed = ops.parse_sales(table(spark, data_dir, "txn_lines"))
+    parsed = ops.parse_sales(_lines(spark, data_dir))
     staging = scratch_path(spark, "sales_quarantine_staging")
     parsed.write.parquet(staging)
     judged = spark.read.parquet(staging)
@@ -309,7 +313,7 @@ FROM ({PARSED_SALES_SQL})
 
 def malformed_line_count(spark: SparkSession, data_dir: str) -> DataFrame:
     """Malformed-line count computed in the same scan as the valid total."""
-    return ops.total_with_malformed_count(ops.parse_sales(table(spark, data_dir, "txn_lines")))
+    return ops.total_with_malformed_count(ops.parse_sales(_lines(spark, data_dir)))
 
 
 # --- joins with shoppers -----------------------------------------------------------

@@ -50,3 +50,14 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     """
     checkpoint_root(df.sparkSession)
     return df.checkpoint(eager=True)
+
+
+def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
+    """``df`` spread over at least ``min_partitions`` tasks (default: the cluster's parallelism).
+
+    For CPU-heavy per-row work (parsing, tokenising) on inputs stored as few
+    large splits.  Inputs that already have enough splits are returned
+    unchanged, so large tables pay no extra shuffle.
+    """
+    target = min_partitions or df.sparkSession.sparkContext.defaultParallelism
+    return df.repartition(target) if df.rdd.getNumPartitions() < target else df

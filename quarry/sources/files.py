@@ -22,8 +22,11 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
 
 
 def read_table_lines(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """A stored table of raw lines (``line_id, file_name, line``) read with its fixed schema."""
-    return spark.read.schema(LINE_TABLE_SCHEMA).parquet(f"{data_dir.rstrip('/')}/{name}.parquet")
+    """A stored table of raw lines (``line_id, file_name, line``) read with its fixed schema,
+    spread over all cores when it is stored as fewer splits (line parsing is CPU-bound)."""
+    from quarry.session import spread
+
+    return spread(spark.read.schema(LINE_TABLE_SCHEMA).parquet(f"{data_dir.rstrip('/')}/{name}.parquet"))
 
 
 def read_delimited(spark: SparkSession, path: str, schema: T.StructType | str, sep: str = ",") -> DataFrame:
