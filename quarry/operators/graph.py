@@ -28,7 +28,7 @@ class NoConvergence(RuntimeError):
 
 def clean_lines(lines: DataFrame, col: str = "line") -> DataFrame:
     """Removes trailing spaces, tabs and carriage returns; drops blank and ``#`` lines."""
-    stripped = lines.withColumn(col, F.regexp_replace(F.col(col), r"[ \t\r]+\z", ""))
+    stripped = lines.withColumn(col, F.rtrim(F.col(col), F.lit(" \t\r")))
     return stripped.where((F.col(col) != "") & ~F.col(col).startswith("#"))
 
 

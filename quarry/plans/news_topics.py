@@ -19,9 +19,12 @@ TITLE_SCHEMA = T.StructType([T.StructField("title", T.StringType())])
 def news_titles(spark: SparkSession, data_dir: str) -> DataFrame:
     """``(msg_id, title, tokens)`` of every decodable message with a title; tokens are lower-cased words."""
     news = table(spark, data_dir, "newswire").dropDuplicates(["msg_id"])
-    titles = news.select("msg_id", decode_json("payload", TITLE_SCHEMA)["title"].alias("title")).where(F.col("title").isNotNull())
+    titles = news.select("msg_id", decode_json("payload", TITLE_SCHEMA)["title"].alias("title"))
     words = F.filter(F.split(F.lower("title"), r"[^\p{L}\p{N}]+"), lambda w: w != "")
-    return titles.select("msg_id", "title", words.alias("tokens")).where(F.size("tokens") > 0)
+    staged = titles.select("msg_id", "title", words.alias("tokens"))
+    # Rows are kept by a generator, so the JSON decode is not repeated inside a pushed-down filter.
+    keep = F.col("title").isNotNull() & (F.size("tokens") > 0)
+    return staged.select(F.inline(F.when(keep, F.array(F.struct("msg_id", "title", "tokens")))))
 
 
 def nearest_words(word_vectors: DataFrame, centers: list[list[float]], n: int = 5) -> DataFrame:
