@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from quarry.functions.columns import format_rows, trimmed
 from quarry.operators.relational import filter_between
+from quarry.reporting import report
 from quarry.session import table
 
 CATEGORICAL = ("workclass", "education", "marital_status", "occupation", "relationship", "race", "sex", "native_country")
@@ -170,6 +171,8 @@ def income_model(spark: SparkSession, data_dir: str, reg: float = 0.01, iters: i
 def census_income_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Held-out income probabilities and predictions (see :func:`income_areas` for the curve areas)."""
     _, scored = income_model(spark, data_dir)
+    scored = scored.cache()
+    report("census_income_model", **income_areas(scored))
     return scored
 
 
@@ -197,6 +200,11 @@ def census_cross_validation(spark: SparkSession, data_dir: str, grid=REG_GRID, f
     data = income_features(spark, data_dir, seed)
     train = data.where(F.col("part") == "train").cache()
     cv, regs = models.cross_validate(train, grid, folds=folds, metric="areaUnderPR", seed=seed)
+    from quarry.operators.metrics import area_under_curves
+
+    test = data.where(F.col("part") == "test")
+    refit = cv.bestModel.transform(models.with_vector(test)).select(models.positive_probability().alias("p"), "label")
+    report("census_cross_validation", test_area_under_roc=area_under_curves(refit, "p", "label")["areaUnderROC"])
     rows = sorted(zip(regs, cv.avgMetrics), key=lambda r: r[0])
     best = max(rows, key=lambda r: (r[1], -r[0]))[0]
     out = [(float(r), float(m), r == best) for r, m in rows]

@@ -7,7 +7,6 @@ hash of ``digit_id``.
 
 from __future__ import annotations
 
-import logging
 
 from pyspark.ml.classification import LogisticRegressionModel
 from pyspark.sql import DataFrame, SparkSession
@@ -15,10 +14,10 @@ from pyspark.sql import functions as F
 
 from quarry.operators import metrics, models
 from quarry.operators.sampling import random_split
+from quarry.reporting import report
 from quarry.session import scratch_path, table
 
 PIXELS = [f"pix{i}" for i in range(1, 17)]
-log = logging.getLogger(__name__)
 
 
 def labelled(spark: SparkSession, data_dir: str, seed: int = 42) -> DataFrame:
@@ -43,8 +42,10 @@ def digits_decision_tree(spark: SparkSession, data_dir: str, max_depth: int = 20
     """Confusion matrix of a depth-20 Gini tree on held-out digits; logs the root split."""
     train, test = _parts(spark, data_dir, seed)
     tree = models.decision_tree(train, max_depth=max_depth, seed=seed)
-    log.info("digit tree root split: %s", models.root_split(tree))
-    return _confusion(tree, test)
+    cm = _confusion(tree, test).cache()
+    tally = cm.agg(F.sum("n").alias("n"), F.sum(F.when(F.col("label") == F.col("prediction"), F.col("n"))).alias("hit")).first()
+    report("digits_decision_tree", root_split=models.root_split(tree)["root"], test_accuracy=(tally["hit"] or 0) / max(tally["n"] or 0, 1))
+    return cm
 
 
 def digits_random_forest(spark: SparkSession, data_dir: str, max_depth: int = 22, trees: int = 20, seed: int = 42) -> DataFrame:
@@ -99,5 +100,7 @@ def digits_kmeans_purity(spark: SparkSession, data_dir: str, k: int = 10, seed:
     out = kmeans_assignments(spark, data_dir, k=k, seed=seed).cache()
     cost = metrics.cluster_cost(out, "features", "center").first()
     purity = metrics.cluster_purity(out, "cluster", "label").select("purity").first()
-    log.info("k-means cost %s, rms %s, purity %s", cost["cost"], cost["rms_distance"], purity and purity["purity"])
+    labels = metrics.cluster_purity(out, "cluster", "label")
+    report("digits_kmeans_purity", cost=cost["cost"], rms_distance=cost["rms_distance"], purity=purity and purity["purity"],
+           label_to_cluster=sorted((r.claimed_label, r.cluster) for r in labels.where("counted").collect()))
     return out.select("digit_id", "cluster", "center")

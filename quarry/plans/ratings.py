@@ -65,7 +65,12 @@ def ratings_als_explicit(spark: SparkSession, data_dir: str, rank: int = 10, ite
     centred = train.select("user_id", "movie_id", (F.col("rating") - F.lit(mean)).alias("rating"))
     model = models.als(centred, rank=rank, iters=iters, reg=reg, seed=seed)
     scored = models.als_predict(model, test.select("user_id", "movie_id", F.col("rating").alias("actual")))
-    return scored.select("user_id", "movie_id", F.col("actual").alias("rating"), (F.col("prediction").cast("double") + F.lit(mean)).alias("prediction"))
+    out = scored.select("user_id", "movie_id", F.col("actual").alias("rating"), (F.col("prediction").cast("double") + F.lit(mean)).alias("prediction")).cache()
+    errors = als_errors(out).first()
+    from quarry.reporting import report
+
+    report("ratings_als_explicit", test_mse=errors["mse"], test_rmse=errors["rmse"])
+    return out
 
 
 def als_errors(scored: DataFrame, pred: str = "prediction", label: str = "rating") -> DataFrame:

@@ -365,9 +365,12 @@ def customer_shards(spark: SparkSession, data_dir: str) -> DataFrame:
     together, and counts distinct customers and sales per shard."""
     from quarry.operators.layout import route_by_range, shard_counts
 
-    sales = _sales(spark, data_dir)
+    sales = _sales(spark, data_dir).select("line_id", "transaction_id", "customer_id", "item_id", "amount")
     routed = route_by_range(sales, "customer_id", [(">=", 100, 1), ("<", 3, 2)], default=0, n_shards=3)
-    return shard_counts(routed, "customer_id", n_shards=3)
+    store_dir = scratch_path(spark, "sales_by_shard")
+    routed.write.partitionBy("shard").parquet(store_dir)
+    stored = spark.read.parquet(store_dir)
+    return shard_counts(stored, "customer_id", n_shards=3)
 
 
 SALES_OF_SHOPPER_SQL = f"SELECT line_id, item_id, amount FROM ({VALID_SALES_SQL}) WHERE customer_id = 1"

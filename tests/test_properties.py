@@ -5,7 +5,6 @@ from __future__ import annotations
 import math
 
 import numpy as np
-from pyspark.sql import functions as F
 
 from quarry.plans import digits, flights, links, news_topics, online
 from tests.oracle import duck
