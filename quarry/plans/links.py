@@ -135,7 +135,7 @@ ARTICLE_PAGERANK_ROUNDS_SQL = _pagerank_rounds_sql(10)
 def article_pagerank_rounds(spark: SparkSession, data_dir: str, rounds: int = 10) -> DataFrame:
     """PageRank of every vertex after ``rounds`` rounds (see :func:`total_rank`)."""
     _, vertices, edges = link_graph(spark, data_dir)
-    ranks = g.pagerank_static(vertices, edges, rounds)
+    ranks = g.pagerank_static(vertices, edges, rounds).cache()
     report("article_pagerank_rounds", rounds=rounds, total_rank=total_rank(ranks))
     return ranks
 
@@ -183,7 +183,7 @@ SELECT id, MIN(root) AS component FROM cc GROUP BY id
 def article_components(spark: SparkSession, data_dir: str) -> DataFrame:
     """Weak components of G labelled by their smallest id (see :func:`component_sizes`)."""
     _, vertices, edges = link_graph(spark, data_dir)
-    comps = g.connected_components(vertices, edges)
+    comps = g.connected_components(vertices, edges).cache()
     sizes = component_sizes(comps)
     report("article_components", components=sizes.count(),
            largest=[(r.component, r.size) for r in sizes.orderBy(F.col("size").desc(), "component").limit(10).collect()])
@@ -204,7 +204,7 @@ GROUP BY r1.a
 def article_strong_components(spark: SparkSession, data_dir: str) -> DataFrame:
     """Strong components of G with their sizes."""
     _, vertices, edges = link_graph(spark, data_dir)
-    scc = g.strongly_connected_components(vertices, edges)
+    scc = g.strongly_connected_components(vertices, edges).cache()
     report("article_strong_components", larger_than_one=scc.where(F.col("size") > 1).select("component").distinct().count())
     return scc
 
@@ -220,7 +220,7 @@ SELECT v.id, COUNT(m.id) AS triangles FROM vertices v LEFT JOIN m ON m.id = v.id
 def article_triangles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Triangles through each vertex of G taken as an undirected simple graph."""
     _, vertices, edges = link_graph(spark, data_dir)
-    tri = g.triangle_count(vertices, edges)
+    tri = g.triangle_count(vertices, edges).cache()
     report("article_triangles", triangles=(tri.agg(F.sum("triangles")).first()[0] or 0) // 3)
     return tri
 
