@@ -38,3 +38,12 @@ def test_batch_sql_counts_each_post_once(spark, sf001):
         "SELECT COUNT(*) FROM (SELECT unnest(string_split(text, ' ')) FROM (SELECT DISTINCT post_id, text FROM posts) WHERE text IS NOT NULL)"
     ).fetchone()[0]
     assert n == want
+
+
+ODD = ["stream_running_word_count", "stream_stock_state", "stock_price_alerts"]
+
+
+@pytest.mark.parametrize("name", ODD)
+def test_stream_equals_batch_on_odd_rows(spark, odd_dir, name):
+    sql = getattr(streams, name.upper() + "_SQL")
+    assert_same(getattr(streams, name)(spark, odd_dir), duck(odd_dir), sql, min_rows=0)
