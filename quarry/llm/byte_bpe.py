@@ -140,6 +140,17 @@ class Codec:
         return known
 
 
+def cut(wholes: list[bytes], starts: list[np.ndarray]) -> tuple[pa.DictionaryArray, np.ndarray]:
+    """All parts of all items, in order, as a dictionary-encoded array, and how many each item has."""
+    sizes = np.fromiter(map(len, wholes), np.int64, len(wholes))
+    counts = np.fromiter(map(len, starts), np.int64, len(starts))
+    first = np.cumsum(sizes) - sizes
+    offsets = np.append(np.concatenate([np.zeros(0, np.int64), *starts]) + np.repeat(first, counts), sizes.sum())
+    return pa.LargeBinaryArray.from_buffers(
+        pa.large_binary(), len(offsets) - 1, [None, pa.py_buffer(offsets.astype(np.int64)), pa.py_buffer(b"".join(wholes))]
+    ).dictionary_encode(), counts
+
+
 def _each_part(
     wholes: list[bytes], starts: list[np.ndarray], known: dict[bytes, bytes],
     work_out: Callable[[list[bytes]], dict[bytes, bytes]],
@@ -151,13 +162,7 @@ def _each_part(
     """
     if len(known) > REMEMBERED:
         known.clear()
-    sizes = np.fromiter(map(len, wholes), np.int64, len(wholes))
-    counts = np.fromiter(map(len, starts), np.int64, len(starts))
-    first = np.cumsum(sizes) - sizes
-    offsets = np.append(np.concatenate([np.zeros(0, np.int64), *starts]) + np.repeat(first, counts), sizes.sum())
-    parts = pa.LargeBinaryArray.from_buffers(
-        pa.large_binary(), len(offsets) - 1, [None, pa.py_buffer(offsets.astype(np.int64)), pa.py_buffer(b"".join(wholes))]
-    ).dictionary_encode()
+    parts, counts = cut(wholes, starts)
     distinct = parts.dictionary.to_pylist()
     known.update(work_out([p for p in distinct if p not in known]))
     made = pa.array([known[p] for p in distinct], pa.large_binary()).take(parts.indices)
