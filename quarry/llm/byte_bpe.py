@@ -28,11 +28,11 @@ from quarry.llm.pretokens import byte_starts
 from quarry.session import table
 
 #: Distinct pieces a Python worker remembers before it starts afresh.
-REMEMBERED = 800_000
+REMEMBERED = 500_000
 #: Contractions of one piece per query, and token positions a query may go through.
 ROUNDS, POSITIONS = 48, 6_000_000
 #: Characters of text, or bytes of ids, worked on at once.
-LOT = 16_000_000
+LOT = 8_000_000
 
 # State: round i, piece w, offset p and id t of a token, offset q and id u of the next one (-1: none), and the
 # id r of their merge.  ``low`` packs the lowest r of a piece with its leftmost p and the left token's length.
@@ -242,11 +242,29 @@ def ranks_of(spark: SparkSession, tokenizer_dir: str | None = None, name: str =
     return spark.sparkContext.broadcast(read_ranks(os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], name)))
 
 
+def round_trip(docs: DataFrame, ranks: Broadcast, text: str = "text", keep: list[str] | None = None) -> DataFrame:
+    """Adds what :func:`encode` and then :func:`decode` add, with one codec and one pass through Python."""
+
+    def prepare():
+        coder = codec(ranks.value)
+
+        def compute(batch):
+            ids, decoded = [], []
+            for lot in _lots(texts(batch, text), len, LOT):
+                ids.append(coder.encode(lot))
+                decoded.append(coder.decode(ids[-1].to_pylist()))
+            packed = pa.concat_arrays(ids)
+            return {"token_ids": packed, "n_tokens": pc.divide(pc.binary_length(packed), 4), "decoded": pa.concat_arrays(decoded)}
+
+        return compute
+
+    return add_columns(docs, "token_ids binary, n_tokens bigint, decoded binary", prepare, keep)
+
+
 def document_token_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     """Encodes every document, decodes its ids again, and returns the token count and digests of both."""
-    ranks = ranks_of(spark)
-    encoded = encode(table(spark, data_dir, "documents").select("doc_id", "text"), ranks, keep=["doc_id"])
-    return decode(encoded, ranks).select(
+    docs = table(spark, data_dir, "documents").select("doc_id", "text")
+    return round_trip(docs, ranks_of(spark), keep=["doc_id"]).select(
         "doc_id", "n_tokens",
         F.sha2("token_ids", 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256"),
     )
