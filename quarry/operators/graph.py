@@ -3,13 +3,13 @@
 Iterative algorithms are driver loops of joins and grouped aggregations; each
 round's result is checkpointed into the shared checkpoint folder every few
 rounds, so plans stay short and a lost executor recomputes from the last
-checkpoint.  Loops that must converge raise an error when the round cap is
-reached first.
+checkpoint.  Loops run until no work is left.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
+from itertools import count
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -20,10 +20,6 @@ from quarry.session import cut_lineage
 CHECKPOINT_EVERY = 3
 
 
-class NoConvergence(RuntimeError):
-    """An iterative graph job reached its round cap before converging."""
-
-
 # --- construction ---------------------------------------------------------------------
 
 def clean_lines(lines: DataFrame, col: str = "line") -> DataFrame:
@@ -135,7 +131,7 @@ def pagerank_static(vertices: DataFrame, edges: DataFrame, rounds: int = 10, res
     return ranks
 
 
-def pagerank(vertices: DataFrame, edges: DataFrame, tol: float = 0.001, max_rounds: int = 500,
+def pagerank(vertices: DataFrame, edges: DataFrame, tol: float = 0.001,
              reset: float = 0.15, damping: float = 0.85) -> DataFrame:
     """PageRank repeated until no rank changes by ``tol`` or more.
 
@@ -144,7 +140,7 @@ def pagerank(vertices: DataFrame, edges: DataFrame, tol: float = 0.001, max_roun
     """
     wedges = cut_lineage(_weighted_edges(edges))
     ranks = cut_lineage(vertices.select("id", F.lit(1.0).alias("rank")))
-    for r in range(1, max_rounds + 1):
+    for r in count(1):
         new = _pagerank_round(ranks, wedges, reset, damping)
         new = cut_lineage(new) if r % CHECKPOINT_EVERY == 0 else new.cache()
         delta = new.join(ranks.withColumnRenamed("rank", "_old"), "id").agg(F.max(F.abs(F.col("rank") - F.col("_old")))).first()[0]
@@ -152,12 +148,11 @@ def pagerank(vertices: DataFrame, edges: DataFrame, tol: float = 0.001, max_roun
         ranks = new
         if delta is None or delta < tol:
             return ranks
-    raise NoConvergence(f"PageRank did not converge within {max_rounds} rounds")
 
 
 # --- reachability ------------------------------------------------------------------------
 
-def shortest_paths(vertices: DataFrame, edges: DataFrame, landmarks: Sequence[int], max_rounds: int = 10_000) -> DataFrame:
+def shortest_paths(vertices: DataFrame, edges: DataFrame, landmarks: Sequence[int]) -> DataFrame:
     """Hops from every vertex to each landmark along edge direction (unreachable pairs absent).
 
     A breadth-first frontier walks the reversed edges from all landmarks at
@@ -169,7 +164,7 @@ def shortest_paths(vertices: DataFrame, edges: DataFrame, landmarks: Sequence[in
     start = spark.createDataFrame([(int(x),) for x in landmarks], "id long").join(known_ids, "id")
     seen = cut_lineage(start.select("id", F.col("id").alias("landmark"), F.lit(0).alias("hops")))
     frontier = seen
-    for step in range(1, max_rounds + 1):
+    for step in count(1):
         nxt = frontier.select(F.col("id").alias("at"), "landmark").join(rev, "at").select("id", "landmark").distinct()
         nxt = nxt.join(seen.select("id", "landmark"), ["id", "landmark"], "left_anti")
         nxt = cut_lineage(nxt.select("id", "landmark", F.lit(step).alias("hops")))
@@ -177,7 +172,6 @@ def shortest_paths(vertices: DataFrame, edges: DataFrame, landmarks: Sequence[in
             return seen
         seen = cut_lineage(seen.unionByName(nxt))
         frontier = nxt
-    raise NoConvergence("shortest paths did not finish within the round cap")
 
 
 # --- components --------------------------------------------------------------------------
@@ -207,7 +201,7 @@ def _small_star(e: DataFrame) -> DataFrame:
     return out.select(F.least("x", "y").alias("a"), F.greatest("x", "y").alias("b")).where(F.col("a") != F.col("b")).distinct()
 
 
-def connected_components(vertices: DataFrame, edges: DataFrame, max_rounds: int = 200) -> DataFrame:
+def connected_components(vertices: DataFrame, edges: DataFrame) -> DataFrame:
     """Weak components, each labelled by its smallest vertex id (large-star / small-star).
 
     Alternating the two star operations turns every component into a star
@@ -216,7 +210,7 @@ def connected_components(vertices: DataFrame, edges: DataFrame, max_rounds: int
     larger neighbour, and every non-centre vertex has exactly one edge.
     """
     e = cut_lineage(_undirected(edges))
-    for _ in range(max_rounds):
+    while True:
         e = cut_lineage(_small_star(_large_star(e)))
         middle = e.select(F.col("a").alias("x")).join(e.select(F.col("b").alias("x")), "x", "left_semi")
         shared = e.groupBy("b").agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") > 1)
@@ -225,13 +219,12 @@ def connected_components(vertices: DataFrame, edges: DataFrame, max_rounds: int
             return vertices.select("id").join(labels, "id", "left").select(
                 "id", F.coalesce("component", "id").alias("component")
             )
-    raise NoConvergence("connected components did not converge within the round cap")
 
 
-def _forward_min_label(vertices: DataFrame, edges: DataFrame, max_rounds: int) -> DataFrame:
+def _forward_min_label(vertices: DataFrame, edges: DataFrame) -> DataFrame:
     """``color(v)``: the smallest id among vertices that reach ``v`` (itself included)."""
     color = cut_lineage(vertices.select("id", F.col("id").alias("color")))
-    for _ in range(max_rounds):
+    while True:
         pushed = edges.join(color.withColumnRenamed("id", "src"), "src").groupBy("dst").agg(F.min("color").alias("_c"))
         new = color.join(pushed.withColumnRenamed("dst", "id"), "id", "left").select(
             "id", F.least("color", F.coalesce("_c", "color")).alias("color"), (F.col("_c") < F.col("color")).alias("_chg")
@@ -240,7 +233,6 @@ def _forward_min_label(vertices: DataFrame, edges: DataFrame, max_rounds: int) -
         if new.where("_chg").isEmpty():
             return new.drop("_chg")
         color = new.drop("_chg")
-    raise NoConvergence("label propagation did not converge within the round cap")
 
 
 def _trim(vertices: DataFrame, edges: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
@@ -254,7 +246,7 @@ def _trim(vertices: DataFrame, edges: DataFrame) -> tuple[DataFrame, DataFrame,
     return keep, kept_edges, trimmed
 
 
-def strongly_connected_components(vertices: DataFrame, edges: DataFrame, max_phases: int = 1000, max_rounds: int = 10_000) -> DataFrame:
+def strongly_connected_components(vertices: DataFrame, edges: DataFrame) -> DataFrame:
     """Strong components labelled by their smallest id, with sizes.
 
     Each phase trims vertices that cannot lie on a cycle, colours the rest by
@@ -265,20 +257,20 @@ def strongly_connected_components(vertices: DataFrame, edges: DataFrame, max_pha
     v = cut_lineage(vertices.select("id"))
     e = cut_lineage(edges.select("src", "dst").where(F.col("src") != F.col("dst")).distinct())
     found = []
-    for _ in range(max_phases):
+    while True:
         v, e, singles = _trim(v, e)
         v, e = cut_lineage(v), cut_lineage(e)
         found.append(cut_lineage(singles.select("id", F.col("id").alias("component"))))
         if v.isEmpty():
             break
-        color = _forward_min_label(v, e, max_rounds)
+        color = _forward_min_label(v, e)
         same = e.join(color.withColumnRenamed("id", "src").withColumnRenamed("color", "cs"), "src").join(
             color.withColumnRenamed("id", "dst").withColumnRenamed("color", "cd"), "dst"
         ).where(F.col("cs") == F.col("cd")).select("src", "dst", F.col("cs").alias("color"))
         same = cut_lineage(same)
         member = cut_lineage(color.where(F.col("id") == F.col("color")).select("id", F.col("color").alias("component")))
         frontier = member
-        for _ in range(max_rounds):
+        while True:
             nxt = same.join(frontier.select(F.col("id").alias("dst"), F.col("component").alias("color")), ["dst", "color"]).select(
                 F.col("src").alias("id"), F.col("color").alias("component")
             ).distinct().join(member, ["id", "component"], "left_anti")
@@ -287,13 +279,9 @@ def strongly_connected_components(vertices: DataFrame, edges: DataFrame, max_pha
                 break
             member = cut_lineage(member.unionByName(nxt))
             frontier = nxt
-        else:
-            raise NoConvergence("backward reach did not finish within the round cap")
         found.append(member)
         v = v.join(member, "id", "left_anti")
         e = e.join(member.select(F.col("id").alias("src")), "src", "left_anti").join(member.select(F.col("id").alias("dst")), "dst", "left_anti")
-    else:
-        raise NoConvergence("strong components did not finish within the phase cap")
     comp = found[0]
     for f in found[1:]:
         comp = comp.unionByName(f)

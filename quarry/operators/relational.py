@@ -14,6 +14,8 @@ from collections.abc import Iterable, Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from quarry.session import cut_lineage
+
 # Largest lookup table (rows) that broadcast_join will ship to every task.
 BROADCAST_ROW_LIMIT = 2_000_000
 
@@ -146,21 +148,20 @@ def anti_join(left: DataFrame, right: DataFrame, on: str | Sequence[str]) -> Dat
 def with_index(df: DataFrame, order_by: Sequence[str | Column], name: str = "idx") -> DataFrame:
     """Gap-free 0-based row numbers in the given total order.
 
-    Rows are range-partitioned by the order, counted per partition, and each
-    partition adds the row count of the partitions before it, so no single
-    task sees all rows.
+    Rows are range-partitioned and sorted once and stored; the stored rows,
+    whose partitions stay as they are, give both the count of each partition
+    and the rows that are numbered.  No single task sees all rows.
     """
     order = [F.col(c) if isinstance(c, str) else c for c in order_by]
     ranged = df.repartitionByRange(*order).sortWithinPartitions(*order)
-    with_pid = ranged.withColumn("_pid", F.spark_partition_id())
-    local = with_pid.withColumn("_local", F.row_number().over(Window.partitionBy("_pid").orderBy(*order)) - 1)
-    counts = with_pid.groupBy("_pid").agg(F.count(F.lit(1)).alias("_n"))
-    offsets = counts.select(
-        "_pid",
-        (F.sum("_n").over(Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1))).alias("_off"),
-    )
-    out = local.join(F.broadcast(offsets), "_pid").withColumn(name, F.coalesce(F.col("_off"), F.lit(0)) + F.col("_local"))
-    return out.drop("_pid", "_local", "_off")
+    # The upper bits of the id hold the partition, the lower 33 the place in it.
+    placed = cut_lineage(ranged.withColumn("_place", F.monotonically_increasing_id()))
+    placed = placed.withColumn("_pid", F.shiftright("_place", 33))
+    before = Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
+    counts = placed.groupBy("_pid").agg(F.count(F.lit(1)).alias("_n"))
+    offsets = counts.select("_pid", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_off"))
+    out = placed.join(F.broadcast(offsets), "_pid").withColumn(name, F.col("_off") + F.col("_place").bitwiseAND(2**33 - 1))
+    return out.drop("_pid", "_place", "_off")
 
 
 def zip_rows(left: DataFrame, right: DataFrame, left_order: Sequence[str], right_order: Sequence[str]) -> DataFrame:

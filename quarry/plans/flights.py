@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from quarry.operators import relational as rel
 from quarry.operators.features import index_strings
 from quarry.operators.sampling import downsample_majority
+from quarry.reporting import report
 from quarry.session import table
 
 TOP_DELAY_ORIGINS_SQL = """
@@ -100,8 +101,6 @@ def flight_delay_tree(spark: SparkSession, data_dir: str, keep: float = 0.15, se
     as categories.  ``min_instances`` rows per node keep the many-valued
     airport categories from being split down to single flights.
     """
-    import logging
-
     from pyspark.ml.functions import array_to_vector
 
     from quarry.operators import models
@@ -114,6 +113,7 @@ def flight_delay_tree(spark: SparkSession, data_dir: str, keep: float = 0.15, se
     vec = array_to_vector(F.col("features")).alias("fvec", metadata=meta)
     tree = models.decision_tree(train.select("label", vec), max_depth=max_depth, max_bins=max_bins, seed=seed,
                                 min_instances=min_instances)
-    logging.getLogger(__name__).info("flight tree root split: %s", models.root_split(tree))
-    scored = tree.transform(test.select("label", vec))
-    return scored.select("label", F.col("prediction").cast("double").alias("prediction"))
+    scored = tree.transform(test.select("label", vec)).select("label", F.col("prediction").cast("double").alias("prediction"))
+    wrong = scored.agg(F.avg((F.col("label") != F.col("prediction")).cast("double"))).first()[0]
+    report("flight_delay_tree", root_split=models.root_split(tree), test_error=wrong)
+    return scored

@@ -149,7 +149,7 @@ def article_pagerank_top(spark: SparkSession, data_dir: str, k: int = 10, tol: f
     _, vertices, edges = link_graph(spark, data_dir)
     ranks = g.pagerank(vertices, edges, tol)
     top = top_k(ranks, k, [F.col("rank").desc(), F.col("id").asc()], "position")
-    return top.join(F.broadcast(vertices), "id").select("position", "id", "title", "rank")
+    return vertices.join(F.broadcast(top), "id").select("position", "id", "title", "rank")
 
 
 ARTICLE_HOPS_TO_LANDMARKS_SQL = GRAPH_SQL + """

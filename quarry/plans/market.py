@@ -21,11 +21,11 @@ MAX_CLOSE_BY_STOCK_SQL = "SELECT stock, MAX(close) AS max_close FROM ticks WHERE
 def max_close_by_stock(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Highest close per stock, also written as ``stock,max_close`` lines ranked
     by max_close descending (ties by stock) for the alert stream."""
-    maxima = max_close(table(spark, data_dir, "ticks"))
+    maxima = max_close(table(spark, data_dir, "ticks")).cache()
     out_dir = out_dir or scratch_path(spark, "max_close_lines")
     ranked = maxima.orderBy(F.col("max_close").desc(), F.col("stock").asc())
     files.write_lines(ranked, out_dir, ["stock", "max_close"], style="delimited", sep=",")
-    return files.read_delimited(spark, out_dir, "stock string, max_close float")
+    return maxima
 
 
 CLOSE_RANGE_BY_SHARD_SQL = """

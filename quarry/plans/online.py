@@ -12,21 +12,18 @@ from quarry.plans.housing import FEATURES, standardized
 from quarry.session import scratch_path, table
 from quarry.streaming import online
 from quarry.streaming.sinks import batch_writer, run_available
-from quarry.streaming.sources import TableReplay
+from quarry.streaming.sources import TableReplay, run_by_slice
 
 PIXELS = [f"pix{i}" for i in range(1, 17)]
 SLICES = 4
 
 
 def _train_then_score(spark: SparkSession, root: str, train: TableReplay, test: TableReplay, step, score) -> DataFrame:
-    """Runs the training stream in two legs (stop and restart), then scores the test stream."""
+    """Runs the training stream slice by slice, then scores the test stream."""
     def run_train() -> None:
         run_available(train.stream().writeStream.foreachBatch(step), f"{root}/train_checkpoint")
 
-    train.publish(SLICES // 2)
-    run_train()
-    train.publish()
-    run_train()
+    run_by_slice([train], run_train)
     test.publish()
     write = batch_writer(f"{root}/scored")
     run_available(test.stream().writeStream.foreachBatch(lambda b, i: write(score(b), i)), f"{root}/test_checkpoint")

@@ -459,14 +459,15 @@ FROM ({SALES_BUCKETED_TABLE_SQL}) WHERE sale_day = DATE '2026-03-15' GROUP BY cu
 
 
 def sales_day_folder_query(spark: SparkSession, data_dir: str, day: str = "2026-03-15", store_dir: str | None = None) -> DataFrame:
-    """SQL straight over one day's partition folder of the stored sales."""
+    """SQL straight over the stored sales, of which it reads one day's folder; a day without sales gives no rows."""
     store_dir = store_dir or scratch_path(spark, "sales_by_day")
     _with_sale_day(_sales(spark, data_dir)).drop("file_name").write.partitionBy("sale_day").parquet(store_dir)
     return files.query_files(
         spark,
         "parquet",
-        f"{store_dir}/sale_day={day}",
-        "SELECT customer_id, CAST(SUM(amount) AS DECIMAL(22,2)) AS total, COUNT(*) AS n FROM {src} GROUP BY customer_id",
+        store_dir,
+        "SELECT customer_id, CAST(SUM(amount) AS DECIMAL(22,2)) AS total, COUNT(*) AS n "
+        f"FROM {{src}} WHERE sale_day = DATE '{day}' GROUP BY customer_id",
     )
 
 

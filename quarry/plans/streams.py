@@ -1,8 +1,8 @@
 """Streaming queries over posts, news messages and stock ticks.
 
 Each query replays its stored table as an arrival-ordered file stream, runs
-the streaming job with a checkpoint, stops it halfway, restarts it from the
-same checkpoint for the rest of the input, and returns the sink's final
+the streaming job with a checkpoint, stops it after each slice, restarts it from
+the same checkpoint for the next, and returns the sink's final
 contents.  Sinks write per batch id, so a replayed batch never doubles output.
 """
 
@@ -13,26 +13,15 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quarry.operators.relational import fits_broadcast
 from quarry.session import scratch_path, table
 from quarry.streaming import operators as sop
 from quarry.streaming.sinks import JSON_TIME_FORMAT, batch_writer, read_upsert_log, run_available, upsert_log
-from quarry.streaming.sources import TableReplay
+from quarry.streaming.sources import TableReplay, run_by_slice
 
 HEALTH_KEYWORDS = ("flu", "influenza", "disease", "outbreak", "H1N1", "H5N1", "sick")
 SLICES = 4
 
 
-def _in_two_legs(replays: Sequence[TableReplay], run: Callable[[], None]) -> None:
-    """Publishes the first half of every replay, runs, then the rest, and runs again from the checkpoint."""
-    for r in replays:
-        r.publish(SLICES // 2)
-    run()
-    for r in replays:
-        r.publish()
-    run()
-
-
 def _posts(spark: SparkSession, data_dir: str, root: str) -> TableReplay:
     return TableReplay(table(spark, data_dir, "posts"), "received_at", f"{root}/posts", SLICES)
 
@@ -49,7 +38,7 @@ def _upsert_query(spark: SparkSession, data_dir: str, name: str, build: Callable
     def run() -> None:
         upsert_log(build(_post_texts(posts)), f"{root}/log", f"{root}/checkpoint")
 
-    _in_two_legs([posts], run)
+    run_by_slice([posts], run)
     return read_upsert_log(spark, f"{root}/log", keys)
 
 
@@ -186,7 +175,7 @@ def stream_merged_word_count(spark: SparkSession, data_dir: str) -> DataFrame:
         )
         upsert_log(sop.running_word_count(stream_union(a, b)), f"{root}/log", f"{root}/checkpoint")
 
-    _in_two_legs([posts, news], run)
+    run_by_slice([posts, news], run)
     return read_upsert_log(spark, f"{root}/log", ["word"])
 
 
@@ -208,7 +197,7 @@ def stream_news_keyword_archive(spark: SparkSession, data_dir: str, keywords: Se
     root = scratch_path(spark, "stream_news_keyword_archive")
     news = TableReplay(table(spark, data_dir, "newswire"), "received_at", f"{root}/news", SLICES)
     archive, counts = f"{root}/archive", f"{root}/counts"
-    write_kept = batch_writer(archive, fmt="json", skip_empty=True)
+    write_kept = batch_writer(archive, fmt="json")
 
     def each_batch(batch: DataFrame, batch_id: int) -> None:
         batch = batch.cache()
@@ -221,7 +210,7 @@ def stream_news_keyword_archive(spark: SparkSession, data_dir: str, keywords: Se
         stream = sop.keyword_news(sop.dedupe_events(news.stream(), "msg_id", "received_at"), keywords)
         run_available(stream.writeStream.foreachBatch(each_batch), f"{root}/checkpoint")
 
-    _in_two_legs([news], run)
+    run_by_slice([news], run)
     schema = "msg_id bigint, received_at timestamp, category string, title string, summary string"
     back = spark.read.schema(schema).option("timestampFormat", JSON_TIME_FORMAT).json(archive)
     return back.select("msg_id", "received_at", "category", "title", "summary")
@@ -244,7 +233,7 @@ def stream_stock_state(spark: SparkSession, data_dir: str) -> DataFrame:
     def run() -> None:
         upsert_log(sop.stock_state(ticks.stream()), f"{root}/log", f"{root}/checkpoint")
 
-    _in_two_legs([ticks], run)
+    run_by_slice([ticks], run)
     return read_upsert_log(spark, f"{root}/log", ["stock"]).select("stock", "n_ticks", "max_close", "last_close")
 
 
@@ -262,10 +251,9 @@ def stock_price_alerts(spark: SparkSession, data_dir: str, cutoff: str = "2026-0
     """Live ticks (received at or after ``cutoff``, UTC) labelled against the historical maximum close."""
     root = scratch_path(spark, "stock_price_alerts")
     ticks = table(spark, data_dir, "ticks")
-    cut = F.to_utc_timestamp(F.lit(cutoff).cast("timestamp_ntz"), "UTC").cast("timestamp")
+    cut = F.lit(f"{cutoff}+00:00").cast("timestamp")
     history = ticks.where((F.col("received_at") < cut) & F.col("close").isNotNull())
-    max_prices = history.groupBy("stock").agg(F.max("close").alias("max_price"))
-    max_prices = max_prices.cache() if fits_broadcast(max_prices) else max_prices
+    max_prices = history.groupBy("stock").agg(F.max("close").alias("max_price")).cache()
     live = TableReplay(ticks.where(F.col("received_at") >= cut), "received_at", f"{root}/live", SLICES)
     out = f"{root}/alerts"
 
@@ -273,7 +261,7 @@ def stock_price_alerts(spark: SparkSession, data_dir: str, cutoff: str = "2026-0
         alerts = sop.price_alerts(live.stream(), max_prices)
         run_available(alerts.writeStream.format("parquet").option("path", out).outputMode("append"), f"{root}/checkpoint")
 
-    _in_two_legs([live], run)
+    run_by_slice([live], run)
     return spark.read.parquet(out).select("stock", "trade_date", "close", "max_price", "status", "received_at")
 
 
@@ -291,7 +279,7 @@ def stream_batch_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     def run() -> None:
         run_available(posts.stream().writeStream.foreachBatch(each_batch), f"{root}/checkpoint")
 
-    _in_two_legs([posts], run)
+    run_by_slice([posts], run)
     return spark.read.parquet(f"{root}/counts").select("batch_id", "n_events")
 
 
@@ -315,5 +303,5 @@ def stream_batch_sql(spark: SparkSession, data_dir: str) -> DataFrame:
         stream = sop.dedupe_events(posts.stream(), "post_id", "received_at")
         run_available(stream.writeStream.foreachBatch(each_batch), f"{root}/checkpoint")
 
-    _in_two_legs([posts], run)
+    run_by_slice([posts], run)
     return spark.read.parquet(f"{root}/counts").select("batch_id", "word", "n")

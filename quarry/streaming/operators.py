@@ -101,7 +101,7 @@ def price_alerts(ticks: DataFrame, max_prices: DataFrame) -> DataFrame:
     """Each tick joined to its stock's fixed historical maximum and labelled ``NewMax``/``NoMax``."""
     from quarry.functions.columns import price_status
 
-    joined = ticks.join(F.broadcast(max_prices), "stock")
+    joined = ticks.join(max_prices, "stock")
     return joined.select("stock", "trade_date", "close", "max_price", price_status("max_price", "close").alias("status"), "received_at")
 
 

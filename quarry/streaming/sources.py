@@ -2,13 +2,15 @@
 replays of stored tables in arrival order.
 
 A replay publishes a stored table as a sequence of Parquet folders, one per
-arrival-time slice, written one after another so that a file stream reads
-them (one per micro-batch) in time order.  It is how stored event tables are
+arrival-time slice.  The stream runs after each slice and reads all its files in
+one micro-batch, so that no row arrives behind the watermark of a later one.  It is how stored event tables are
 fed through the same streaming jobs that run on live sources.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable, Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -19,9 +21,8 @@ class TableReplay:
 
     The table is staged once, partitioned by slice (one scan); each slice is
     then copied into ``root/input/slice_<k>`` by its own job, reading only its
-    staged partition.  :meth:`publish` may be called for a prefix of the
-    slices and later for the rest, which is how a stop and restart of the
-    consuming stream is exercised.
+    staged partition.  :func:`run_by_slice` publishes and consumes slice by
+    slice; each run is also a stop and restart of the consuming stream.
     """
 
     def __init__(self, df: DataFrame, time_col: str, root: str, n_slices: int = 8):
@@ -35,25 +36,29 @@ class TableReplay:
         width = ((hi - lo) / n_slices) if (lo is not None and hi is not None and hi > lo) else 1.0
         start = lo if lo is not None else 0.0
         slice_no = F.least(F.floor((F.col(time_col).cast("double") - F.lit(start)) / F.lit(width)), F.lit(n_slices - 1)).cast("int")
-        staged = df.withColumn("_slice", F.coalesce(slice_no, F.lit(0)))
-        staged.repartition("_slice").sortWithinPartitions(time_col).write.partitionBy("_slice").parquet(f"{self.root}/staged")
+        df.withColumn("_slice", F.coalesce(slice_no, F.lit(0))).write.partitionBy("_slice").parquet(f"{self.root}/staged")
         self.published = 0
 
     def publish(self, upto: int | None = None) -> None:
         """Writes slices ``[published, upto)`` to the input folder, in time order."""
         upto = self.n if upto is None else min(upto, self.n)
+        staged = self.spark.read.schema(T.StructType([*self.schema, T.StructField("_slice", T.IntegerType())]))
         for k in range(self.published, upto):
-            part = self.spark.read.schema(self.schema).parquet(f"{self.root}/staged/_slice={k}")
+            part = staged.parquet(f"{self.root}/staged").where(F.col("_slice") == k).drop("_slice")
             part.write.mode("overwrite").parquet(f"{self.input_dir}/slice_{k:05d}")
         self.published = max(self.published, upto)
 
-    def stream(self, files_per_batch: int = 1) -> DataFrame:
+    def stream(self) -> DataFrame:
         """The published (and later published) slices as a streaming DataFrame."""
-        return (
-            self.spark.readStream.schema(self.schema)
-            .option("maxFilesPerTrigger", files_per_batch)
-            .parquet(f"{self.input_dir}/*")
-        )
+        return self.spark.readStream.schema(self.schema).parquet(f"{self.input_dir}/*")
+
+
+def run_by_slice(replays: Sequence[TableReplay], run: Callable[[], None]) -> None:
+    """Publishes the next slice of every replay and runs the stream over it, until all slices are through."""
+    for k in range(max(r.n for r in replays)):
+        for r in replays:
+            r.publish(k + 1)
+        run()
 
 
 def stream_files(spark: SparkSession, path: str, layout: str = "lines") -> DataFrame:

@@ -220,3 +220,11 @@ def test_discounts_are_exact(spark):
     assert th == {1: Decimal("450.009"), 2: Decimal("500.000"), 3: Decimal("-10.000")}
     it = {r.customer_id: r.payable for r in sales.item_discount(df).collect()}
     assert it[1] == Decimal("475.0095")
+
+
+def test_with_index_numbers_every_wide_row_over_many_partitions(spark):
+    rows = spark.range(400_000).select((F.col("id") * 7919 % 400_000).alias("k"), F.repeat(F.lit("x"), 200).alias("wide"))
+    got = relational.with_index(rows.repartition(16), ["k"], "i").agg(
+        F.count("*"), F.countDistinct("i"), F.min("i"), F.max("i"), F.sum((F.col("i") != F.col("k")).cast("int"))
+    ).first()
+    assert tuple(got) == (400_000, 400_000, 0, 399_999, 0)

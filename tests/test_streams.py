@@ -47,3 +47,16 @@ ODD = ["stream_running_word_count", "stream_stock_state", "stock_price_alerts"]
 def test_stream_equals_batch_on_odd_rows(spark, odd_dir, name):
     sql = getattr(streams, name.upper() + "_SQL")
     assert_same(getattr(streams, name)(spark, odd_dir), duck(odd_dir), sql, min_rows=0)
+
+
+def test_replay_loses_no_row_when_slices_have_several_files(spark, sf001):
+    before = spark.conf.get("spark.sql.files.maxRecordsPerFile")
+    spark.conf.set("spark.sql.files.maxRecordsPerFile", "200")
+    try:
+        assert_same(streams.stream_running_word_count(spark, sf001), duck(sf001), streams.STREAM_RUNNING_WORD_COUNT_SQL)
+    finally:
+        spark.conf.set("spark.sql.files.maxRecordsPerFile", before)
+
+
+def test_archive_is_empty_when_no_news_is_kept(spark, data_root):
+    assert streams.stream_news_keyword_archive(spark, f"{data_root}/sf0.001", ["no such word"]).count() == 0
