@@ -35,6 +35,8 @@ def add_columns(
             made = compute(batch)
             columns = [batch.column(n) for n in names] + [_array(made[n], kinds[n]) for n in kinds]
             yield pa.RecordBatch.from_arrays(columns, names=[*names, *kinds])
+        # Spark keeps Python workers for later tasks; they should not keep this task's memory.
+        pa.default_memory_pool().release_unused()
 
     return df.mapInArrow(run, schema)
 

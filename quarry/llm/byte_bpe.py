@@ -30,9 +30,9 @@ from quarry.session import table
 #: Distinct pieces a Python worker remembers before it starts afresh.
 REMEMBERED = 400_000
 #: Contractions of one piece per query, and token positions a query may go through.
-ROUNDS, POSITIONS = 48, 2_500_000
+ROUNDS, POSITIONS = 48, 1_500_000
 #: Characters of text, or bytes of ids, worked on at once.
-LOT = 6_000_000
+LOT = 3_000_000
 
 # State: round i, piece w, offset p and id t of a token, offset q and id u of the next one (-1: none), and the
 # id r of their merge.  ``low`` packs the lowest r of a piece with its leftmost p and the left token's length.
@@ -79,7 +79,7 @@ class Codec:
             (ranks[t[:k]] * 65536 + ranks[t[k:]], i)
             for t, i in ranks.items() for k in range(1, len(t)) if t[:k] in ranks and t[k:] in ranks
         ]
-        self.db = duckdb.connect(config={"threads": 1, "memory_limit": "500MB"})
+        self.db = duckdb.connect(config={"threads": 1, "memory_limit": "500MB", "allocator_flush_threshold": "16MB"})
         self._store("merges", {"pair": [p for p, _ in found], "id": [i for _, i in found]})
         # Bytes stand as Latin-1 characters, which the ordered aggregate can join.
         self._store("vocabulary", {"id": list(ranks.values()), "bytes": [t.decode("latin-1") for t in ranks]})
@@ -164,6 +164,8 @@ def _each_part(
         known.clear()
     parts, counts = cut(wholes, starts)
     distinct = parts.dictionary.to_pylist()
+    # Two workers share an executor's memory, so what Arrow no longer uses goes back before the merges.
+    pa.default_memory_pool().release_unused()
     known.update(work_out([p for p in distinct if p not in known]))
     made = pa.array([known[p] for p in distinct], pa.large_binary()).take(parts.indices)
     ends = np.frombuffer(made.buffers()[1], np.int64, len(made) + 1)[np.append(0, np.cumsum(counts))] if len(made) else np.zeros(len(wholes) + 1, np.int64)
