@@ -255,3 +255,30 @@ def graph_benchmark(edges: DataFrame, rounds: int = 10) -> DataFrame:
     n_comp = g.connected_components(vertices, e).select("component").distinct().count()
     rows.append(("connected_components", n_v, n_e, time.perf_counter() - t0, float(n_comp)))
     return spark.createDataFrame(rows, "algorithm string, n_vertices bigint, n_edges bigint, seconds double, result double")
+
+
+ARTICLE_LINK_AUDIT_SQL = GRAPH_SQL + """
+, pairs AS (SELECT DISTINCT source, target FROM links WHERE source <> ''),
+seen AS (
+  SELECT title, true AS listed, 0 AS i, 0 AS o FROM names
+  UNION ALL SELECT source, false, 0, 1 FROM pairs UNION ALL SELECT target, false, 1, 0 FROM pairs
+)
+SELECT title, bool_or(listed) AS listed, CAST(SUM(i) AS BIGINT) AS links_in, CAST(SUM(o) AS BIGINT) AS links_out FROM seen GROUP BY title
+"""
+
+
+def article_link_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every page that the title or link file names: whether it is listed, and its distinct links in and out."""
+    lines = g.clean_lines(table(spark, data_dir, "link_lines"))
+    parts = F.split("line", "\t", 2)
+    links = lines.where((F.col("file_name") == "links.tsv") & F.col("line").contains("\t") & ~F.col("line").startswith("\t"))
+    links = links.select(parts[0].alias("source"), parts[1].alias("target")).distinct()
+
+    def named(title: str, listed: bool, links_in: int, links_out: int) -> F.Column:
+        return F.struct(F.col(title).alias("title"), F.lit(listed).alias("listed"), F.lit(links_in).alias("i"), F.lit(links_out).alias("o"))
+
+    listed = lines.where(F.col("file_name") == "titles.tsv").select(F.inline(F.array(named("line", True, 0, 0))))
+    ends = links.select(F.inline(F.array(named("source", False, 0, 1), named("target", False, 1, 0))))
+    return listed.union(ends).groupBy("title").agg(
+        F.bool_or("listed").alias("listed"), F.sum("i").alias("links_in"), F.sum("o").alias("links_out")
+    )

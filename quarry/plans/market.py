@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from quarry.operators.layout import route_by_initial
@@ -45,3 +45,47 @@ def close_range_by_shard(spark: SparkSession, data_dir: str, n: int = 6) -> Data
         F.max("max_close").alias("max_max_close"),
         F.count(F.lit(1)).alias("n_stocks"),
     )
+
+
+STOCK_PRICE_FALLS_SQL = """
+WITH bars AS (
+  SELECT stock, trade_date, close FROM ticks WHERE close > 0 AND NOT isnan(close)
+  QUALIFY row_number() OVER (PARTITION BY stock, trade_date ORDER BY received_at DESC NULLS LAST, close DESC) = 1
+), marked AS (
+  SELECT *, close >= COALESCE(MAX(close) OVER (PARTITION BY stock ORDER BY trade_date NULLS FIRST
+                                               ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), 0) AS peak FROM bars
+), numbered AS (
+  SELECT *, COUNT(*) FILTER (WHERE peak) OVER (PARTITION BY stock ORDER BY trade_date NULLS FIRST ROWS UNBOUNDED PRECEDING) AS k FROM marked
+), peaks AS (
+  SELECT stock, k, trade_date AS peak_date, close AS peak_close,
+         lead(trade_date) OVER (PARTITION BY stock ORDER BY k) AS recovered_date FROM numbered WHERE peak
+), lows AS (
+  SELECT stock, k, trade_date AS low_date, close AS low_close FROM numbered WHERE NOT peak
+  QUALIFY row_number() OVER (PARTITION BY stock, k ORDER BY close, trade_date) = 1
+)
+SELECT stock, peak_date, peak_close, low_date, low_close,
+       1 - CAST(low_close AS DOUBLE) / CAST(peak_close AS DOUBLE) AS fall, recovered_date
+FROM peaks JOIN lows USING (stock, k) WHERE 1 - CAST(low_close AS DOUBLE) / CAST(peak_close AS DOUBLE) >= 0.10
+"""
+
+
+def stock_price_falls(spark: SparkSession, data_dir: str, min_fall: float = 0.10) -> DataFrame:
+    """Falls of at least ``min_fall`` from a peak close, with the lowest close and the day the peak was met again.
+
+    A stock has one bar per trading day, so the windows per stock stay short.
+    """
+    ticks = table(spark, data_dir, "ticks").where((F.col("close") > 0) & ~F.isnan("close"))
+    latest = ticks.groupBy("stock", "trade_date").agg(F.max(F.struct("received_at", "close")).alias("bar"))
+    bars = latest.select("stock", "trade_date", F.col("bar.close").alias("close"))
+    days = Window.partitionBy("stock").orderBy("trade_date")
+    highest = F.max("close").over(days.rowsBetween(Window.unboundedPreceding, -1))
+    marked = bars.withColumn("peak", F.col("close") >= F.coalesce(highest, F.lit(0.0)))
+    numbered = marked.withColumn("k", F.count_if("peak").over(days.rowsBetween(Window.unboundedPreceding, 0)))
+    bar = F.struct("close", "trade_date")
+    spans = numbered.groupBy("stock", "k").agg(F.max(F.when(F.col("peak"), bar)).alias("top"), F.min(F.when(~F.col("peak"), bar)).alias("low"))
+    spans = spans.withColumn("recovered_date", F.lead("top.trade_date").over(Window.partitionBy("stock").orderBy("k")))
+    fall = 1 - F.col("low.close").cast("double") / F.col("top.close").cast("double")
+    return spans.withColumn("fall", fall).where(F.col("fall") >= min_fall).select(
+        "stock", F.col("top.trade_date").alias("peak_date"), F.col("top.close").alias("peak_close"),
+        F.col("low.trade_date").alias("low_date"), F.col("low.close").alias("low_close"), "fall", "recovered_date",
+    )

@@ -7,15 +7,19 @@ the test-suite compares the two.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from quarry.functions.columns import trimmed
 from quarry.operators import relational as rel
 from quarry.operators import sales as ops
 from quarry.operators.udf import custom_aggregate
-from quarry.session import fresh_table_name, scratch_path, table
+from quarry.session import cut_lineage, fresh_table_name, scratch_path, table
 from quarry.sources import files
+from quarry.sources.tables import sql_over_views
 
 TOTAL_TYPE = T.DecimalType(22, 2)
 
@@ -564,3 +568,134 @@ def shopper_merged_schema(spark: SparkSession, data_dir: str, out_root: str | No
     files.write_parquet(cur.select("shopper_id", "city"), f"{out_root}/key=2")
     return files.read_merged(spark, out_root).select("shopper_id", "name", "city", F.col("key").cast("int").alias("key"))
 
+
+
+# --- feed quality and cross-selling ---------------------------------------------------
+
+DAILY_SALES_BY_FILE_SQL = f"""
+SELECT file_name, COALESCE(SUM(amount) FILTER (WHERE reason IS NULL), 0) AS valid_total,
+       COUNT(*) FILTER (WHERE reason IS NULL) AS valid_lines, COUNT(*) FILTER (WHERE reason IS NOT NULL) AS malformed_lines
+FROM ({PARSED_SALES_SQL}) GROUP BY file_name
+"""
+
+
+def daily_sales_by_file(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Valid total, valid lines and malformed lines of each daily file, to spot a bad delivery."""
+    parsed = ops.parse_sales(_lines(spark, data_dir))
+    return parsed.groupBy("file_name").agg(
+        ops.money_total().alias("valid_total"),
+        F.count_if("valid").alias("valid_lines"),
+        F.count_if(~F.col("valid")).alias("malformed_lines"),
+    )
+
+
+SALES_FIELDS = (("transaction_id", "string"), ("customer_id", "bigint"), ("item_id", "bigint"), ("amount", "decimal(12,2)"))
+
+SALES_FIELD_PROFILE_SQL = r"""
+WITH f AS (SELECT string_split(line, ',') AS f FROM txn_lines),
+v AS (
+  SELECT unnest(['transaction_id', 'customer_id', 'item_id', 'amount']) AS field, unnest([1, 2, 3, 4]) AS i,
+         unnest([regexp_replace(f[1], '^\s+|\s+$', '', 'g'), regexp_replace(f[2], '^\s+|\s+$', '', 'g'),
+                 regexp_replace(f[3], '^\s+|\s+$', '', 'g'), regexp_replace(f[4], '^\s+|\s+$', '', 'g')]) AS t
+  FROM f
+), judged AS (
+  SELECT field, t, CASE
+    WHEN i = 1 THEN t
+    WHEN i < 4 AND regexp_full_match(t, '[+-]?[0-9]+') THEN CAST(TRY_CAST(t AS BIGINT) AS VARCHAR)
+    WHEN i = 4 AND regexp_full_match(t, '[+-]?[0-9]+(\.[0-9]{1,2})?') THEN CAST(TRY_CAST(t AS DECIMAL(12,2)) AS VARCHAR)
+  END AS value FROM v
+)
+SELECT field, COUNT(*) FILTER (WHERE t IS NULL) AS n_missing, COUNT(*) FILTER (WHERE t = '') AS n_empty,
+       COUNT(*) FILTER (WHERE t <> '' AND value IS NULL) AS n_bad, COUNT(*) FILTER (WHERE t <> '' AND value IS NOT NULL) AS n_good,
+       COUNT(DISTINCT value) FILTER (WHERE t <> '') AS n_distinct
+FROM judged GROUP BY field
+"""
+
+
+def _fits(text: F.Column, dtype: str) -> F.Column:
+    """Whether a text is written as a plain value of the type (a cast alone would round or accept more)."""
+    if dtype.startswith("decimal"):
+        places = int(dtype.rstrip(")").partition(",")[2] or 0)
+        return text.rlike(rf"^[+-]?[0-9]+(\.[0-9]{{1,{places}}})?\z" if places else r"^[+-]?[0-9]+\z")
+    return text.rlike(r"^[+-]?[0-9]+\z") if dtype in ("bigint", "int", "smallint", "tinyint") else F.lit(True)
+
+
+def sales_field_profile(spark: SparkSession, data_dir: str, columns: Sequence[tuple[str, str]] = SALES_FIELDS) -> DataFrame:
+    """Missing, empty, bad and good values of each field of the feed, under names and types given by ``columns``.
+
+    Values are counted per distinct value first, so that a value held by most
+    lines adds one row per task to the final count.
+    """
+    fields = _lines(spark, data_dir).select(F.split("line", ",", -1).alias("f"))
+    judged = []
+    for i, (name, dtype) in enumerate(columns):
+        text = trimmed(F.get("f", i))
+        value = F.when((text != "") & _fits(text, dtype), text.try_cast(dtype).cast("string"))
+        state = F.when(text.isNull(), "missing").when(text == "", "empty").when(value.isNull(), "bad").otherwise("good")
+        judged.append(F.struct(F.lit(name).alias("field"), state.alias("state"), value.alias("value")))
+    counts = fields.select(F.inline(F.array(*judged))).groupBy("field", "state", "value").agg(F.count(F.lit(1)).alias("n"))
+    states = [F.coalesce(F.sum(F.when(F.col("state") == s, F.col("n"))), F.lit(0)).alias(f"n_{s}") for s in ("missing", "empty", "bad", "good")]
+    return counts.groupBy("field").agg(*states, F.count("value").alias("n_distinct"))
+
+
+CITY_SALES_REPORT_SQL = f"""
+WITH c AS (
+  SELECT shopper_id, city FROM shoppers
+  QUALIFY row_number() OVER (PARTITION BY shopper_id ORDER BY updated_at DESC) = 1
+)
+SELECT c.city, COUNT(DISTINCT s.customer_id) AS n_customers, COUNT(*) AS n_sales, SUM(s.amount) AS total
+FROM ({VALID_SALES_SQL}) s LEFT JOIN c ON s.customer_id = c.shopper_id GROUP BY c.city
+"""
+
+# Sales are totalled per customer before the join, so a busy customer is one row in it.
+CITY_SALES = """
+SELECT city, COUNT(*) AS n_customers, SUM(n) AS n_sales, CAST(SUM(spent) AS DECIMAL(22,2)) AS total
+FROM (SELECT customer_id, COUNT(*) AS n, SUM(amount) AS spent FROM global_temp.valid_sales GROUP BY customer_id)
+LEFT JOIN global_temp.current_shoppers ON customer_id = shopper_id
+GROUP BY city
+"""
+
+
+def city_sales_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Customers, sales and total per home city, in SQL over views that all sessions of the application can read."""
+    views = {"valid_sales": _sales(spark, data_dir), "current_shoppers": _current_shoppers(spark, data_dir)}
+    return sql_over_views(spark, CITY_SALES, views, global_=True)
+
+
+ITEMS_BOUGHT_TOGETHER_SQL = f"""
+WITH b AS (SELECT DISTINCT customer_id, item_id FROM ({VALID_SALES_SQL})),
+n AS (SELECT item_id, COUNT(*) AS n FROM b GROUP BY item_id),
+p AS (SELECT x.item_id AS item_a, y.item_id AS item_b, COUNT(*) AS n_both
+      FROM b x JOIN b y ON x.customer_id = y.customer_id AND x.item_id < y.item_id GROUP BY ALL)
+SELECT item_a, item_b, n_both, a.n AS n_a, b.n AS n_b FROM p JOIN n a ON a.item_id = item_a JOIN n b ON b.item_id = item_b
+"""
+
+
+def items_bought_together(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each pair of items, how many customers bought both, and each of them.
+
+    Purchases are reduced to distinct (customer, item) pairs first, so the
+    pairs of one customer are bounded by the catalogue, not by their sales.
+    """
+    bought = cut_lineage(_sales(spark, data_dir).select("customer_id", "item_id").distinct())
+    first, second = (bought.select("customer_id", F.col("item_id").alias(name)) for name in ("item_a", "item_b"))
+    pairs = first.join(second, "customer_id").where("item_a < item_b").groupBy("item_a", "item_b").agg(F.count(F.lit(1)).alias("n_both"))
+    buyers = rel.count_by_key(bought, "item_id")
+    for item, n in (("item_a", "n_a"), ("item_b", "n_b")):
+        pairs = pairs.join(buyers.select(F.col("item_id").alias(item), F.col("n").alias(n)), item)
+    return pairs.select("item_a", "item_b", "n_both", "n_a", "n_b")
+
+
+SHOPPER_CITY_HISTORY_SQL = """
+WITH d AS (SELECT DISTINCT ON (shopper_id, updated_at) shopper_id, updated_at, city FROM shoppers),
+s AS (SELECT *, lag(city) OVER w AS before, row_number() OVER w AS k FROM d WINDOW w AS (PARTITION BY shopper_id ORDER BY updated_at))
+SELECT shopper_id, updated_at AS effective_from, city FROM s WHERE k = 1 OR city IS DISTINCT FROM before
+"""
+
+
+def shopper_city_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each shopper's successive cities, with the time from which each one held."""
+    rows = table(spark, data_dir, "shoppers").select("shopper_id", "updated_at", "city").dropDuplicates(["shopper_id", "updated_at"])
+    before = F.lag(F.struct("city")).over(Window.partitionBy("shopper_id").orderBy("updated_at"))
+    moved = rows.withColumn("before", before).where(F.col("before").isNull() | ~F.col("before.city").eqNullSafe(F.col("city")))
+    return moved.select("shopper_id", F.col("updated_at").alias("effective_from"), "city")

@@ -3,9 +3,11 @@ and external tables, delimited text tables, views and JDBC."""
 
 from __future__ import annotations
 
+import re
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 
 def save_bucketed(
@@ -47,10 +49,18 @@ def save_table(df: DataFrame, table: str, location: str | None = None, partition
 
 
 def load_delimited_table(spark: SparkSession, table: str, schema_ddl: str, file_dir: str, sep: str = "\u0001") -> DataFrame:
-    """Creates a delimited text table when absent, appends the file(s) at ``file_dir``, scans it."""
-    spark.sql(f"CREATE TABLE IF NOT EXISTS {table} ({schema_ddl}) USING csv OPTIONS (sep '{_escape(sep)}')")
-    incoming = spark.read.schema(schema_ddl).csv(file_dir, sep=sep)
-    incoming.write.insertInto(table)
+    """Creates a delimited text table when absent, appends the file(s) at ``file_dir``, scans it.
+
+    The files hold plain fields: quotes are ordinary characters, and an empty
+    text field is an empty text, not a null.
+    """
+    spark.sql(
+        f"CREATE TABLE IF NOT EXISTS {table} ({schema_ddl}) USING csv "
+        f"OPTIONS (sep '{_escape(sep)}', ignoreLeadingWhiteSpace 'false', ignoreTrailingWhiteSpace 'false')"
+    )
+    fields = F.split("value", re.escape(sep), -1)
+    columns = [F.get(fields, i).try_cast(f.dataType).alias(f.name) for i, f in enumerate(spark.table(table).schema)]
+    spark.read.text(file_dir).select(*columns).write.insertInto(table)
     return spark.table(table)
 
 
