@@ -13,7 +13,6 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from quarry.operators.relational import join_small
 
 
 def frequency_codes(df: DataFrame, col: str) -> DataFrame:
@@ -28,7 +27,7 @@ def index_strings(df: DataFrame, cols: Sequence[str], suffix: str = "_code") ->
     out = df
     for c in cols:
         codes = frequency_codes(df, c).select(F.col("value").alias(c), F.col("code").alias(f"{c}{suffix}"))
-        out = join_small(out, codes, c, "left")
+        out = out.join(codes, c, "left")
     return out
 
 

@@ -39,9 +39,12 @@ def place_by_shard(df: DataFrame, shard_col: str, n_shards: int) -> DataFrame:
     return df.repartitionById(n_shards, F.col(shard_col))
 
 
-def route_by_range(df: DataFrame, key: str, rules: Sequence[tuple[str, object, int]], default: int = 0, n_shards: int = 3) -> DataFrame:
-    """Adds a ``shard`` column from range rules and stores each shard's rows together."""
-    return place_by_shard(df.withColumn("shard", range_shard(key, rules, default)), "shard", n_shards)
+def route_by_range(df: DataFrame, key: str, rules: Sequence[tuple[str, object, int]], default: int = 0, salts: int = 64) -> DataFrame:
+    """Adds a ``shard`` column from range rules and gathers each shard's rows in up to ``salts`` tasks.
+
+    Rows are dealt by a hash of the whole row, so neither a large shard nor a hot key falls to one task.
+    """
+    return df.withColumn("shard", range_shard(key, rules, default)).repartition("shard", F.pmod(F.xxhash64(*df.columns), F.lit(salts)))
 
 
 def shard_counts(routed: DataFrame, key: str, n_shards: int) -> DataFrame:

@@ -210,29 +210,25 @@ def nearest_center(features: str, centers: list[list[float]]) -> F.Column:
     return F.array_min(F.array(*dists))["i"]
 
 
-def lloyd_fixpoint(df: DataFrame, centers: list[list[float]], features: str = "features", key: str | None = None,
-                   max_rounds: int = 1000) -> tuple[DataFrame, list[list[float]]]:
-    """Lloyd steps from ``centers`` until assignments stop changing.
+def lloyd_fixpoint(df: DataFrame, centers: list[list[float]], features: str = "features") -> tuple[DataFrame, list[list[float]]]:
+    """Lloyd steps from ``centers`` until no row changes its cluster.
 
     At the fixpoint every centre is the mean of its rows and every row's
     centre is its nearest; an emptied cluster keeps its previous centre.
     """
-    d = len(centers[0])
     data = cut_lineage(df)
-    prev = None
-    for _ in range(max_rounds):
-        assigned = data.withColumn("cluster", nearest_center(features, centers).cast("int"))
-        stats = assigned.groupBy("cluster").agg(
-            F.count(F.lit(1)).alias("_n"), *[F.avg(F.col(features)[j]).alias(f"m{j}") for j in range(d)]
+    before = None
+    while True:
+        nearest = nearest_center(features, centers).cast("int")
+        moved = F.lit(True) if before is None else nearest != nearest_center(features, before)
+        stats = data.select(features, nearest.alias("cluster"), moved.alias("moved")).groupBy("cluster").agg(
+            F.count_if("moved").alias("moved"), *[F.avg(F.col(features)[j]).alias(f"m{j}") for j in range(len(centers[0]))]
         ).collect()
-        new = [list(c) for c in centers]
+        if not any(r["moved"] for r in stats):
+            return data.withColumn("cluster", nearest), centers
+        before, centers = centers, [list(c) for c in centers]
         for r in stats:
-            new[r["cluster"]] = [float(r[f"m{j}"]) for j in range(d)]
-        sizes = {r["cluster"]: r["_n"] for r in stats}
-        if new == centers and prev == sizes:
-            return assigned, centers
-        centers, prev = new, sizes
-    raise RuntimeError("k-means assignments did not settle within the round cap")
+            centers[r["cluster"]] = [float(r[f"m{j}"]) for j in range(len(centers[0]))]
 
 
 def als(ratings: DataFrame, rank: int = 10, iters: int = 20, reg: float = 1.0, implicit: bool = False, seed: int = 42,

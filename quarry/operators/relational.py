@@ -2,9 +2,7 @@
 keyed aggregations and top-k.
 
 All are thin, declarative compositions of DataFrame operations so Catalyst
-can push filters into scans, prune columns and pick join strategies.  The one
-explicit strategy choice is :func:`broadcast_join`, which broadcasts the small
-side only after proving a row bound on it.
+can push filters into scans, prune columns and pick join strategies.
 """
 
 from __future__ import annotations
@@ -16,9 +14,6 @@ from pyspark.sql import functions as F
 
 from quarry.session import cut_lineage
 
-# Largest lookup table (rows) that broadcast_join will ship to every task.
-BROADCAST_ROW_LIMIT = 2_000_000
-
 
 def _cols(cols: str | Sequence[str]) -> list[str]:
     return [cols] if isinstance(cols, str) else list(cols)
@@ -95,31 +90,23 @@ def shuffle_join(left: DataFrame, right: DataFrame, on: str | Sequence[str] | Co
     return left.join(right, on, how)
 
 
-def fits_broadcast(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> bool:
-    """True when ``df`` has at most ``max_rows`` rows (reads at most ``max_rows + 1``)."""
-    return df.limit(max_rows + 1).count() <= max_rows
-
-
-def broadcast_join(
+def lookup_join(
     facts: DataFrame,
     dim: DataFrame,
     on: str | Sequence[str],
     on_missing: str = "error",
-    max_rows: int = BROADCAST_ROW_LIMIT,
 ) -> DataFrame:
-    """Map-side lookup of ``dim`` rows for every fact row.
+    """Looks up the ``dim`` row of every fact row.
 
-    ``dim`` must hold at most one row per key.  It is broadcast only when it
-    is proven to have at most ``max_rows`` rows; otherwise the same join runs
-    as a shuffle join.  ``on_missing`` decides what an unknown key does:
+    ``dim`` must hold at most one row per key.  Spark sends it to every task
+    when its measured size is small.  ``on_missing`` decides what an unknown key does:
     ``error`` fails the job, ``drop`` removes the fact row, ``null`` keeps it
     with null lookup columns.
     """
     keys = _cols(on)
     marked = dim.withColumn("_found", F.lit(True))
-    side = F.broadcast(marked) if fits_broadcast(dim, max_rows) else marked
     how = "inner" if on_missing == "drop" else "left"
-    out = facts.join(side, keys, how)
+    out = facts.join(marked, keys, how)
     if on_missing == "error":
         out = out.withColumn(
             "_found",
@@ -245,16 +232,6 @@ def total_length(df: DataFrame, col: str) -> DataFrame:
     return df.agg(F.count(F.lit(1)).alias("lines"), F.coalesce(F.sum(F.length(col)), F.lit(0)).cast("bigint").alias("chars"))
 
 
-def join_small(left: DataFrame, right: DataFrame, on: str | Sequence[str], how: str = "inner", max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
-    """Join that broadcasts ``right`` only when it is proven to hold at most ``max_rows`` rows.
-
-    Beyond the bound the join shuffles both sides, and adaptive execution
-    splits skewed keys.
-    """
-    side = F.broadcast(right) if fits_broadcast(right, max_rows) else right
-    return left.join(side, on, how)
-
-
 def top_k_per_group(df: DataFrame, group: Sequence[str], order: Sequence[Column], k: int, rank_name: str = "rank",
                     spread_on: Sequence[str] | None = None, buckets: int = 64) -> DataFrame:
     """The first ``k`` rows of every group in a total order, numbered from 1.

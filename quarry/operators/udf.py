@@ -44,10 +44,10 @@ def custom_aggregate(
 ) -> DataFrame:
     """A mergeable per-key aggregate built from a buffer of partial results.
 
-    Each task reduces its rows to one buffer per key in pandas (``buffer``
-    names the partial statistics: sum, count, min, max), buffers merge on the
-    JVM after the shuffle, and ``finish`` turns a merged buffer into the
-    result.  A key holding a third of all rows still sends only one buffer row
+    Each Arrow batch is reduced to one buffer per key in pandas (``buffer``
+    names the partial statistics: sum, count, min, max).  Spark merges the
+    buffers, within each task first, and ``finish`` turns a merged buffer into
+    the result.  A key holding a third of all rows still sends one buffer row
     per task through the shuffle, and the answer does not depend on how rows
     are split among tasks.
     """
@@ -61,17 +61,10 @@ def custom_aggregate(
         "max": vtype,
     }
     schema = T.StructType([df.schema[k] for k in keys] + [T.StructField(b, btypes[b]) for b in buffer])
-    merge_ops = {b: ("sum" if b == "count" else b) for b in buffer}
 
     def partial(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        acc = None
         for pdf in batches:
-            part = pdf.groupby(keys, dropna=False)[value].agg(list(buffer)).reset_index()
-            if acc is not None:
-                part = pd.concat([acc, part]).groupby(keys, dropna=False).agg(merge_ops).reset_index()
-            acc = part
-        if acc is not None:
-            yield acc[[*keys, *buffer]]
+            yield pdf.groupby(keys, dropna=False)[value].agg(list(buffer)).reset_index()[[*keys, *buffer]]
 
     partials = df.select(*keys, value).mapInPandas(partial, schema)
     merged = partials.groupBy(*keys).agg(*[_MERGE[b](b).alias(b) for b in buffer])

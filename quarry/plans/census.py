@@ -138,7 +138,6 @@ def income_features(spark: SparkSession, data_dir: str, seed: int = 42) -> DataF
     numeric columns, one indicator per category value of seven columns (none
     dropped) and sex as its frequency code; a seeded 80/20 split by person."""
     from quarry.operators.features import assemble_features, one_hot
-    from quarry.operators.relational import join_small
     from quarry.operators.sampling import random_split
 
     cleaned, counts = clean_census(table(spark, data_dir, "census"))
@@ -147,7 +146,7 @@ def income_features(spark: SparkSession, data_dir: str, seed: int = 42) -> DataF
     rows = cleaned.withColumn("label", income_label())
     for c in CATEGORICAL:
         dictionary = codes.where(F.col("column_name") == c).select(F.col("value").alias(c), F.col("code").alias(f"{c}_code"))
-        rows = join_small(rows, dictionary, c, "left")
+        rows = rows.join(dictionary, c, "left")
     rows = rows.withColumns({f"{c}_hot": one_hot(rows, f"{c}_code", sizes[c]) for c in INDICATORS})
     cols = list(NUMERIC) + [f"{c}_hot" for c in INDICATORS] + ["sex_code"]
     feats = rows.select("person_id", "label", *cols)

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from quarry.operators.features import prepare_ratings
 from quarry.operators.relational import distinct_counts
-from quarry.session import table
+from quarry.session import cut_lineage, table
 
 RATINGS_OVERVIEW_SQL = """
 SELECT COUNT(*) AS n_ratings, COUNT(DISTINCT user_id) AS n_users, COUNT(DISTINCT movie_id) AS n_movies FROM ratings
@@ -94,3 +94,21 @@ def ratings_als_implicit(spark: SparkSession, data_dir: str, rank: int = 10, ite
     scored = models.als_predict(model, test.select("user_id", "movie_id", F.col("implicit_label").alias("label")))
     clamp = F.least(F.greatest(F.col("prediction").cast("double"), F.lit(0.0)), F.lit(1.0))
     return scored.select("user_id", "movie_id", "label", clamp.alias("prediction"))
+
+
+def film_recommendations(spark: SparkSession, data_dir: str, k: int = 10, rank: int = 10, iters: int = 10, reg: float = 0.01,
+                         seed: int = 42) -> DataFrame:
+    """The ``k`` films each user has not rated with the highest predicted rating.
+
+    Also reports the mean squared error of the predictions for all known ratings.
+    """
+    from quarry.operators import models
+    from quarry.operators.recommend import recommend_unseen
+    from quarry.reporting import report
+
+    rated = cut_lineage(folds(spark, data_dir).select("user_id", "movie_id", "rating"))
+    model = models.als(rated, rank=rank, iters=iters, reg=reg, seed=seed)
+    report("film_recommendations", known_mse=als_errors(models.als_predict(model, rated)).first()["mse"])
+    seen = rated.select(F.col("user_id").alias("user"), F.col("movie_id").alias("item"))
+    best = recommend_unseen(model.userFactors, model.itemFactors, seen, k)
+    return best.select(F.col("user").alias("user_id"), "position", F.col("item").alias("movie_id"), "score")

@@ -334,7 +334,7 @@ def sales_with_shopper_names(spark: SparkSession, data_dir: str) -> DataFrame:
     shoppers = table(spark, data_dir, "shoppers").select(
         F.col("shopper_id").alias("customer_id"), "name", "city", "updated_at"
     )
-    joined = rel.join_small(sales, shoppers, "customer_id", "inner")
+    joined = sales.join(shoppers, "customer_id")
     return joined.select("line_id", "transaction_id", "customer_id", "amount", "name", "city", "updated_at")
 
 
@@ -348,7 +348,7 @@ def sales_with_current_city(spark: SparkSession, data_dir: str, on_missing: str
     """Each valid sale with its shopper's current name and city (map-side lookup)."""
     sales = _sales(spark, data_dir).select("line_id", "customer_id", "amount")
     current = _current_shoppers(spark, data_dir).select(F.col("shopper_id").alias("customer_id"), "name", "city")
-    joined = rel.broadcast_join(sales, current, "customer_id", on_missing=on_missing)
+    joined = rel.lookup_join(sales, current, "customer_id", on_missing=on_missing)
     return joined.select("line_id", "customer_id", "amount", "name", "city")
 
 
@@ -370,9 +370,8 @@ def customer_shards(spark: SparkSession, data_dir: str) -> DataFrame:
     from quarry.operators.layout import route_by_range, shard_counts
 
     sales = _sales(spark, data_dir).select("line_id", "transaction_id", "customer_id", "item_id", "amount")
-    routed = route_by_range(sales, "customer_id", [(">=", 100, 1), ("<", 3, 2)], default=0, n_shards=3)
     store_dir = scratch_path(spark, "sales_by_shard")
-    routed.write.partitionBy("shard").parquet(store_dir)
+    route_by_range(sales, "customer_id", [(">=", 100, 1), ("<", 3, 2)]).write.partitionBy("shard").parquet(store_dir)
     stored = spark.read.parquet(store_dir)
     return shard_counts(stored, "customer_id", n_shards=3)
 

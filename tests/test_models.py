@@ -8,6 +8,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from quarry.operators import recommend
 from quarry.plans import census, digit_models, digits, flights, housing, ratings
 from tests.oracle import duck
 
@@ -217,3 +218,31 @@ def test_pca_and_svd_match_numpy(spark, sf001):
     for r in comps:
         v = np.array(r.loadings)
         assert math.isclose(np.linalg.norm(v), 1.0, rel_tol=1e-9) and v[np.argmax(np.abs(v))] > 0
+
+
+def test_recommendations_are_the_best_unseen_items(spark):
+    rng = np.random.default_rng(3)
+    users, items = rng.integers(-3, 4, (30, 4)).astype(float), rng.integers(-3, 4, (50, 4)).astype(float)
+    seen = {(u, i) for u in range(30) for i in range(50) if rng.random() < 0.3 or (u == 7 and i > 4)}
+    frames = [spark.createDataFrame([(i, v) for i, v in enumerate(x.tolist())], "id int, features array<float>") for x in (users, items)]
+    before, recommend.BLOCK = recommend.BLOCK, 16  # several blocks on either side
+    try:
+        found = recommend.recommend_unseen(*frames, spark.createDataFrame(sorted(seen), "user int, item int"), 10).collect()
+    finally:
+        recommend.BLOCK = before
+    got = {(r.user, r.position): (r.item, r.score) for r in found}
+    want = {}
+    for u in range(30):
+        best = sorted((-float(users[u] @ items[i]), i) for i in range(50) if (u, i) not in seen)[:10]
+        want |= {(u, p): (i, -s) for p, (s, i) in enumerate(best, 1)}
+    assert got == want
+
+
+def test_film_recommendations_are_unrated_and_well_liked(spark, sf001):
+    best = ratings.film_recommendations(spark, sf001).cache()
+    rated = ratings.folds(spark, sf001).cache()
+    assert best.join(rated, ["user_id", "movie_id"]).isEmpty()
+    assert best.select("user_id").distinct().count() == rated.select("user_id").distinct().count()
+    means = rated.groupBy("movie_id").agg(F.avg("rating").alias("mean"))
+    liked = best.join(means, "movie_id").agg(F.avg("mean")).first()[0]
+    assert liked >= rated.agg(F.avg("rating")).first()[0] + 0.3

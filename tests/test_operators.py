@@ -117,10 +117,10 @@ def test_subtract_keeps_duplicates_of_the_rest(spark):
 def test_broadcast_lookup_missing_keys(spark):
     facts = spark.createDataFrame([(1, 10), (2, 20), (9, 90)], "k int, x int")
     dim = spark.createDataFrame([(1, "one"), (2, "two")], "k int, name string")
-    assert relational.broadcast_join(facts, dim, "k", "drop").count() == 2
-    assert relational.broadcast_join(facts, dim, "k", "null").where("name IS NULL").count() == 1
+    assert relational.lookup_join(facts, dim, "k", "drop").count() == 2
+    assert relational.lookup_join(facts, dim, "k", "null").where("name IS NULL").count() == 1
     with pytest.raises(Exception):
-        relational.broadcast_join(facts, dim, "k", "error").collect()
+        relational.lookup_join(facts, dim, "k", "error").collect()
 
 
 def test_with_index_is_gap_free(spark):

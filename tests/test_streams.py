@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from quarry.plans import streams
+from quarry.plans import online, sales_stream, streams
 from tests.oracle import assert_same, duck
 
 CASES = [
@@ -60,3 +60,18 @@ def test_replay_loses_no_row_when_slices_have_several_files(spark, sf001):
 
 def test_archive_is_empty_when_no_news_is_kept(spark, data_root):
     assert streams.stream_news_keyword_archive(spark, f"{data_root}/sf0.001", ["no such word"]).count() == 0
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_sales_intake_counts_each_sale_once(spark, data_root, folder):
+    d = f"{data_root}/{folder}"
+    assert_same(sales_stream.stream_sales_intake(spark, d), duck(d), sales_stream.STREAM_SALES_INTAKE_SQL, min_rows=0)
+
+
+def test_digit_lines_are_scored_once_and_well(spark, sf001):
+    rows = online.stream_digit_scoring(spark, sf001).collect()
+    labels = {r.digit_id: r.label for r in spark.read.parquet(f"{sf001}/digits.parquet").select("digit_id", "label").collect()}
+    assert len({r.digit_id for r in rows}) == len(rows)
+    assert abs(len(rows) - 0.4 * len(labels)) < 5 * (0.24 * len(labels)) ** 0.5
+    assert all(labels[r.digit_id] == r.label for r in rows)
+    assert sum(r.label == r.prediction for r in rows) >= 0.85 * len(rows)
