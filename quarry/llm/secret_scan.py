@@ -28,6 +28,16 @@ class Rule:
     least: int = 1
 
 
+#: What may stand between the pieces of a key: white space and its escapes, quotes and quoting marks.
+_BETWEEN = r"""(?:[\s"',>#*]|\\+[nrt])"""
+#: A private key up to its end line.  Without one, up to the last of its base64 pieces: those of 16 characters and more, and
+#: one shorter piece if it ends its line or holds a character that words do not.
+PRIVATE_KEY = (
+    r"-----BEGIN [A-Z ]*PRIVATE KEY-----(?:[^-]*+(?:-{1,4}[^-]++)*+-{5,}END [A-Z ]*PRIVATE KEY-----"
+    rf"|(?:{_BETWEEN}++[A-Za-z-]+:\x20\S+)*+(?:{_BETWEEN}*+[A-Za-z0-9+/]{{16,}}+={{0,2}})*+"
+    rf"(?:{_BETWEEN}*+(?:(?=[A-Za-z]*[0-9+/])[A-Za-z0-9+/]++={{0,2}}|[A-Za-z0-9+/]++(?:=|(?![^\r\n\\\"']))={{0,2}}))?+)"
+)
+
 #: Kinds in order of precedence.  Matches are leftmost and do not overlap within a kind.
 RULES = (
     Rule(
@@ -37,7 +47,7 @@ RULES = (
     Rule("access", r"AKIA[A-Z0-9]+", 0, 18),
     # The same matches as runs of any length with those under 16 characters left out.
     Rule("hex", r"[0-9a-f]{16,}"),
-    Rule("private_key", r"-----BEGIN [A-Z ]*PRIVATE KEY-----"),
+    Rule("private_key", PRIVATE_KEY),
     Rule("code_host", r"gh[pousr]_[A-Za-z0-9]{36,}"),
     Rule("chat_service", r"xox[abprs]-[A-Za-z0-9-]{10,}"),
     Rule("signed_token", r"eyJ[A-Za-z0-9_-]{8,}\.eyJ[A-Za-z0-9_-]{8,}\.[A-Za-z0-9_-]{8,}"),
