@@ -5,6 +5,10 @@ projections cut into intervals.  A query visits the buckets around its own in
 the order in which they are likely to hold near vectors, and every visited
 bucket returns its best members by exact inner product.  Buckets and the queries
 that visit them are split into blocks, so that no task holds a whole large one.
+
+Members are hashed in bands of similar length, so that a few long vectors do not
+push all others into one bucket.  Where the buckets that a query visits hold too
+few members of a band, the query is compared with the whole band.
 """
 
 from __future__ import annotations
@@ -56,8 +60,8 @@ def _matrix(column: pa.Array) -> np.ndarray:
     return column.flatten().to_numpy(zero_copy_only=False).astype(np.float64).reshape(len(column), -1)
 
 
-def _dealt(vectors: DataFrame, hashing: Hashing, longest: float, visiting: bool) -> DataFrame:
-    """``vectors`` once for each bucket they lie in, or visit."""
+def _dealt(vectors: DataFrame, hashing: Hashing, visiting: bool) -> DataFrame:
+    """``vectors`` once for each bucket they lie in, or visit; members have the greatest length of their band in ``longest``."""
 
     def keys(batch: pa.RecordBatch) -> dict:
         if not len(batch):
@@ -65,7 +69,11 @@ def _dealt(vectors: DataFrame, hashing: Hashing, longest: float, visiting: bool)
         x = _matrix(batch.column("vector"))
         norm = np.sqrt((x * x).sum(1, keepdims=True))
         # With one more component all members are equally long, so that the nearest has the largest inner product.
-        x = np.hstack([x / norm, np.zeros_like(norm)]) if visiting else np.hstack([x, np.sqrt(np.maximum(longest**2 - norm**2, 0))]) / longest
+        if visiting:
+            x = np.hstack([x / norm, np.zeros_like(norm)])
+        else:
+            longest = batch.column("longest").to_numpy()[:, None]
+            x = np.hstack([x / longest, np.sqrt(np.maximum(1 - (norm / longest) ** 2, 0))])
         found = []
         for t in range(hashing.tables):
             at = hashing.positions(x, t)
@@ -96,6 +104,25 @@ def _best(k: int):
     return run
 
 
+def _compared(visits: DataFrame, members: DataFrame, k: int, block: int) -> DataFrame:
+    """``(query, member, score)``: the ``k`` best members, at least, of every bucket that a query visits."""
+    place = ["table", "bucket"]
+    sizes = members.groupBy(*place).agg(F.ceil(F.count("*") / block).alias("member_blocks")).join(
+        visits.groupBy(*place).agg(F.ceil(F.count("*") / block).alias("query_blocks")), place
+    )
+
+    def blocks(rows: DataFrame, own: str, other: str) -> DataFrame:
+        """Each row in one block of its own side, and once for every block of the other side."""
+        return rows.join(sizes, place).withColumn(own, F.pmod(F.xxhash64("rep"), own + "s")).withColumn(
+            other, F.explode(F.sequence(F.lit(0).cast("bigint"), F.col(other + "s") - 1))
+        ).select("rep", "vector", *place, "member_block", "query_block")
+
+    together = [*place, "member_block", "query_block"]
+    return blocks(visits, "query_block", "member_block").groupBy(*together).cogroup(
+        blocks(members, "member_block", "query_block").groupBy(*together)
+    ).applyInArrow(_best(k), "query bigint, member bigint, score double")
+
+
 def nearest(vectors: DataFrame, is_query, k: int = 20, key: str = "vec_id", vector: str = "embedding", hashing: Hashing = Hashing()) -> DataFrame:
     """``(query_id, rank, <key>, score)``: for every row that meets ``is_query``, the ``k`` other rows found nearest.
 
@@ -114,27 +141,30 @@ def nearest(vectors: DataFrame, is_query, k: int = 20, key: str = "vec_id", vect
     place = F.dense_rank().over(Window.partitionBy("vector").orderBy("id"))
     equal = sound.withColumn("place", place).where(F.col("place") <= k + 1).groupBy("vector")
     distinct = cut_lineage(equal.agg(F.array_sort(F.collect_set("id")).alias("ids")).select(F.col("ids")[0].alias("rep"), "ids", "vector"))
-    longest = distinct.agg(F.max(F.sqrt(F.aggregate("vector", F.lit(0.0), lambda s, v: s + v * v)))).first()[0] or 1.0
+    norm = F.greatest(F.sqrt(F.aggregate("vector", F.lit(0.0), lambda s, v: s + v * v)), F.lit(1e-150))
+    longest = distinct.agg(F.max(norm)).first()[0]
+    # Each band reaches down to half its greatest length.
+    band = F.floor(F.log2(F.lit(longest) / norm)).cast("int")
+    banded = distinct.select("rep", "vector", band.alias("band"), (F.lit(longest) / F.pow(F.lit(2.0), band)).alias("longest"))
     asked = sound.where(is_query(F.col("id"))).distinct().join(distinct.select("rep", "vector"), "vector").select("id", "rep", "vector")
     asked = cut_lineage(asked)
-
-    members = cut_lineage(_dealt(distinct.select("rep", "vector"), hashing, longest, False))
-    visits = cut_lineage(_dealt(asked.select("rep", "vector").distinct(), hashing, longest, True))
-    place = ["table", "bucket"]
-    sizes = members.groupBy(*place).agg(F.ceil(F.count("*") / hashing.block).alias("member_blocks")).join(
-        visits.groupBy(*place).agg(F.ceil(F.count("*") / hashing.block).alias("query_blocks")), place
-    )
-
-    def blocks(rows: DataFrame, own: str, other: str) -> DataFrame:
-        """Each row in one block of its own side, and once for every block of the other side."""
-        return rows.join(sizes, place).withColumn(own, F.pmod(F.xxhash64("rep"), own + "s")).withColumn(
-            other, F.explode(F.sequence(F.lit(0).cast("bigint"), F.col(other + "s") - 1))
-        ).select("rep", "vector", *place, "member_block", "query_block")
-
-    together = [*place, "member_block", "query_block"]
-    found = blocks(visits, "query_block", "member_block").groupBy(*together).cogroup(
-        blocks(members, "member_block", "query_block").groupBy(*together)
-    ).applyInArrow(_best(k + 1), "query bigint, member bigint, score double")
+    queries = asked.select("rep", "vector").distinct()
+
+    members = cut_lineage(_dealt(banded, hashing, False).drop("longest"))
+    visits = cut_lineage(_dealt(queries, hashing, True))
+    held = members.groupBy("band", "table", "bucket").agg(F.count("*").alias("held"))
+    # The buckets of one table share no members, so that their sizes add up to the members seen.
+    seen = visits.select("rep", "table", "bucket").join(held, ["table", "bucket"]).groupBy("rep", "band", "table").agg(F.sum("held").alias("seen"))
+    seen = seen.groupBy("rep", "band").agg(F.max("seen").alias("seen"))
+    bands = banded.groupBy("band").agg(F.least(F.count("*"), F.lit(k + 1)).alias("enough"))
+    short = queries.crossJoin(F.broadcast(bands)).join(seen, ["rep", "band"], "left").where(F.coalesce("seen", F.lit(0)) < F.col("enough"))
+    # A whole band counts as one more bucket.
+    whole = [F.lit(-1).alias("table"), F.col("band").cast("bigint").alias("bucket")]
+    short = cut_lineage(short.select("rep", "vector", *whole))
+    found = _compared(visits, members, k + 1, hashing.block)
+    if not short.isEmpty():
+        every = banded.select(F.col("rep").alias("rep"), F.col("vector").alias("vector"), *whole)
+        found = found.unionByName(_compared(short, every, k + 1, hashing.block))
     best = Window.partitionBy("query").orderBy(F.desc("score"), "member")
     top = found.withColumn("place", F.dense_rank().over(best)).where(F.col("place") <= k + 1).select("query", "member", "score").distinct()
     # From distinct vectors back to rows: every query gets all keys of its vectors, but for its own.

@@ -59,6 +59,29 @@ def test_neighbours_reach_nine_tenths_of_the_exact_ones(spark, sf001):
     assert set(found) == set(ids[ids % 20 == 0].tolist()) and hits >= 0.9 * 20 * len(found)
 
 
+def _answers(spark, x: np.ndarray, k: int) -> tuple[list[list[int]], list[list[int]]]:
+    """The neighbours found for every vector, and the exact ones."""
+    vectors = spark.createDataFrame(list(enumerate(x.tolist())), "vec_id long, embedding array<double>")
+    found: list[list[int]] = [[] for _ in x]
+    for r in nearest.nearest(vectors, lambda key: key >= 0, k=k).orderBy("query_id", "rank").collect():
+        found[r.query_id].append(r.vec_id)
+    return found, [[i for i in np.argsort(-(x @ v)).tolist() if i != n][:k] for n, v in enumerate(x)]
+
+
+def test_a_small_table_gives_all_its_vectors(spark):
+    found, exact = _answers(spark, np.random.default_rng(5).normal(size=(15, 8)), 20)
+    assert found == exact
+
+
+def test_one_very_long_vector_takes_no_neighbours_from_the_others(spark):
+    x = np.random.default_rng(6).normal(size=(400, 8))
+    x[7] *= 10000
+    found, exact = _answers(spark, x, 20)
+    assert all(len(f) == 20 for f in found)
+    assert all((7 in f) == (7 in e) for f, e in zip(found, exact))
+    assert sum(len(set(f) & set(e)) for f, e in zip(found, exact)) >= 0.9 * 20 * len(x)
+
+
 def test_equal_vectors_go_by_id_and_unsound_ones_are_left_out(spark):
     rows = [(k, [1.0, 2.0]) for k in range(40)] + [(40, None), (41, [0.0, 0.0]), (42, [float("nan"), 1.0]), (43, [None, 1.0]), (5, [1.0, 2.0])]
     vectors = spark.createDataFrame(rows, "vec_id long, embedding array<float>")
