@@ -90,14 +90,17 @@ def _best(k: int):
         q, x = _matrix(queries["vector"]), _matrix(members["vector"])
         ids, own = members["rep"].to_numpy(), queries["rep"].to_numpy()
         found = []
+        # Products of whole blocks are rounded in their own order: what comes so near to the k-th best may equal it.
+        margin = 1e-11 * np.sqrt((q * q).sum(1) * (x * x).sum(1).max(initial=0))
         for a in range(0, len(q) if len(x) else 0, 512):
             near = q[a : a + 512] @ x.T
-            most = min(k + 8, len(ids))
-            top = np.argpartition(-near, most - 1, axis=1)[:, :most]
+            least = np.partition(near, -min(k, len(ids)), axis=1)[:, -min(k, len(ids))] - margin[a : a + 512]
+            row, at = np.nonzero(near >= least[:, None])
             # Summed in one order whatever the block, so that a pair has one score everywhere.
-            exact = (q[a : a + 512, None, :] * x[top]).sum(2)
-            order = np.lexsort((ids[top], -exact), axis=1)[:, :k]
-            found.append((np.repeat(own[a : a + 512], order.shape[1]), np.take_along_axis(ids[top], order, 1).ravel(), np.take_along_axis(exact, order, 1).ravel()))
+            exact = np.concatenate([(q[a + row[i : i + 16384]] * x[at[i : i + 16384]]).sum(1) for i in range(0, len(row), 16384)])
+            order = np.lexsort((ids[at], -exact, row))
+            order = order[np.arange(len(row)) - np.searchsorted(row, row) < k]
+            found.append((own[a + row[order]], ids[at[order]], exact[order]))
         q_id, m_id, score = (np.concatenate(c) for c in zip(*found)) if found else (np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0))
         return pa.table({"query": q_id, "member": m_id, "score": score})
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import numpy as np
+import pyarrow as pa
 
 import corpus_pipeline
 from quarry.llm import nearest, simhash
@@ -82,6 +83,13 @@ def test_one_very_long_vector_takes_no_neighbours_from_the_others(spark):
     assert sum(len(set(f) & set(e)) for f, e in zip(found, exact)) >= 0.9 * 20 * len(x)
 
 
+def test_ties_of_different_vectors_go_to_the_smaller_ids():
+    ids = np.random.default_rng(7).permutation(60)
+    query = pa.table({"rep": [99], "vector": [[1.0] * 60]})
+    members = pa.table({"rep": ids, "vector": np.eye(60).tolist()})
+    assert nearest._best(5)(query, members)["member"].to_pylist() == [0, 1, 2, 3, 4]
+
+
 def test_equal_vectors_go_by_id_and_unsound_ones_are_left_out(spark):
     rows = [(k, [1.0, 2.0]) for k in range(40)] + [(40, None), (41, [0.0, 0.0]), (42, [float("nan"), 1.0]), (43, [None, 1.0]), (5, [1.0, 2.0])]
     vectors = spark.createDataFrame(rows, "vec_id long, embedding array<float>")
