@@ -1,11 +1,12 @@
 """Scoring text with a class-based bigram model whose classes come from exchange clustering.
 
 A word's probability is that of its class after the previous word's class,
-times its own share of the class.  Every word belongs to a unit: itself if it is
-frequent, else its last three bytes if words that end so are frequent, else the
-remainder.  Exchange clustering moves one unit at a time to the class that makes
-the training text most likely.  As a unit holds at least one training token in
-``1 / UNIT_SHARE``, their number is bounded whatever the size of the corpus.
+times its own share of the class.  Every word belongs to a unit: itself if it
+occurs ``UNIT_COUNT`` times, else its last three bytes if words that end so occur
+as often together, else the remainder.  So the clustered vocabulary grows with
+the text.  Exchange clustering moves units to the classes that make the training
+text most likely, until no move is left that does.  The pairs of neighbouring
+units stay distributed; every task looks for the best moves of its own units.
 
 Word counts cover the whole training text and stay distributed.  Frequent words
 go to the tasks with their counts; the others are joined to theirs.
@@ -16,6 +17,7 @@ from __future__ import annotations
 from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
+from hashlib import blake2b
 from itertools import chain
 
 import numpy as np
@@ -27,9 +29,11 @@ from pyspark.sql import functions as F
 from quarry.llm.batches import fold_of, texts
 from quarry.session import cut_lineage, table
 
-#: Least share of the training tokens for a unit of the clustering, and for a word whose count goes to every task.
-UNIT_SHARE, SENT_SHARE = 1e-3, 2e-6
-CLASSES, SWEEPS = 32, 8
+#: Least number of training tokens in a unit of the clustering.
+UNIT_COUNT = 100
+#: Least share of the training tokens for a word whose count goes to every task.
+SENT_SHARE = 2e-6
+CLASSES = 32
 #: Counts taken from every known word for the unknown words of its class.
 DISCOUNT = 0.6
 #: The token after the last word; no word can equal it.
@@ -52,79 +56,157 @@ def word_counts(docs: DataFrame, text: str = "text") -> DataFrame:
     return docs.select(text).mapInArrow(count, "word binary, n bigint").groupBy("word").agg(F.sum("n").alias("n"))
 
 
+def hashes(keys: list[bytes]) -> np.ndarray:
+    """Eight bytes for each key, the same in every process."""
+    return np.frombuffer(b"".join([blake2b(k, digest_size=8).digest() for k in keys]), np.uint64)
+
+
 class Units:
-    """Numbers the unit of every word."""
+    """Numbers the unit of every word.  Tasks hold all units, so each takes only the eight bytes of its hash."""
 
-    def __init__(self, whole: list[bytes], endings: list[bytes]):
-        self.whole = {w: i for i, w in enumerate(whole)}
-        self.endings = {e: len(whole) + i for i, e in enumerate(endings)}
+    def __init__(self, whole: np.ndarray, endings: np.ndarray):
+        self.whole, self.endings = whole, endings
         self.rest = len(whole) + len(endings)
 
-    def of(self, word: bytes) -> int:
-        unit = self.whole.get(word)
-        return self.endings.get(word[-3:], self.rest) if unit is None else unit
+    def of(self, ws: list[bytes]) -> np.ndarray:
+        found = self._find(self.whole, ws)
+        others = np.flatnonzero(found < 0)
+        ending = self._find(self.endings, [ws[i][-3:] for i in others.tolist()])
+        found[others] = np.where(ending < 0, self.rest, len(self.whole) + ending)
+        return found
+
+    @staticmethod
+    def _find(known: np.ndarray, keys: list[bytes]) -> np.ndarray:
+        """Places in the sorted ``known``, or -1."""
+        if not len(known):
+            return np.full(len(keys), -1)
+        own = hashes(keys)
+        at = np.minimum(np.searchsorted(known, own), len(known) - 1)
+        return np.where(known[at] == own, at, -1)
 
 
-def unit_pairs(docs: DataFrame, units: Units, text: str = "text") -> np.ndarray:
-    """How often each unit follows each other one; a text starts after an end."""
+def unit_pairs(docs: DataFrame, units: Units, text: str = "text") -> DataFrame:
+    """How often each unit follows each other one; a text starts after an end.
+
+    Every pair is kept with both of its units, under ``side`` twice the unit and
+    one more for the second of the pair.  A row packs many pairs of its task's units.
+    """
     size = units.rest + 1
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.zeros(size * size, np.int64)
         for batch in batches:
             ws = [END, *chain.from_iterable(map(words, texts(batch, text)))]
-            known = {w: units.of(w) for w in set(ws)}
+            distinct = list(set(ws))
+            known = dict(zip(distinct, units.of(distinct).tolist()))
             at = np.fromiter(map(known.__getitem__, ws), np.int64, len(ws))
-            total += np.bincount(at[:-1] * size + at[1:], minlength=size * size)
-        pairs = np.flatnonzero(total)
-        yield pa.RecordBatch.from_pydict({"pair": pairs, "n": total[pairs]})
+            pairs, n = np.unique(at[:-1] * size + at[1:], return_counts=True)
+            first, second = np.divmod(pairs, size)
+            for unit, other, place in ((first, second, 0), (second, first, 1)):
+                yield pa.RecordBatch.from_pydict({"unit": unit, "side": 2 * unit + place, "other": other, "n": n})
 
-    found = docs.select(text).mapInArrow(count, "pair bigint, n bigint").groupBy("pair").agg(F.sum("n").alias("n")).toArrow()
-    pairs = np.zeros(size * size)
-    pairs[found["pair"].to_numpy()] = found["n"].to_numpy()
-    return pairs.reshape(size, size)
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            side, other, n = (batch.column(c).to_numpy() for c in ("side", "other", "n"))
+            packed = [side.astype(np.int32).tobytes(), other.astype(np.int32).tobytes(), n.astype(np.float64).tobytes()]
+            yield pa.RecordBatch.from_pydict({c: [x] for c, x in zip(("side", "other", "n"), packed)})
 
+    found = docs.select(text).mapInArrow(count, "unit bigint, side bigint, other bigint, n bigint").repartition("unit")
+    summed = found.groupBy("unit", "side", "other").agg(F.sum("n").alias("n"))
+    return cut_lineage(summed.mapInArrow(pack, "side binary, other binary, n binary"))
 
-def exchange_classes(pairs: np.ndarray, classes: int = CLASSES, sweeps: int = SWEEPS) -> np.ndarray:
-    """Moves each unit in turn to its best class until a sweep moves none.
 
-    The likelihood of the text is, up to a constant, the sum of n log n over
-    class pairs less that over the classes as first and as second of a pair.
-    """
+def _unpacked(batches: Iterator[pa.RecordBatch]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    rows = [r for batch in batches for r in batch.to_pylist()]
+    return tuple(np.frombuffer(b"".join([r[c] for r in rows]), kind) for c, kind in (("side", np.int32), ("other", np.int32), ("n", np.float64)))
+
+
+def _gain(n: np.ndarray) -> np.ndarray:
+    return n * np.log(np.maximum(n, 1))
+
 
-    def gain(n: np.ndarray) -> np.ndarray:
-        return n * np.log(np.maximum(n, 1))
-
-    first, second = pairs.sum(1), pairs.sum(0)
-    order = np.argsort(-second, kind="stable")
-    of = np.empty(len(pairs), np.int64)
-    of[order] = np.minimum(np.arange(len(pairs)), classes - 1)
-    member = np.eye(classes)[of]
-    between = member.T @ pairs @ member
-    for _ in range(sweeps):
-        moved = False
-        for u in order:
-            old = of[u]
-            member[u] = 0
-            after, before, own = pairs[u] @ member, pairs[:, u] @ member, pairs[u, u]
-            between[old] -= after
-            between[:, old] -= before
-            between[old, old] -= own
-            to = after + np.diag(before + own)  # row k: what follows class k more often once u is in it
-            rows = (gain(between + to) - gain(between)).sum(1)
-            columns = gain(between + before[:, None]) - gain(between)
-            np.fill_diagonal(columns, 0)
-            sizes = [gain(n + x) - gain(n) for n, x in ((between.sum(1), first[u]), (between.sum(0), second[u]))]
-            new = int(np.argmax(rows + columns.sum(0) - sizes[0] - sizes[1]))
-            member[u, new] = 1
-            between[new] += after
-            between[:, new] += before
-            between[new, new] += own
-            moved |= new != old
-            of[u] = new
-        if not moved:
-            break
-    return of
+def likelihood(between: np.ndarray) -> float:
+    """Of the text, up to a constant: n log n over class pairs less that over the classes as first and as second of a pair."""
+    return float(_gain(between).sum() - _gain(between.sum(0)).sum() - _gain(between.sum(1)).sum())
+
+
+def class_pairs(pairs: DataFrame, of: np.ndarray, classes: int) -> np.ndarray:
+    """How often each class follows each other one."""
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        side, other, n = _unpacked(batches)
+        first = side % 2 == 0
+        at = of[side[first] // 2] * classes + of[other[first]]
+        yield pa.RecordBatch.from_pydict({"n": [np.bincount(at, n[first], classes**2).tolist()]})
+
+    return sum((np.array(r.n) for r in pairs.mapInArrow(count, "n array<double>").toLocalIterator()), np.zeros(classes**2)).reshape(classes, classes)
+
+
+def best_moves(after: np.ndarray, before: np.ndarray, own: np.ndarray, old: np.ndarray, between: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The best class of each unit and what moving it there adds to the likelihood.
+
+    ``after`` and ``before`` count the classes next to each unit, ``own`` the unit next to itself.
+    """
+    i, own = np.arange(len(old)), own[:, None]
+    alone_after, alone_before = after.copy(), before.copy()
+    alone_after[i, old] -= own[:, 0]
+    alone_before[i, old] -= own[:, 0]
+    rest = np.repeat(between[None], len(old), 0)
+    rest[i, old] -= alone_after
+    rest[i, :, old] -= alone_before
+    rest[i, old, old] -= own[:, 0]
+    bare = _gain(rest)
+    # Row k: what follows class k more often once the unit is in it.
+    to = alone_after[:, None, :] + np.eye(len(between)) * (alone_before + own)[:, :, None]
+    columns = _gain(rest + alone_before[:, :, None]) - bare
+    columns[:, np.arange(len(between)), np.arange(len(between))] = 0
+    score = (_gain(rest + to) - bare).sum(2) + columns.sum(1)
+    for axis, n in ((2, after.sum(1)), (1, before.sum(1))):
+        sizes = rest.sum(axis)
+        score -= _gain(sizes + n[:, None]) - _gain(sizes)
+    new = score.argmax(1)
+    return new, score[i, new] - score[i, old]
+
+
+def exchange_classes(pairs: DataFrame, counts: np.ndarray, classes: int = CLASSES) -> tuple[np.ndarray, np.ndarray]:
+    """The class of each unit, and how often each class follows each other one, once no move of a unit is of use.
+
+    A sweep makes the best moves of all units together.  Where they spoil each
+    other, it makes half of them, and so on down to the best one alone.
+    """
+    of = np.empty(len(counts), np.int64)
+    of[np.argsort(-counts, kind="stable")] = np.minimum(np.arange(len(counts)), classes - 1)
+    between = class_pairs(pairs, of, classes)
+    least = 1e-12 * float(_gain(between.sum())) + 1e-9  # less than this is rounding
+    while True:
+
+        def look(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            side, other, n = _unpacked(batches)
+            unit = side // 2
+            units = np.flatnonzero(np.bincount(unit, minlength=len(of)))
+            place = np.zeros(len(of), np.int64)
+            place[units] = np.arange(len(units))
+            near = np.bincount((2 * place[unit] + side % 2) * classes + of[other], n, 2 * classes * len(units)).reshape(-1, 2, classes)
+            itself = (unit == other) & (side % 2 == 0)
+            own = np.bincount(place[unit[itself]], n[itself], len(units))
+            for a in range(0, len(units), 256):
+                u = units[a : a + 256]
+                new, gain = best_moves(near[a : a + 256, 0], near[a : a + 256, 1], own[a : a + 256], of[u], between)
+                good = gain > least
+                yield pa.RecordBatch.from_pydict({"unit": u[good], "class": new[good], "gain": gain[good]})
+
+        found = pairs.mapInArrow(look, "unit bigint, class bigint, gain double").toArrow()
+        unit, new, gain = (found[c].to_numpy() for c in ("unit", "class", "gain"))
+        order = np.lexsort((unit, -gain))
+        while len(order):
+            moved = of.copy()
+            moved[unit[order]] = new[order]
+            then = class_pairs(pairs, moved, classes)
+            if likelihood(then) > likelihood(between):
+                break
+            order = order[::2] if len(order) > 1 else order[:0]
+        if not len(order):
+            return of, between
+        of, between = moved, then
 
 
 @dataclass(frozen=True)
@@ -143,19 +225,19 @@ class ClassModel:
 def learn(docs: DataFrame, counts: DataFrame, text: str = "text") -> ClassModel:
     """Clusters the units of the training ``docs``, whose words ``counts`` has in full, and estimates the model."""
     tokens, types = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
-    whole = F.col("n") >= tokens * UNIT_SHARE
+    whole = F.col("n") >= UNIT_COUNT
     unit = F.when(whole, F.col("word")).otherwise(F.expr("substring(word, greatest(length(word) - 2, 1), 3)"))
     found = counts.groupBy(whole.alias("whole"), unit.alias("unit")).agg(F.sum("n").alias("n"), F.count("*").alias("types"))
-    kept = sorted(map(tuple, found.where(F.col("n") >= max(tokens * UNIT_SHARE, 1)).collect()), key=lambda r: (not r[0], r[1]))
-    units = Units([bytes(r[1]) for r in kept if r[0]], [bytes(r[1]) for r in kept if not r[0]])
-    unit_types = np.array([r[3] for r in kept] + [types - sum(r[3] for r in kept)], float)
-    pairs = unit_pairs(docs, units, text)
-    classes = exchange_classes(pairs)
-    member = np.eye(CLASSES)[classes]
-    between = member.T @ pairs @ member + 0.1
-    size = np.maximum(pairs.sum(0) @ member, 1)
+    kept = found.where(F.col("n") >= UNIT_COUNT).toArrow()
+    is_whole, keys = kept["whole"].to_numpy(), hashes(kept["unit"].to_pylist())
+    order = np.lexsort((keys, ~is_whole))
+    units = Units(keys[order][is_whole[order]], keys[order][~is_whole[order]])
+    unit_tokens, unit_types = (np.append(n[order], total - n.sum()) for n, total in ((kept["n"].to_numpy(), tokens), (kept["types"].to_numpy(), types)))
+    classes, pairs = exchange_classes(unit_pairs(docs, units, text), unit_tokens)
+    between = pairs + 0.1
+    size = np.maximum(pairs.sum(0), 1)
     step = np.log10(between / between.sum(1, keepdims=True)) - np.log10(size)
-    unknown = np.log10(np.maximum(DISCOUNT * (unit_types @ member), DISCOUNT))
+    unknown = np.log10(np.maximum(DISCOUNT * np.bincount(classes, unit_types, CLASSES), DISCOUNT))
     sent = counts.where(F.col("n") >= max(tokens * SENT_SHARE, 1)).toArrow()
     return ClassModel(
         units, classes, step, unknown, tokens, types, dict(zip(sent["word"].to_pylist(), sent["n"].to_pylist()))
@@ -178,7 +260,7 @@ def score(docs: DataFrame, model: ClassModel, counts: DataFrame, key: str = "doc
             distinct = list(set(chain.from_iterable(ws_of)) | {END})
             number = {w: i for i, w in enumerate(distinct)}
             n = np.array([m.sent.get(w, 0) for w in distinct])
-            of = m.classes[np.array([m.units.of(w) for w in distinct])]
+            of = m.classes[m.units.of(distinct)]
             own_base, own_score = np.log10(n + 1), np.log10(np.maximum(n - DISCOUNT, 0.1))
             out: dict[str, list] = {c: [] for c in ("row", "word", "times", "unknown")}
             figures = []
