@@ -13,7 +13,6 @@ from __future__ import annotations
 import base64
 import hashlib
 import os
-from collections.abc import Callable, Iterator
 
 import duckdb
 import numpy as np
@@ -24,11 +23,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarry.llm.batches import add_columns, texts
+from quarry.llm.parts import lots, replace_parts
 from quarry.llm.pretokens import byte_starts
 from quarry.session import table
 
-#: Distinct pieces a Python worker remembers before it starts afresh.
-REMEMBERED = 400_000
 #: Contractions of one piece per query, and token positions a query may go through.
 ROUNDS, POSITIONS = 48, 1_500_000
 #: Characters of text, or bytes of ids, worked on at once.
@@ -92,18 +90,18 @@ class Codec:
     def encode(self, texts: list[str]) -> pa.Array:
         """Ids of each text, as little-endian unsigned 32-bit integers in a binary array."""
         raws = [t.encode("utf-8", "replace") for t in texts]
-        return _each_part(raws, [byte_starts(t) for t in texts], self.encoded, self._encode_pieces)
+        return replace_parts(raws, [byte_starts(t) for t in texts], self.encoded, self._encode_pieces)
 
     def decode(self, packed: list[bytes]) -> pa.Array:
         """Bytes of each text from its packed ids.  A part runs from one token with a leading space to the next."""
         cuts = [np.flatnonzero(self.spaced[np.frombuffer(ids, "<u4")]) * 4 for ids in packed]
         starts = [np.concatenate(([0], c[c > 0])) if ids else c for ids, c in zip(packed, cuts)]
-        return _each_part(packed, starts, self.decoded, self._decode_runs)
+        return replace_parts(packed, starts, self.decoded, self._decode_runs)
 
     def _encode_pieces(self, pieces: list[bytes]) -> dict[bytes, bytes]:
         known = {p: self.ranks[p].to_bytes(4, "little") for p in pieces if p in self.ranks}
         merge = sorted((p for p in pieces if p not in known), key=len)
-        for lot in _lots(merge, lambda p: len(p) * min(len(p), ROUNDS), POSITIONS):
+        for lot in lots(merge, lambda p: len(p) * min(len(p), ROUNDS), POSITIONS):
             known.update(zip(lot, self._merge(lot)))
         return known
 
@@ -131,7 +129,7 @@ class Codec:
 
     def _decode_runs(self, runs: list[bytes]) -> dict[bytes, bytes]:
         known = {}
-        for lot in _lots(runs, len, 8_000_000):
+        for lot in lots(runs, len, 8_000_000):
             sizes = np.fromiter(map(len, lot), np.int64, len(lot)) // 4
             t = np.frombuffer(b"".join(lot), "<u4").astype(np.int64)
             self.db.register("ids", pa.table({"w": np.repeat(np.arange(len(lot)), sizes), "p": np.arange(len(t)), "t": t}))
@@ -140,53 +138,6 @@ class Codec:
         return known
 
 
-def cut(wholes: list[bytes], starts: list[np.ndarray]) -> tuple[pa.DictionaryArray, np.ndarray]:
-    """All parts of all items, in order, as a dictionary-encoded array, and how many each item has."""
-    sizes = np.fromiter(map(len, wholes), np.int64, len(wholes))
-    counts = np.fromiter(map(len, starts), np.int64, len(starts))
-    first = np.cumsum(sizes) - sizes
-    offsets = np.append(np.concatenate([np.zeros(0, np.int64), *starts]) + np.repeat(first, counts), sizes.sum())
-    return pa.LargeBinaryArray.from_buffers(
-        pa.large_binary(), len(offsets) - 1, [None, pa.py_buffer(offsets.astype(np.int64)), pa.py_buffer(b"".join(wholes))]
-    ).dictionary_encode(), counts
-
-
-def _each_part(
-    wholes: list[bytes], starts: list[np.ndarray], known: dict[bytes, bytes],
-    work_out: Callable[[list[bytes]], dict[bytes, bytes]],
-) -> pa.Array:
-    """Replaces every part of every item by its counterpart and joins them again.
-
-    ``starts`` holds the offsets at which an item's parts begin.  Each distinct
-    part is looked up in ``known`` once; ``work_out`` supplies those not there.
-    """
-    if len(known) > REMEMBERED:
-        known.clear()
-    parts, counts = cut(wholes, starts)
-    distinct = parts.dictionary.to_pylist()
-    # Two workers share an executor's memory, so what Arrow no longer uses goes back before the merges.
-    pa.default_memory_pool().release_unused()
-    known.update(work_out([p for p in distinct if p not in known]))
-    made = pa.array([known[p] for p in distinct], pa.large_binary()).take(parts.indices)
-    ends = np.frombuffer(made.buffers()[1], np.int64, len(made) + 1)[np.append(0, np.cumsum(counts))] if len(made) else np.zeros(len(wholes) + 1, np.int64)
-    return pa.LargeBinaryArray.from_buffers(
-        pa.large_binary(), len(wholes), [None, pa.py_buffer(np.ascontiguousarray(ends)), made.buffers()[2] if len(made) else pa.py_buffer(b"")]
-    )
-
-
-def _lots(items: list, size: Callable[[object], int], most: int) -> Iterator[list]:
-    """Consecutive items whose sizes come to about ``most``, so that working memory stays bounded."""
-    lot, total = [], 0
-    for item in items:
-        lot.append(item)
-        total += size(item)
-        if total >= most:
-            yield lot
-            lot, total = [], 0
-    if lot:
-        yield lot
-
-
 def read_ranks(path: str) -> dict[bytes, int]:
     """``{token bytes: rank}`` from a file of base64 tokens and ranks, one pair a line."""
     with open(path, "rb") as lines:
@@ -216,7 +167,7 @@ def encode(docs: DataFrame, ranks: Broadcast, text: str = "text", keep: list[str
         coder = codec(ranks.value)
 
         def compute(batch):
-            ids = pa.concat_arrays([coder.encode(lot) for lot in _lots(texts(batch, text), len, LOT)])
+            ids = pa.concat_arrays([coder.encode(lot) for lot in lots(texts(batch, text), len, LOT)])
             return {"token_ids": ids, "n_tokens": pc.divide(pc.binary_length(ids), 4)}
 
         return compute
@@ -232,7 +183,7 @@ def decode(encoded: DataFrame, ranks: Broadcast, ids: str = "token_ids", keep: l
 
         def compute(batch):
             packed = [b or b"" for b in batch.column(batch.schema.get_field_index(ids)).to_pylist()]
-            return {"decoded": pa.concat_arrays([coder.decode(lot) for lot in _lots(packed, len, LOT)])}
+            return {"decoded": pa.concat_arrays([coder.decode(lot) for lot in lots(packed, len, LOT)])}
 
         return compute
 
@@ -252,7 +203,7 @@ def round_trip(docs: DataFrame, ranks: Broadcast, text: str = "text", keep: list
 
         def compute(batch):
             ids, decoded = [], []
-            for lot in _lots(texts(batch, text), len, LOT):
+            for lot in lots(texts(batch, text), len, LOT):
                 ids.append(coder.encode(lot))
                 decoded.append(coder.decode(ids[-1].to_pylist()))
             packed = pa.concat_arrays(ids)

@@ -17,7 +17,8 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
 
 from quarry.llm.batches import add_columns, texts
-from quarry.llm.byte_bpe import REMEMBERED, cut, ranks_of
+from quarry.llm.byte_bpe import ranks_of
+from quarry.llm.parts import REMEMBERED, cut
 from quarry.llm.pretokens import byte_starts, piece_starts, pieces
 from quarry.session import table
 
