@@ -18,14 +18,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarry.llm.batches import add_columns, texts
-from quarry.llm.parts import lots
 from quarry.llm.vocabularies import ByteTokens, loaded
 from quarry.operators.relational import with_index
 from quarry.session import cut_lineage, table
 
 ROOM = 2048
-#: Characters of text worked on at once.
-LOT = 3_000_000
 
 
 def dominant_set(counts: np.ndarray, first: int) -> tuple[int, ...] | None:
@@ -126,7 +123,9 @@ def pack(pieces: DataFrame, length: str = "length", room: int = ROOM) -> DataFra
     """
     spark = pieces.sparkSession
     pieces = pieces.drop("sequence_id", "offset")
-    placed = cut_lineage(with_index(pieces, [length], "_row"))
+    # Ids spread pieces of one length over tasks.  Stored pieces are made once and keep their ids.
+    stored = cut_lineage(pieces.withColumn("_id", F.monotonically_increasing_id()))
+    placed = cut_lineage(with_index(stored, [length, "_id"], "_row"))
     counts = np.zeros(room + 1, np.int64)
     for r in placed.groupBy(F.col(length).alias("n")).count().collect():
         counts[r.n] = r["count"]
@@ -152,18 +151,16 @@ def cut_documents(
     empty; strings of special tokens inside texts are plain text.  Of a longer
     document only the first piece may be shorter than ``room``.
     """
-    closing = end.to_bytes(4, "little")
 
     def prepare():
         tokenizer = loaded(ByteTokens, tokenizer_dir, name)
 
         def compute(batch):
             made = []
-            for lot in lots(texts(batch, text), len, LOT):
-                for ids in tokenizer.encode(lot).to_pylist():
-                    ids += closing
-                    first = len(ids) % (4 * room)
-                    made.append(([ids[:first]] if first else []) + [ids[i : i + 4 * room] for i in range(first, len(ids), 4 * room)])
+            for t in texts(batch, text):
+                ids = np.array([*tokenizer.encode([t])[0], end], "<u4").tobytes()
+                first = len(ids) % (4 * room)
+                made.append(([ids[:first]] if first else []) + [ids[i : i + 4 * room] for i in range(first, len(ids), 4 * room)])
             return {"_pieces": made}
 
         return compute

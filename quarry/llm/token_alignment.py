@@ -12,6 +12,7 @@ one of the same number.
 from __future__ import annotations
 
 import hashlib
+from array import array
 from collections import defaultdict
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
@@ -106,7 +107,7 @@ class Aligner:
 
     def __init__(self, tokenizer_dir: str | None, byte_name: str, piece_name: str):
         self.kinds = (loaded(ByteTokens, tokenizer_dir, byte_name), loaded(PieceTokens, tokenizer_dir, piece_name))
-        spelled = [k.spellings() for k in self.kinds]
+        spelled = [k.spellings for k in self.kinds]
         self.pairs = PerfectHash.of(pairs_ending_together(*spelled))
         self.bytes = [pa.array(s, pa.large_binary()) for s in spelled]
         self.sizes = [np.fromiter(map(len, s), np.int64) for s in spelled]
@@ -122,9 +123,12 @@ class Aligner:
         raws, ids, counts = [b" " + t.encode("utf-8", "replace") if t else b"" for t in lot], [], []
         sound = np.array([bool(t) for t in lot], bool)
         for k, kind in enumerate(self.kinds):
-            packed = kind.encode([" " + t if k == 0 and t else t for t in lot])
-            n = np.diff(np.frombuffer(packed.buffers()[1], np.int64, len(packed) + 1)) // 4
-            flat = np.frombuffer(b"".join(packed.to_pylist()), "<u4")
+            found = kind.encode([" " + t if k == 0 and t else t for t in lot])
+            n, flat = np.fromiter(map(len, found), np.int64, len(found)), array("I")
+            for i in found:
+                flat.extend(i)
+            del found
+            flat = np.frombuffer(flat, np.uint32)
             spelled = self.bytes[k].take(pa.array(flat))
             at = np.concatenate(([0], np.cumsum(self.sizes[k][flat])))[np.concatenate(([0], np.cumsum(n)))]
             whole = memoryview(spelled.buffers()[2] or b"").cast("B")

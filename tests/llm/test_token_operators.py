@@ -15,7 +15,7 @@ from quarry.llm import conversation_trie, packing, token_alignment
 from quarry.llm.vocabularies import ByteTokens, loaded
 
 # Made-up texts: scripts, control characters, a character that one vocabulary writes for spaces, very long words, repeats.
-TEXTS = [None, "", " ", "\n ", "it's 　x\n\n y ٣² 漢字 😀", "a▁b", "<s> <|endoftext|>", "ab" * 5000, "the cat " * 3000, "same", "same"]
+TEXTS = [None, "", " ", "\n ", "it's 　x\n\n y ٣² 漢字 😀", "a▁b", "<s> <|endoftext|>", "ab" * 5000, " " * 1_500_000 + "x", "the cat " * 3000, "same", "same"]
 
 
 @pytest.fixture(scope="module")
@@ -92,7 +92,7 @@ def test_alignment_equals_brute_force(spark, tokenizer):
     docs = spark.createDataFrame([(i // 2, t, "mine") for i, t in enumerate(TEXTS)], "doc_id long, text string, N_A string")
     found = token_alignment.align(docs.repartition(3))
     assert found.columns[:2] == ["doc_id", "text"] and "N_A" not in found.columns
-    spelled = loaded(ByteTokens, None, "byte_bpe_50k.json").spellings()
+    spelled = loaded(ByteTokens, None, "byte_bpe_50k.json").spellings
     times, texts = Counter(), []
     for t in TEXTS:
         whole = f" {t}".encode() if t else b""
