@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import ctypes
 from collections.abc import Callable, Iterator, Sequence
+from itertools import chain
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -14,13 +16,14 @@ BatchFunction = Callable[[pa.RecordBatch], dict[str, Sequence]]
 
 
 def add_columns(
-    df: DataFrame, fields: str, prepare: Callable[[], BatchFunction], keep: Sequence[str] | None = None
+    df: DataFrame, fields: str, prepare: Callable[[], BatchFunction], keep: Sequence[str] | None = None, most: int | None = None
 ) -> DataFrame:
     """``df`` with the columns ``fields`` (a DDL string) computed batch by batch.
 
     ``prepare`` runs once in each task and returns the function that turns a
     batch into ``{column: values}``.  ``keep`` names the input columns that
-    stay (default: all).  An input column that shares a new column's name, in
+    stay (default: all).  ``most`` bounds the bytes of a batch that has more
+    than one row, for functions that need much memory.  An input column that shares a new column's name, in
     either case, is readable by the function and replaced in the result.
     """
     new = T.StructType.fromDDL(fields)
@@ -31,16 +34,33 @@ def add_columns(
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         compute = prepare()
-        for batch in batches:
+        for batch in batches if most is None else chain.from_iterable(slices(b, most) for b in batches):
             made = compute(batch)
             columns = [batch.column(n) for n in names] + [_array(made[n], kinds[n]) for n in kinds]
             yield pa.RecordBatch.from_arrays(columns, names=[*names, *kinds])
-        # Spark keeps Python workers for later tasks; they should not keep this task's memory.
-        pa.default_memory_pool().release_unused()
+        give_back_memory()
 
     return df.mapInArrow(run, schema)
 
 
+def give_back_memory() -> None:
+    """Returns free memory to the system: Spark keeps Python workers for later tasks, beside the executor's own needs."""
+    pa.default_memory_pool().release_unused()
+    trim = getattr(ctypes.CDLL(None), "malloc_trim", None)  # of the GNU C library
+    if trim:
+        trim(0)
+
+
+def slices(batch: pa.RecordBatch, most: int) -> Iterator[pa.RecordBatch]:
+    """The rows of a batch in smaller ones of at most ``most`` bytes, or one row."""
+    if batch.nbytes <= most or len(batch) < 2:
+        yield batch
+    else:
+        half = len(batch) // 2
+        yield from slices(batch.slice(0, half), most)
+        yield from slices(batch.slice(half), most)
+
+
 def _array(values: Sequence | pa.Array, kind: pa.DataType) -> pa.Array:
     return values.cast(kind) if isinstance(values, pa.Array) else pa.array(values, type=kind)
 

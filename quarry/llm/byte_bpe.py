@@ -13,6 +13,7 @@ from __future__ import annotations
 import base64
 import hashlib
 import os
+from array import array
 
 import duckdb
 import numpy as np
@@ -29,14 +30,14 @@ from quarry.session import table
 
 #: Contractions of one piece per query, and token positions a query may go through.
 ROUNDS, POSITIONS = 48, 1_500_000
-#: Characters of text, or bytes of ids, worked on at once.
+#: Bytes of text or ids worked on at once.
 LOT = 3_000_000
 
 # State: round i, piece w, offset p and id t of a token, offset q and id u of the next one (-1: none), and the
 # id r of their merge.  ``low`` packs the lowest r of a piece with its leftmost p and the left token's length.
 ENCODE_SQL = f"""
 WITH RECURSIVE tokens(i, w, p, t, q, u, r) AS (
-  SELECT 0, w, p, t, q, u, id FROM start LEFT JOIN merges ON pair = t * 65536 + u
+  SELECT 0, w, p, t, q, u, id FROM start LEFT JOIN merges ON pair = (t << 32) + u
   UNION ALL
   (WITH lowest AS (
      SELECT w, min((r << 44) | (p << 10) | (q - p)) AS low FROM tokens WHERE r IS NOT NULL GROUP BY w
@@ -53,7 +54,7 @@ WITH RECURSIVE tokens(i, w, p, t, q, u, r) AS (
      WHERE s.p <> c.r AND s.i < {ROUNDS}
    )
    SELECT i, w, p, t, q, u, CASE WHEN changed THEN m.id ELSE r END
-   FROM contracted LEFT JOIN merges m ON m.pair = CASE WHEN changed AND u >= 0 THEN t * 65536 + u END)
+   FROM contracted LEFT JOIN merges m ON m.pair = CASE WHEN changed AND u >= 0 THEN (t << 32) + u END)
 )
 SELECT w, p, t, q, u, r FROM tokens JOIN (SELECT w, max(i) AS i FROM tokens GROUP BY w) USING (w, i)
 """
@@ -73,16 +74,18 @@ class Codec:
         self.byte_ids = np.array([ranks[bytes([b])] for b in range(256)], np.int64)
         self.spaced = np.zeros(max(ranks.values()) + 1, bool)
         self.spaced[[i for t, i in ranks.items() if t[:1] == b" "]] = True
-        found = [
-            (ranks[t[:k]] * 65536 + ranks[t[k:]], i)
-            for t, i in ranks.items() for k in range(1, len(t)) if t[:k] in ranks and t[k:] in ranks
-        ]
+        pairs, merged = array("q"), array("q")
+        for t, i in ranks.items():
+            for k in range(1, len(t)):
+                if t[:k] in ranks and t[k:] in ranks:
+                    pairs.append((ranks[t[:k]] << 32) + ranks[t[k:]])
+                    merged.append(i)
         self.db = duckdb.connect(config={"threads": 1, "memory_limit": "500MB", "allocator_flush_threshold": "16MB"})
-        self._store("merges", {"pair": [p for p, _ in found], "id": [i for _, i in found]})
+        self._store("merges", {"pair": np.frombuffer(pairs, np.int64), "id": np.frombuffer(merged, np.int64)})
         # Bytes stand as Latin-1 characters, which the ordered aggregate can join.
         self._store("vocabulary", {"id": list(ranks.values()), "bytes": [t.decode("latin-1") for t in ranks]})
 
-    def _store(self, name: str, columns: dict[str, list]) -> None:
+    def _store(self, name: str, columns: dict[str, list | np.ndarray]) -> None:
         self.db.register("given", pa.table(columns))
         self.db.execute(f"CREATE TABLE {name} AS SELECT * FROM given")
         self.db.unregister("given")
@@ -167,12 +170,12 @@ def encode(docs: DataFrame, ranks: Broadcast, text: str = "text", keep: list[str
         coder = codec(ranks.value)
 
         def compute(batch):
-            ids = pa.concat_arrays([coder.encode(lot) for lot in lots(texts(batch, text), len, LOT)])
+            ids = coder.encode(texts(batch, text))
             return {"token_ids": ids, "n_tokens": pc.divide(pc.binary_length(ids), 4)}
 
         return compute
 
-    return add_columns(docs, "token_ids binary, n_tokens bigint", prepare, keep)
+    return add_columns(docs, "token_ids binary, n_tokens bigint", prepare, keep, LOT)
 
 
 def decode(encoded: DataFrame, ranks: Broadcast, ids: str = "token_ids", keep: list[str] | None = None) -> DataFrame:
@@ -183,11 +186,11 @@ def decode(encoded: DataFrame, ranks: Broadcast, ids: str = "token_ids", keep: l
 
         def compute(batch):
             packed = [b or b"" for b in batch.column(batch.schema.get_field_index(ids)).to_pylist()]
-            return {"decoded": pa.concat_arrays([coder.decode(lot) for lot in lots(packed, len, LOT)])}
+            return {"decoded": coder.decode(packed)}
 
         return compute
 
-    return add_columns(encoded, "decoded binary", prepare, keep)
+    return add_columns(encoded, "decoded binary", prepare, keep, LOT)
 
 
 def ranks_of(spark: SparkSession, tokenizer_dir: str | None = None, name: str = "byte_bpe_50k.tiktoken") -> Broadcast:
@@ -202,16 +205,12 @@ def round_trip(docs: DataFrame, ranks: Broadcast, text: str = "text", keep: list
         coder = codec(ranks.value)
 
         def compute(batch):
-            ids, decoded = [], []
-            for lot in lots(texts(batch, text), len, LOT):
-                ids.append(coder.encode(lot))
-                decoded.append(coder.decode(ids[-1].to_pylist()))
-            packed = pa.concat_arrays(ids)
-            return {"token_ids": packed, "n_tokens": pc.divide(pc.binary_length(packed), 4), "decoded": pa.concat_arrays(decoded)}
+            ids = coder.encode(texts(batch, text))
+            return {"token_ids": ids, "n_tokens": pc.divide(pc.binary_length(ids), 4), "decoded": coder.decode(ids.to_pylist())}
 
         return compute
 
-    return add_columns(docs, "token_ids binary, n_tokens bigint, decoded binary", prepare, keep)
+    return add_columns(docs, "token_ids binary, n_tokens bigint, decoded binary", prepare, keep, LOT)
 
 
 def document_token_ids(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -17,25 +17,29 @@ from __future__ import annotations
 from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
-from hashlib import blake2b
 from itertools import chain
 
 import numpy as np
 import pyarrow as pa
+import xxhash
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quarry.llm.batches import fold_of, texts
+from quarry.llm.batches import fold_of, give_back_memory, slices, texts
 from quarry.session import cut_lineage, table
 
 #: Least number of training tokens in a unit of the clustering.
 UNIT_COUNT = 100
 #: Least share of the training tokens for a word whose count goes to every task.
-SENT_SHARE = 2e-6
+SENT_SHARE = 2e-7
 CLASSES = 32
 #: Counts taken from every known word for the unknown words of its class.
 DISCOUNT = 0.6
+#: Bytes of text that a task takes apart at once.
+LOT = 2_000_000
+#: Distinct words, and pairs of words, that a task gathers before it passes them on.
+GATHERED, PAIRS = 300_000, 3_000_000
 #: The token after the last word; no word can equal it.
 END = b"\n"
 
@@ -45,20 +49,31 @@ def words(text: str) -> list[bytes]:
     return [*text.encode("utf-8", "replace").lower().split(), END]
 
 
+def _small(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The rows in batches whose words fit in little memory, which is given back after the last."""
+    for batch in batches:
+        yield from slices(batch, LOT)
+    give_back_memory()
+
+
 def word_counts(docs: DataFrame, text: str = "text") -> DataFrame:
     """``(word, n)`` over all documents, the end token included."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            n = Counter(chain.from_iterable(map(words, texts(batch, text))))
-            yield pa.RecordBatch.from_arrays([pa.array(n.keys(), pa.binary()), pa.array(n.values(), pa.int64())], ["word", "n"])
+        n: Counter = Counter()
+        for batch in chain(_small(batches), [None]):
+            if batch is None or len(n) > GATHERED:
+                yield pa.RecordBatch.from_arrays([pa.array(n.keys(), pa.binary()), pa.array(n.values(), pa.int64())], ["word", "n"])
+                n.clear()
+            if batch is not None:
+                n.update(chain.from_iterable(map(words, texts(batch, text))))
 
     return docs.select(text).mapInArrow(count, "word binary, n bigint").groupBy("word").agg(F.sum("n").alias("n"))
 
 
 def hashes(keys: list[bytes]) -> np.ndarray:
     """Eight bytes for each key, the same in every process."""
-    return np.frombuffer(b"".join([blake2b(k, digest_size=8).digest() for k in keys]), np.uint64)
+    return np.fromiter(map(xxhash.xxh3_64_intdigest, keys), np.uint64, len(keys))
 
 
 class Units:
@@ -85,34 +100,62 @@ class Units:
         return np.where(known[at] == own, at, -1)
 
 
+def _summed(keys: list[np.ndarray], n: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+    """Distinct keys, ascending, and the sum of ``n`` for each."""
+    distinct, at = np.unique(np.concatenate(keys), return_inverse=True)
+    return distinct, np.bincount(at, np.concatenate(n), len(distinct))
+
+
 def unit_pairs(docs: DataFrame, units: Units, text: str = "text") -> DataFrame:
     """How often each unit follows each other one; a text starts after an end.
 
     Every pair is kept with both of its units, under ``side`` twice the unit and
-    one more for the second of the pair.  A row packs many pairs of its task's units.
+    one more for the second of the pair.  Pairs travel packed, many to a row, to
+    the task that has all pairs of their unit.
     """
     size = units.rest + 1
+    parts = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+    def packed(keys: np.ndarray, n: np.ndarray, **more: int) -> pa.RecordBatch:
+        return pa.RecordBatch.from_pydict({**{c: [v] for c, v in more.items()}, "keys": [keys.tobytes()], "n": [n.tobytes()]})
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        found, total = [], 0
+        for batch in chain(_small(batches), [None]):
+            if found and (batch is None or total > PAIRS):
+                pairs, n = np.unique(np.concatenate(found), return_counts=True)
+                first, second = np.divmod(pairs, size)
+                for unit, other, place in ((first, second, 0), (second, first, 1)):
+                    for part in range(parts):
+                        own = unit % parts == part
+                        yield packed((2 * unit[own] + place) * size + other[own], n[own].astype(np.float64), part=part)
+                found, total = [], 0
+            if batch is not None:
+                ws = [END, *chain.from_iterable(map(words, texts(batch, text)))]
+                distinct = list(set(ws))
+                known = dict(zip(distinct, units.of(distinct).tolist()))
+                at = np.fromiter(map(known.__getitem__, ws), np.int64, len(ws))
+                found.append(at[:-1] * size + at[1:])
+                total += len(ws)
+
+    def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        keys, n = [np.zeros(0, np.int64)], [np.zeros(0)]
         for batch in batches:
-            ws = [END, *chain.from_iterable(map(words, texts(batch, text)))]
-            distinct = list(set(ws))
-            known = dict(zip(distinct, units.of(distinct).tolist()))
-            at = np.fromiter(map(known.__getitem__, ws), np.int64, len(ws))
-            pairs, n = np.unique(at[:-1] * size + at[1:], return_counts=True)
-            first, second = np.divmod(pairs, size)
-            for unit, other, place in ((first, second, 0), (second, first, 1)):
-                yield pa.RecordBatch.from_pydict({"unit": unit, "side": 2 * unit + place, "other": other, "n": n})
-
-    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            side, other, n = (batch.column(c).to_numpy() for c in ("side", "other", "n"))
-            packed = [side.astype(np.int32).tobytes(), other.astype(np.int32).tobytes(), n.astype(np.float64).tobytes()]
-            yield pa.RecordBatch.from_pydict({c: [x] for c, x in zip(("side", "other", "n"), packed)})
-
-    found = docs.select(text).mapInArrow(count, "unit bigint, side bigint, other bigint, n bigint").repartition("unit")
-    summed = found.groupBy("unit", "side", "other").agg(F.sum("n").alias("n"))
-    return cut_lineage(summed.mapInArrow(pack, "side binary, other binary, n binary"))
+            for k, m in zip(batch.column("keys"), batch.column("n")):
+                keys.append(np.frombuffer(k.as_buffer(), np.int64))
+                n.append(np.frombuffer(m.as_buffer(), np.float64))
+                if sum(map(len, keys[1:])) > max(PAIRS, len(keys[0])):
+                    keys, n = ([x] for x in _summed(keys, n))
+        keys, n = _summed(keys, n)
+        for a in range(0, len(keys), PAIRS):
+            side, other = np.divmod(keys[a : a + PAIRS], size)
+            yield pa.RecordBatch.from_pydict({
+                "side": [side.astype(np.int32).tobytes()], "other": [other.astype(np.int32).tobytes()], "n": [n[a : a + PAIRS].tobytes()]
+            })
+        give_back_memory()
+
+    found = docs.select(text).mapInArrow(count, "part bigint, keys binary, n binary").repartitionById(parts, F.col("part").cast("int"))
+    return cut_lineage(found.mapInArrow(merge, "side binary, other binary, n binary"))
 
 
 def _unpacked(batches: Iterator[pa.RecordBatch]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -136,7 +179,7 @@ def class_pairs(pairs: DataFrame, of: np.ndarray, classes: int) -> np.ndarray:
         side, other, n = _unpacked(batches)
         first = side % 2 == 0
         at = of[side[first] // 2] * classes + of[other[first]]
-        yield pa.RecordBatch.from_pydict({"n": [np.bincount(at, n[first], classes**2).tolist()]})
+        yield pa.RecordBatch.from_pydict({"n": [np.bincount(at, n[first], classes**2).astype(float).tolist()]})
 
     return sum((np.array(r.n) for r in pairs.mapInArrow(count, "n array<double>").toLocalIterator()), np.zeros(classes**2)).reshape(classes, classes)
 
@@ -167,11 +210,47 @@ def best_moves(after: np.ndarray, before: np.ndarray, own: np.ndarray, old: np.n
     return new, score[i, new] - score[i, old]
 
 
+def _improved(rows: tuple[np.ndarray, np.ndarray, np.ndarray], of: np.ndarray, between: np.ndarray, least: float) -> tuple[np.ndarray, float]:
+    """The classes once no move of the units in ``rows`` is of use while all others stay, and what that adds.
+
+    Units are looked at block by block.  Where the moves of a block spoil each
+    other, half of them are made, the best first, and so on down to the best alone.
+    """
+    side, other, n = (r[np.argsort(rows[0], kind="stable")] for r in rows)
+    unit, second = side // 2, side % 2
+    units, begins = np.unique(unit, return_index=True)
+    bounds = [*begins[::256].tolist(), len(unit)]
+    classes, before, moving = len(between), likelihood(between), True
+    now = before
+    while moving:
+        moving = False
+        for own, a, b in zip(range(0, len(units), 256), bounds, bounds[1:]):
+            us, u, o, c, s = units[own : own + 256], unit[a:b], other[a:b], n[a:b], second[a:b]
+            place, itself = np.searchsorted(us, u), (u == o) & (s == 0)
+            near = np.bincount((2 * place + s) * classes + of[o], c, 2 * classes * len(us)).reshape(-1, 2, classes)
+            new, gain = best_moves(near[:, 0], near[:, 1], np.bincount(place[itself], c[itself], len(us)), of[us], between)
+            order = np.argsort(-gain, kind="stable")[: int((gain > least).sum())]
+            while len(order):
+                moved = of.copy()
+                moved[us[order]] = new[order]
+                # A pair of two moved units stands in the rows of both, and counts with its first.
+                changed = (moved[u] != of[u]) & ((s == 0) | (moved[o] == of[o]))
+                u_, o_, c_, first = u[changed], o[changed], c[changed], s[changed] == 0
+                at = [np.where(first, k[u_], k[o_]) * classes + np.where(first, k[o_], k[u_]) for k in (of, moved)]
+                then = between + (np.bincount(at[1], c_, classes**2) - np.bincount(at[0], c_, classes**2)).reshape(classes, classes)
+                if likelihood(then) > now + least:
+                    of, between, now, moving = moved, then, likelihood(then), True
+                    break
+                order = order[: len(order) // 2]
+    return of, now - before
+
+
 def exchange_classes(pairs: DataFrame, counts: np.ndarray, classes: int = CLASSES) -> tuple[np.ndarray, np.ndarray]:
     """The class of each unit, and how often each class follows each other one, once no move of a unit is of use.
 
-    A sweep makes the best moves of all units together.  Where they spoil each
-    other, it makes half of them, and so on down to the best one alone.
+    In a sweep every task moves its own units until that no longer helps.  Where
+    tasks spoil each other's moves, those of the better half of them are made,
+    and so on down to the best task alone.
     """
     of = np.empty(len(counts), np.int64)
     of[np.argsort(-counts, kind="stable")] = np.minimum(np.arange(len(counts)), classes - 1)
@@ -180,35 +259,53 @@ def exchange_classes(pairs: DataFrame, counts: np.ndarray, classes: int = CLASSE
     while True:
 
         def look(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            side, other, n = _unpacked(batches)
-            unit = side // 2
-            units = np.flatnonzero(np.bincount(unit, minlength=len(of)))
-            place = np.zeros(len(of), np.int64)
-            place[units] = np.arange(len(units))
-            near = np.bincount((2 * place[unit] + side % 2) * classes + of[other], n, 2 * classes * len(units)).reshape(-1, 2, classes)
-            itself = (unit == other) & (side % 2 == 0)
-            own = np.bincount(place[unit[itself]], n[itself], len(units))
-            for a in range(0, len(units), 256):
-                u = units[a : a + 256]
-                new, gain = best_moves(near[a : a + 256, 0], near[a : a + 256, 1], own[a : a + 256], of[u], between)
-                good = gain > least
-                yield pa.RecordBatch.from_pydict({"unit": u[good], "class": new[good], "gain": gain[good]})
+            new, gain = _improved(_unpacked(batches), of, between, least)
+            unit = np.flatnonzero(new != of)
+            yield pa.RecordBatch.from_pydict({"unit": unit, "class": new[unit], "gain": np.full(len(unit), gain)})
 
         found = pairs.mapInArrow(look, "unit bigint, class bigint, gain double").toArrow()
         unit, new, gain = (found[c].to_numpy() for c in ("unit", "class", "gain"))
-        order = np.lexsort((unit, -gain))
-        while len(order):
+        while len(unit):
             moved = of.copy()
-            moved[unit[order]] = new[order]
+            moved[unit] = new
             then = class_pairs(pairs, moved, classes)
-            if likelihood(then) > likelihood(between):
+            gains = np.unique(gain)
+            if len(gains) == 1 or likelihood(then) > likelihood(between) + least:
                 break
-            order = order[::2] if len(order) > 1 else order[:0]
-        if not len(order):
+            better = gain >= gains[-(len(gains) // 2)]
+            unit, new, gain = unit[better], new[better], gain[better]
+        if not len(unit):
             return of, between
         of, between = moved, then
 
 
+@dataclass(frozen=True)
+class Counts:
+    """How often common words occur, by the 128 bits of their hashes."""
+
+    first: np.ndarray
+    second: np.ndarray
+    n: np.ndarray
+
+    @staticmethod
+    def _hashed(ws: list[bytes]) -> np.ndarray:
+        return np.frombuffer(b"".join(map(xxhash.xxh3_128_digest, ws)), np.uint64).reshape(-1, 2)
+
+    @classmethod
+    def of(cls, ws: list[bytes], n: np.ndarray) -> Counts:
+        found = cls._hashed(ws)
+        order = np.argsort(found[:, 0])
+        return cls(found[order, 0], found[order, 1], n[order])
+
+    def find(self, ws: list[bytes]) -> np.ndarray:
+        """The count of each word, 0 for others."""
+        if not len(self.n):
+            return np.zeros(len(ws), np.int64)
+        found = self._hashed(ws)
+        at = np.minimum(np.searchsorted(self.first, found[:, 0]), len(self.n) - 1)
+        return np.where((self.first[at] == found[:, 0]) & (self.second[at] == found[:, 1]), self.n[at], 0)
+
+
 @dataclass(frozen=True)
 class ClassModel:
     """``step[a, b]``: log10 probability of class b after a, less log10 of b's tokens; ``unknown``: of a new word in b."""
@@ -219,7 +316,7 @@ class ClassModel:
     unknown: np.ndarray
     tokens: int
     types: int
-    sent: dict[bytes, int]
+    sent: Counts
 
 
 def learn(docs: DataFrame, counts: DataFrame, text: str = "text") -> ClassModel:
@@ -239,9 +336,7 @@ def learn(docs: DataFrame, counts: DataFrame, text: str = "text") -> ClassModel:
     step = np.log10(between / between.sum(1, keepdims=True)) - np.log10(size)
     unknown = np.log10(np.maximum(DISCOUNT * np.bincount(classes, unit_types, CLASSES), DISCOUNT))
     sent = counts.where(F.col("n") >= max(tokens * SENT_SHARE, 1)).toArrow()
-    return ClassModel(
-        units, classes, step, unknown, tokens, types, dict(zip(sent["word"].to_pylist(), sent["n"].to_pylist()))
-    )
+    return ClassModel(units, classes, step, unknown, tokens, types, Counts.of(sent["word"].to_pylist(), sent["n"].to_numpy()))
 
 
 def score(docs: DataFrame, model: ClassModel, counts: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
@@ -255,11 +350,11 @@ def score(docs: DataFrame, model: ClassModel, counts: DataFrame, key: str = "doc
 
     def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         m, row = sent.value, TaskContext.get().partitionId() << 40
-        for batch in batches:
+        for batch in _small(batches):
             ws_of = [words(t) for t in texts(batch, text)]
             distinct = list(set(chain.from_iterable(ws_of)) | {END})
             number = {w: i for i, w in enumerate(distinct)}
-            n = np.array([m.sent.get(w, 0) for w in distinct])
+            n = m.sent.find(distinct)
             of = m.classes[m.units.of(distinct)]
             own_base, own_score = np.log10(n + 1), np.log10(np.maximum(n - DISCOUNT, 0.1))
             out: dict[str, list] = {c: [] for c in ("row", "word", "times", "unknown")}
