@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarry.operators.relational import with_index
-from quarry.session import cut_lineage
+from quarry.session import cut_lineage, stored
 
 CHECKPOINT_EVERY = 3
 
@@ -235,61 +235,132 @@ def _forward_min_label(vertices: DataFrame, edges: DataFrame) -> DataFrame:
         color = new.drop("_chg")
 
 
-def _trim(vertices: DataFrame, edges: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
-    """Removes vertices with no in-edge or no out-edge (ignoring self-links); they are their own strong components."""
-    e = edges.where(F.col("src") != F.col("dst"))
-    has_out = e.select(F.col("src").alias("id")).distinct()
-    has_in = e.select(F.col("dst").alias("id")).distinct()
-    keep = vertices.join(has_out, "id", "left_semi").join(has_in, "id", "left_semi")
-    trimmed = vertices.join(keep, "id", "left_anti")
-    kept_edges = e.join(keep.withColumnRenamed("id", "src"), "src", "left_semi").join(keep.withColumnRenamed("id", "dst"), "dst", "left_semi")
-    return keep, kept_edges, trimmed
+def _follow(step: DataFrame) -> DataFrame:
+    """Follows ``step(id, next)`` to the end: ``(id, next, at, low, loops)``.
+
+    ``at`` is the first vertex on the way that has no step itself; ``low`` the
+    smallest id before it.  Where the way never ends, ``loops`` is true and
+    ``low`` covers the whole cycle it runs into, on which ``at`` lies.  Every
+    round doubles the steps taken.
+    """
+    way = stored(step.select("id", "next", F.col("next").alias("at"), F.col("id").alias("low"), F.lit(True).alias("loops")))
+    steps, before, looping = 1, -1, None
+    # Ways that end leave fewer to go every round.  A cycle is no longer than the number of vertices on it.
+    while looping is None or looping and (looping != before or steps < looping):
+        beyond = way.select(F.col("id").alias("at"), F.col("at").alias("_at"), F.col("low").alias("_low"), F.lit(True).alias("_on"))
+        way = stored(way.join(beyond, "at", "left").select(
+            "id", "next", F.coalesce("_at", "at").alias("at"), F.least("low", "_low").alias("low"), F.col("_on").isNotNull().alias("loops")
+        ))
+        steps, before, looping = 2 * steps, looping, way.where("loops").count()
+    return way
+
+
+def _contract(vertices: DataFrame, edges: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame, tuple[DataFrame, DataFrame]]:
+    """Takes out vertices with at most one edge onwards, whole chains and trees of them at once.
+
+    Returns the other vertices, the edges between them (those into a tree now
+    lead to its root), the components found, and what :func:`_expand` needs to
+    place the vertices of the trees: ``(id, next, root)`` and the edges into trees.
+    """
+    onwards = edges.groupBy("src").agg(F.count(F.lit(1)).alias("n"), F.min("dst").alias("next"))
+    v = stored(vertices.join(onwards.withColumnRenamed("src", "id"), "id", "left"))
+    ends, kept = v.where("n IS NULL").select("id"), v.where("n > 1").select("id")
+    way = _follow(v.where("n = 1"))
+    cycles = way.where("loops").select(F.col("at").alias("id")).distinct()
+    on_cycle = way.join(cycles, "id", "left_semi").select("id", F.col("low").alias("component"))
+    # Whatever leads only to an end or a cycle cannot be reached from there.
+    lost = way.where("loops").join(cycles, "id", "left_anti").union(
+        way.where("NOT loops").join(ends.withColumnRenamed("id", "at"), "at", "left_semi").select(way.columns)
+    ).select("id").union(ends)
+    found = stored(on_cycle.union(lost.select("id", F.col("id").alias("component"))).repartition("id"))
+    trees = way.where("NOT loops").join(kept.withColumnRenamed("id", "at"), "at", "left_semi").select("id", "next", F.col("at").alias("root"))
+    between = stored(edges.join(kept.withColumnRenamed("id", "src"), "src", "left_semi").join(
+        trees.select(F.col("id").alias("dst"), "root"), "dst", "left"
+    ).join(found.select(F.col("id").alias("dst")), "dst", "left_anti"))
+    left = between.select("src", F.coalesce("root", "dst").alias("dst")).where("src <> dst").distinct()
+    return kept, left, found, (trees, between.where("root IS NOT NULL"))
+
+
+def _expand(components: DataFrame, trees: DataFrame, into: DataFrame) -> DataFrame:
+    """Components of all vertices, once those outside ``trees`` have theirs.
+
+    A tree vertex shares its root's component if the root reaches it: by an edge
+    from that component to the vertex or to one that leads to it.
+    """
+    ends = into.join(components.select(F.col("id").alias("src"), "component"), "src").join(
+        components.select(F.col("id").alias("root"), F.col("component").alias("of_root")), "root"
+    ).where("component = of_root").select(F.col("dst").alias("id"), F.lit(True).alias("reached")).distinct()
+    inner = trees.select(F.col("id").alias("next"), F.lit(True).alias("inner"))
+    tree = trees.join(inner, "next", "left").join(ends, "id", "left").select(
+        "id", "root", F.when(F.col("inner"), F.col("next")).alias("at"), F.coalesce("reached", F.lit(False)).alias("reached")
+    )
+    while True:
+        tree = stored(tree)
+        if tree.where("reached AND at IS NOT NULL").isEmpty():
+            break
+        onto = tree.where("reached AND at IS NOT NULL").select(F.col("at").alias("id"), F.lit(True).alias("_hit")).distinct()
+        beyond = tree.select(F.col("id").alias("at"), F.col("at").alias("_at"))
+        tree = tree.join(onto, "id", "left").join(beyond, "at", "left").select(
+            "id", "root", F.col("_at").alias("at"), (F.col("reached") | F.col("_hit").isNotNull()).alias("reached")
+        )
+    placed = tree.join(components.select(F.col("id").alias("root"), "component"), "root")
+    placed = placed.select("id", F.when(F.col("reached"), F.col("component")).otherwise(F.col("id")))
+    # Unions add up their partitions; a shuffle brings them back to what the rows need.
+    return stored(components.union(placed).repartition("id"))
+
+
+def _coloured(v: DataFrame, e: DataFrame) -> DataFrame:
+    """The strong component of every vertex that is the smallest one reaching itself: ``(id, component)``."""
+    color = _forward_min_label(v, e)
+    same = stored(e.join(color.select(F.col("id").alias("src"), F.col("color").alias("cs")), "src").join(
+        color.select(F.col("id").alias("dst"), F.col("color").alias("cd")), "dst"
+    ).where("cs = cd").select("src", "dst"))
+    frontier = stored(color.where("id = color").select("id", F.col("color").alias("component")))
+    member = frontier
+    while not frontier.isEmpty():
+        onto = same.join(frontier.withColumnRenamed("id", "dst"), "dst").select(F.col("src").alias("id"), "component").distinct()
+        frontier = stored(onto.join(member, "id", "left_anti"))
+        member = member.union(frontier)
+    return stored(member.repartition("id"))
 
 
 def strongly_connected_components(vertices: DataFrame, edges: DataFrame) -> DataFrame:
     """Strong components labelled by their smallest id, with sizes.
 
-    Each phase trims vertices that cannot lie on a cycle, colours the rest by
-    the smallest id reaching them, and collects each colour root's strong
-    component as the vertices of that colour which reach the root backwards.
-    Found components leave the graph and the phase repeats.
+    Vertices with one edge onwards, or one edge back, are contracted into the
+    vertex they lead to, which takes chains, cycles and trees of any length in a
+    logarithmic number of rounds.  Once that takes out less than a tenth of the
+    vertices, the others are coloured by the smallest id reaching them, and each
+    colour's first vertex gives a component: the vertices of its colour that
+    reach it.  This repeats until no vertex is left; then contracted vertices
+    join the component of their root if it reaches them.
     """
-    v = cut_lineage(vertices.select("id"))
-    e = cut_lineage(edges.select("src", "dst").where(F.col("src") != F.col("dst")).distinct())
-    found = []
-    while True:
-        v, e, singles = _trim(v, e)
-        v, e = cut_lineage(v), cut_lineage(e)
-        found.append(cut_lineage(singles.select("id", F.col("id").alias("component"))))
-        if v.isEmpty():
-            break
-        color = _forward_min_label(v, e)
-        same = e.join(color.withColumnRenamed("id", "src").withColumnRenamed("color", "cs"), "src").join(
-            color.withColumnRenamed("id", "dst").withColumnRenamed("color", "cd"), "dst"
-        ).where(F.col("cs") == F.col("cd")).select("src", "dst", F.col("cs").alias("color"))
-        same = cut_lineage(same)
-        member = cut_lineage(color.where(F.col("id") == F.col("color")).select("id", F.col("color").alias("component")))
-        frontier = member
-        while True:
-            nxt = same.join(frontier.select(F.col("id").alias("dst"), F.col("component").alias("color")), ["dst", "color"]).select(
-                F.col("src").alias("id"), F.col("color").alias("component")
-            ).distinct().join(member, ["id", "component"], "left_anti")
-            nxt = cut_lineage(nxt)
-            if nxt.isEmpty():
-                break
-            member = cut_lineage(member.unionByName(nxt))
-            frontier = nxt
-        found.append(member)
-        v = v.join(member, "id", "left_anti")
-        e = e.join(member.select(F.col("id").alias("src")), "src", "left_anti").join(member.select(F.col("id").alias("dst")), "dst", "left_anti")
-    comp = found[0]
-    for f in found[1:]:
-        comp = comp.unionByName(f)
-    sizes = comp.groupBy("component").agg(F.count(F.lit(1)).alias("size"))
-    labelled = comp.join(sizes, "component").select("id", "component", "size")
-    return vertices.select("id").join(labelled, "id", "left").select(
-        "id", F.coalesce("component", "id").alias("component"), F.coalesce("size", F.lit(1)).cast("bigint").alias("size")
-    )
+    v = stored(vertices.select("id").distinct())
+    e = stored(edges.select("src", "dst").where(F.col("src") != F.col("dst")).distinct())
+    back = [F.col("dst").alias("src"), F.col("src").alias("dst")]
+    steps: list[tuple[DataFrame, tuple[DataFrame, DataFrame] | None]] = []
+    left = v.count()
+    while left:
+        before = left
+        for _ in range(2):  # onwards, then back
+            v, e, found, trees = _contract(v, e)
+            steps.append((found, trees))
+            e = e.select(*back)
+        left = v.count()
+        if left and left > 0.9 * before:
+            found = _coloured(v, e)
+            steps.append((found, None))
+            v = stored(v.join(found, "id", "left_anti"))
+            for end in ("src", "dst"):
+                e = e.join(found.select(F.col("id").alias(end)), end, "left_anti").select("src", "dst")
+            e, left = stored(e), v.count()
+    comp = vertices.sparkSession.createDataFrame([], "id bigint, component bigint")
+    for found, trees in reversed(steps):
+        comp = comp.union(found)
+        if trees is not None and not trees[0].isEmpty():
+            comp = _expand(comp, *trees)
+    sizes = comp.groupBy("component").agg(F.min("id").alias("least"), F.count(F.lit(1)).alias("size"))
+    return comp.join(sizes, "component").select("id", F.col("least").alias("component"), "size")
 
 
 def triangle_count(vertices: DataFrame, edges: DataFrame) -> DataFrame:

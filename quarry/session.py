@@ -52,6 +52,17 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
+def stored(df: DataFrame, name: str = "stored") -> DataFrame:
+    """``df`` written to the shared scratch folder and read again.
+
+    Like :func:`cut_lineage`, but the optimizer also forgets what it had derived
+    about the rows.  In loops of many joins that knowledge outgrows the data.
+    """
+    path = scratch_path(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
     """``df`` spread over at least ``min_partitions`` tasks (default: the cluster's parallelism).
 

@@ -228,3 +228,14 @@ def test_with_index_numbers_every_wide_row_over_many_partitions(spark):
         F.count("*"), F.countDistinct("i"), F.min("i"), F.max("i"), F.sum((F.col("i") != F.col("k")).cast("int"))
     ).first()
     assert tuple(got) == (400_000, 400_000, 0, 399_999, 0)
+
+
+def test_strong_components_of_long_chains_and_cycles(spark):
+    """A chain of 5,000 pages with a short way back in it, beside a cycle of 3,000."""
+    from quarry.operators.graph import strongly_connected_components
+
+    chain = [(i, i + 1) for i in range(4999)] + [(2010, 2000)]
+    cycle = [(5000 + i, 5000 + (i + 7) % 3000) for i in range(3000)]
+    edges = spark.createDataFrame(chain + cycle, "src long, dst long")
+    found = {r.id: (r.component, r.size) for r in strongly_connected_components(spark.range(8000), edges).collect()}
+    assert found == {i: (5000, 3000) if i >= 5000 else (2000, 11) if 2000 <= i <= 2010 else (i, 1) for i in range(8000)}
