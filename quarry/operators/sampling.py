@@ -147,7 +147,24 @@ def sample_stratified_exact(df: DataFrame, label: str, fractions: Mapping[object
     return drawn, summary
 
 
+#: Copies of one row whose draws are made together.
+COPIES = 10_000
+
+
 def downsample_majority(df: DataFrame, label: str, keep: float = 0.15, seed: int = 42, majority=0, key: str | None = None) -> DataFrame:
-    """Keeps about ``keep`` of the majority label's rows and every other row, in one scan."""
-    u = hash_uniform(seed, key) if key else F.rand(seed)
-    return df.where((F.col(label) != F.lit(majority)) | (u < keep))
+    """Keeps about ``keep`` of the majority label's rows and every other row.
+
+    One seed keeps the same rows however the table is stored.  With a unique
+    ``key`` each row draws from it.  Otherwise equal rows are counted, and every
+    copy draws from the row and the copy's number.  Rows without a label count
+    as the majority's.
+    """
+    other = F.coalesce(F.col(label) != F.lit(majority), F.lit(False))
+    if key:
+        return df.where(other | (hash_uniform(seed, key) < keep))
+    block, copy = F.col("_block"), F.sequence(F.lit(1).cast("bigint"), F.least(F.col("_n") - F.col("_block") * COPIES, F.lit(COPIES)))
+    distinct = df.where(~other).groupBy(*df.columns).agg(F.count(F.lit(1)).alias("_n"))
+    blocks = distinct.withColumn("_block", F.explode(F.sequence(F.lit(0).cast("bigint"), F.floor((F.col("_n") - 1) / COPIES))))
+    stay = F.filter(copy, lambda i: hash_uniform(seed, *df.columns, block, i) < keep)
+    kept = blocks.withColumn("_copy", F.explode(stay)).select(*df.columns)
+    return df.where(other).unionByName(kept)

@@ -239,3 +239,19 @@ def test_strong_components_of_long_chains_and_cycles(spark):
     edges = spark.createDataFrame(chain + cycle, "src long, dst long")
     found = {r.id: (r.component, r.size) for r in strongly_connected_components(spark.range(8000), edges).collect()}
     assert found == {i: (5000, 3000) if i >= 5000 else (2000, 11) if 2000 <= i <= 2010 else (i, 1) for i in range(8000)}
+
+
+def test_down_sampling_keeps_the_same_rows_however_the_table_is_split(spark):
+    from collections import Counter
+
+    from quarry.operators.sampling import downsample_majority
+
+    rows = spark.range(40_000).selectExpr("cast(id % 20 = 0 as int) AS late", "id % 9000 AS flight", "cast(null AS string) AS tail")
+    one, other = (Counter(downsample_majority(rows.repartition(n), "late", keep=0.15).collect()) for n in (2, 7))
+    everything = Counter(rows.collect())
+    assert one == other and not one - everything
+    assert all(one[r] == n for r, n in everything.items() if r.late == 1)
+    drawn, n = sum(k for r, k in one.items() if r.late == 0), 38_000
+    assert abs(drawn - 0.15 * n) < 5 * (n * 0.15 * 0.85) ** 0.5
+    same = spark.range(25_000).selectExpr("0 AS late")
+    assert abs(downsample_majority(same, "late", keep=0.5).count() - 12_500) < 400
