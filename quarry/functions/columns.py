@@ -137,5 +137,5 @@ def decode_json(c: str | Column, schema: T.StructType | str) -> Column:
 
 
 def encode_json(*cols: str | Column) -> Column:
-    """Columns as one JSON object string."""
-    return F.to_json(F.struct(*[_col(c) for c in cols]))
+    """Columns as one JSON object string, in the given order; null columns are members with the value null."""
+    return F.to_json(F.struct(*[_col(c) for c in cols]), {"ignoreNullFields": "false"})

@@ -9,26 +9,34 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from quarry.operators.relational import with_index
+from quarry.session import cut_lineage
 
 
-def frequency_codes(df: DataFrame, col: str) -> DataFrame:
-    """``(value, code, n)``: 0-based codes by frequency descending, ties by value ascending."""
-    counts = df.groupBy(F.col(col).alias("value")).agg(F.count(F.lit(1)).alias("n"))
-    rank = F.row_number().over(Window.orderBy(F.col("n").desc(), F.col("value").asc())) - 1
-    return counts.select("value", rank.cast("int").alias("code"), "n")
+def frequency_codes(df: DataFrame, cols: Sequence[str]) -> DataFrame:
+    """``(name, value, code, n)`` for the text columns ``cols``: 0-based codes by frequency descending, ties by value ascending.
+
+    One scan counts the values of all columns, and ranges of the counted values
+    are ranked by different tasks.
+    """
+    pairs = F.array(*[F.struct(F.lit(c).alias("name"), F.col(c).cast("string").alias("value")) for c in cols])
+    counts = df.select(F.inline(pairs)).groupBy("name", "value").agg(F.count(F.lit(1)).alias("n"))
+    ranked = cut_lineage(with_index(counts, ["name", F.col("n").desc(), F.col("value").asc()], "_rank"))
+    first = ranked.groupBy("name").agg(F.min("_rank").alias("_first"))
+    return ranked.join(first, "name").select("name", "value", (F.col("_rank") - F.col("_first")).cast("int").alias("code"), "n")
 
 
 def index_strings(df: DataFrame, cols: Sequence[str], suffix: str = "_code") -> DataFrame:
-    """Adds ``<col>_code`` for each column, coded by :func:`frequency_codes`."""
-    out = df
+    """Adds ``<col>_code`` for each text column, coded by :func:`frequency_codes`."""
+    codes = frequency_codes(df, cols)
     for c in cols:
-        codes = frequency_codes(df, c).select(F.col("value").alias(c), F.col("code").alias(f"{c}{suffix}"))
-        out = out.join(codes, c, "left")
-    return out
+        own = codes.where(F.col("name") == c).select(F.col("value").alias(c), F.col("code").alias(f"{c}{suffix}"))
+        df = df.join(own, c, "left")
+    return df
 
 
 def one_hot(df: DataFrame, col: str, n_values: int) -> Column:
@@ -78,12 +86,20 @@ def prepare_ratings(ratings: DataFrame, positive_only: bool = True, user: str =
     return out.withColumn("implicit_label", F.when(F.col("rating") > 2.5, 1.0).otherwise(0.0))
 
 
-def embed_text(df: DataFrame, tokens: str, dims: int = 100, min_count: int = 2, seed: int = 42, window: int = 5):
+def embed_text(df: DataFrame, tokens: str, dims: int = 100, min_count: int = 2, seed: int = 42, window: int = 5,
+               tasks: int = 8, iterations: int = 8):
     """Trains word vectors on whole token sequences; returns the model and ``df``
-    with a ``vector`` column (the mean of a text's word vectors, unknown words counting as zeros)."""
+    with a ``vector`` column (the mean of a text's word vectors, unknown words counting as zeros).
+
+    Each partition of ``df``, and at least ``tasks`` of them, trains on its own
+    texts.  After every iteration the vectors are averaged, so several iterations
+    make up for what one task alone would learn in a pass.
+    """
     from pyspark.ml.feature import Word2Vec
     from pyspark.ml.functions import vector_to_array
 
-    w2v = Word2Vec(vectorSize=dims, minCount=min_count, seed=seed, inputCol=tokens, outputCol="_v", windowSize=window)
+    parts = max(tasks, df.rdd.getNumPartitions())
+    w2v = Word2Vec(vectorSize=dims, minCount=min_count, seed=seed, inputCol=tokens, outputCol="_v", windowSize=window,
+                   numPartitions=parts, maxIter=iterations)
     model = w2v.fit(df)
     return model, model.transform(df).withColumn("vector", vector_to_array("_v")).drop("_v")

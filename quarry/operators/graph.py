@@ -11,11 +11,12 @@ from __future__ import annotations
 from collections.abc import Sequence
 from itertools import count
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from quarry.operators.relational import with_index
-from quarry.session import cut_lineage, stored
+from quarry.session import cut_lineage, fresh_table_name, scratch_path, stored
+from quarry.sources.tables import save_bucketed
 
 CHECKPOINT_EVERY = 3
 
@@ -103,16 +104,30 @@ def degree_histogram(vertices: DataFrame, edges: DataFrame) -> DataFrame:
 
 # --- PageRank ----------------------------------------------------------------------------
 
-def _weighted_edges(edges: DataFrame) -> DataFrame:
+def _laid_out(vertices: DataFrame, edges: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Vertex ids, and edges with their share of the source's rank, in buckets of the vertex id.
+
+    Both are stored once as bucketed tables, in as many buckets as a shuffle has
+    partitions.  A round's joins then read them where they lie, and only the sums
+    per target are shuffled.
+    """
+    spark = edges.sparkSession
+    buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
     outdeg = edges.groupBy("src").agg(F.count(F.lit(1)).alias("_out"))
-    return edges.join(outdeg, "src").select("src", "dst", (1.0 / F.col("_out")).alias("w"))
+    weighted = edges.join(outdeg, "src").select("src", "dst", (1.0 / F.col("_out")).alias("w"))
+    laid = []
+    for df, key in ((vertices.select("id"), "id"), (weighted, "src")):
+        name = fresh_table_name(f"graph_by_{key}")
+        save_bucketed(df.repartition(buckets, key), name, bucket_by=key, n_buckets=buckets, sort_by=key)
+        laid.append(spark.table(name))
+    return laid[0], laid[1]
 
 
-def _pagerank_round(ranks: DataFrame, wedges: DataFrame, reset: float, damping: float) -> DataFrame:
-    contrib = wedges.join(ranks.withColumnRenamed("id", "src"), "src").groupBy("dst").agg(
+def _pagerank_round(ids: DataFrame, ranks: DataFrame, wedges: DataFrame, reset: float, damping: float) -> DataFrame:
+    contrib = wedges.hint("merge").join(ranks.withColumnRenamed("id", "src"), "src").groupBy("dst").agg(
         F.sum(F.col("rank") * F.col("w")).alias("_in")
     )
-    return ranks.select("id").join(contrib.withColumnRenamed("dst", "id"), "id", "left").select(
+    return ids.hint("merge").join(contrib.withColumnRenamed("dst", "id"), "id", "left").select(
         "id", (F.lit(reset) + F.lit(damping) * F.coalesce("_in", F.lit(0.0))).alias("rank")
     )
 
@@ -122,10 +137,10 @@ def pagerank_static(vertices: DataFrame, edges: DataFrame, rounds: int = 10, res
 
     Vertices without out-edges pass nothing on (no redistribution).
     """
-    wedges = cut_lineage(_weighted_edges(edges))
-    ranks = vertices.select("id", F.lit(1.0).alias("rank"))
+    ids, wedges = _laid_out(vertices, edges)
+    ranks = ids.select("id", F.lit(1.0).alias("rank"))
     for r in range(1, rounds + 1):
-        ranks = _pagerank_round(ranks, wedges, reset, damping)
+        ranks = _pagerank_round(ids, ranks, wedges, reset, damping)
         if r % CHECKPOINT_EVERY == 0:
             ranks = cut_lineage(ranks)
     return ranks
@@ -138,10 +153,10 @@ def pagerank(vertices: DataFrame, edges: DataFrame, tol: float = 0.001,
     Each round's ranks are cached for the change check and the next round;
     every few rounds they are checkpointed to cut the lineage.
     """
-    wedges = cut_lineage(_weighted_edges(edges))
-    ranks = cut_lineage(vertices.select("id", F.lit(1.0).alias("rank")))
+    ids, wedges = _laid_out(vertices, edges)
+    ranks = ids.select("id", F.lit(1.0).alias("rank"))
     for r in count(1):
-        new = _pagerank_round(ranks, wedges, reset, damping)
+        new = _pagerank_round(ids, ranks, wedges, reset, damping)
         new = cut_lineage(new) if r % CHECKPOINT_EVERY == 0 else new.cache()
         delta = new.join(ranks.withColumnRenamed("rank", "_old"), "id").agg(F.max(F.abs(F.col("rank") - F.col("_old")))).first()[0]
         ranks.unpersist()
@@ -156,22 +171,22 @@ def shortest_paths(vertices: DataFrame, edges: DataFrame, landmarks: Sequence[in
     """Hops from every vertex to each landmark along edge direction (unreachable pairs absent).
 
     A breadth-first frontier walks the reversed edges from all landmarks at
-    once; each round keeps only pairs not reached before.
+    once.  Each hop adds a folder with the pairs it reached first; earlier pairs
+    are read but never written again.
     """
     spark = vertices.sparkSession
     rev = cut_lineage(edges.select(F.col("dst").alias("at"), F.col("src").alias("id")).distinct())
-    known_ids = vertices.select("id")
-    start = spark.createDataFrame([(int(x),) for x in landmarks], "id long").join(known_ids, "id")
-    seen = cut_lineage(start.select("id", F.col("id").alias("landmark"), F.lit(0).alias("hops")))
-    frontier = seen
-    for step in count(1):
-        nxt = frontier.select(F.col("id").alias("at"), "landmark").join(rev, "at").select("id", "landmark").distinct()
-        nxt = nxt.join(seen.select("id", "landmark"), ["id", "landmark"], "left_anti")
-        nxt = cut_lineage(nxt.select("id", "landmark", F.lit(step).alias("hops")))
-        if nxt.isEmpty():
+    start = spark.createDataFrame([(int(x),) for x in landmarks], "id long").distinct().join(vertices.select("id"), "id")
+    pairs = start.select("id", F.col("id").alias("landmark"))
+    root = scratch_path(spark, "hops")
+    for step in count():
+        pairs.write.parquet(f"{root}/hops={step}")
+        frontier = spark.read.schema("id bigint, landmark bigint").parquet(f"{root}/hops={step}")
+        seen = spark.read.schema("id bigint, landmark bigint, hops int").parquet(root)
+        if frontier.isEmpty():
             return seen
-        seen = cut_lineage(seen.unionByName(nxt))
-        frontier = nxt
+        onwards = frontier.select(F.col("id").alias("at"), "landmark").join(rev, "at").select("id", "landmark").distinct()
+        pairs = onwards.join(seen, ["id", "landmark"], "left_anti")
 
 
 # --- components --------------------------------------------------------------------------
@@ -390,3 +405,28 @@ def triangle_count(vertices: DataFrame, edges: DataFrame) -> DataFrame:
     tri = wedges.join(closing, ["v", "w"], "left_semi")
     per = tri.select(F.explode(F.array("u", "v", "w")).alias("id")).groupBy("id").agg(F.count(F.lit(1)).alias("triangles"))
     return vertices.select("id").join(per, "id", "left").select("id", F.coalesce("triangles", F.lit(0)).cast("bigint").alias("triangles"))
+
+
+def core_numbers(vertices: DataFrame, edges: DataFrame) -> DataFrame:
+    """``(id, neighbours, core)`` of the undirected simple graph.
+
+    A vertex's core number is the largest k for which it lies in a set of
+    vertices that all have k neighbours in the set.  Starting from the number of
+    neighbours, every vertex lowers its value to the largest h such that h of its
+    neighbours have at least h, until none changes.  Neighbours are counted per
+    value before the shuffle, so a hub costs a row for each value around it.
+    """
+    both = cut_lineage(_both_ways(_undirected(edges)).repartition("v"))
+    degree = both.groupBy(F.col("v").alias("id")).agg(F.count(F.lit(1)).alias("neighbours"))
+    state = stored(degree.select("id", "neighbours", F.col("neighbours").alias("core"), F.lit(True).alias("changed")))
+    levels = Window.partitionBy("u").orderBy(F.desc("level"))
+    while not state.where("changed").isEmpty():
+        around = both.join(state.select(F.col("id").alias("v"), F.col("core").alias("level")), "v")
+        counted = around.groupBy("u", "level").agg(F.count(F.lit(1)).alias("n"))
+        reach = counted.select("u", F.least("level", F.sum("n").over(levels)).alias("h")).groupBy("u").agg(F.max("h").alias("h"))
+        state = stored(state.join(reach.withColumnRenamed("u", "id"), "id").select(
+            "id", "neighbours", F.least("core", "h").alias("core"), (F.col("h") < F.col("core")).alias("changed")
+        ))
+    return vertices.select("id").join(state, "id", "left").select(
+        "id", F.coalesce("neighbours", F.lit(0)).alias("neighbours"), F.coalesce("core", F.lit(0)).cast("int").alias("core")
+    )

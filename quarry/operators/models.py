@@ -8,14 +8,15 @@ Full-batch gradient steps for least squares only need the moments
 ``X'X / n`` and ``X'y / n`` of the augmented rows ``(x, 1)``.  They are
 aggregated in one pass over the data, after which every step is a
 ``(d+1) x (d+1)`` matrix product: 200 steps cost one scan instead of 200.
-Mini-batch steps (``fraction < 1``) aggregate a fresh seeded sample each step.
+Mini-batch steps (``fraction < 1``) add up the moments of random blocks of rows, aggregated in the same way.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from itertools import count, islice
 
 import numpy as np
 from pyspark.ml.classification import (
@@ -32,7 +33,7 @@ from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.recommendation import ALS
 from pyspark.ml.regression import LinearRegression
 from pyspark.ml.tuning import CrossValidator, ParamGridBuilder
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from quarry.session import cut_lineage
@@ -58,13 +59,13 @@ class Moments:
     n: int
 
 
-def moments(df: DataFrame, features: str = "features", label: str = "price", dims: int | None = None) -> Moments:
-    """One aggregation pass computing the moments of the augmented rows."""
-    d = dims if dims is not None else len(df.select(features).first()[0])
+def _sums(features: str, label: str, d: int) -> list[F.Column]:
     x = [F.col(features)[i] for i in range(d)] + [F.lit(1.0)]
     aggs = [F.sum(x[i] * x[j]).alias(f"a{i}_{j}") for i in range(d + 1) for j in range(i, d + 1)]
-    aggs += [F.sum(x[i] * F.col(label)).alias(f"c{i}") for i in range(d + 1)]
-    row = df.agg(*aggs, F.count(F.lit(1)).alias("_n")).first()
+    return aggs + [F.sum(x[i] * F.col(label)).alias(f"c{i}") for i in range(d + 1)] + [F.count(F.lit(1)).alias("_n")]
+
+
+def _means(row: Row, d: int) -> Moments:
     n = int(row["_n"])
     A = np.zeros((d + 1, d + 1))
     for i in range(d + 1):
@@ -74,6 +75,24 @@ def moments(df: DataFrame, features: str = "features", label: str = "price", dim
     return Moments(A, c, n)
 
 
+def moments(df: DataFrame, features: str = "features", label: str = "price", dims: int | None = None) -> Moments:
+    """One aggregation pass computing the moments of the augmented rows."""
+    d = dims if dims is not None else len(df.select(features).first()[0])
+    return _means(df.agg(*_sums(features, label, d)).first(), d)
+
+
+def random_block(blocks: int, seed: int, features: str = "features", label: str = "price") -> F.Column:
+    """The block that a row is dealt into; equal rows share one, and the way the table is stored does not matter."""
+    return F.pmod(F.xxhash64(F.lit(seed), F.col(features), F.col(label)), F.lit(blocks)).cast("int")
+
+
+def block_moments(df: DataFrame, blocks: int = 100, seed: int = 42, features: str = "features", label: str = "price") -> list[Moments]:
+    """Moments of random blocks of the rows, from one aggregation pass; empty blocks are left out."""
+    d = len(df.select(features).first()[0])
+    found = df.groupBy(random_block(blocks, seed, features, label).alias("_block")).agg(*_sums(features, label, d)).collect()
+    return [_means(row, d) for row in sorted(found, key=lambda r: r["_block"])]
+
+
 def _step(theta: np.ndarray, g: np.ndarray, e: float, reg: float, penalty: str) -> np.ndarray:
     if penalty == "l2":
         return theta * (1 - e * reg) - e * g
@@ -102,23 +121,37 @@ def sgd_from_moments(m: Moments, iterations: int = 100, step: float = 1.0, reg:
     return theta
 
 
+def batch_steps(blocks: list[Moments], fraction: float, step: float = 1.0, reg: float = 0.0, penalty: str = "none",
+                seed: int = 42) -> Iterator[np.ndarray]:
+    """The weights ``(w..., b)`` after each gradient step, without end; step ``t`` has size ``step / sqrt(t)``.
+
+    Each step draws about ``fraction`` of the blocks anew and follows the
+    gradient over all their rows, which their moments give exactly.
+    """
+    n = np.array([float(m.n) for m in blocks])
+    A = np.stack([m.A for m in blocks]) * n[:, None, None]
+    c = np.stack([m.c for m in blocks]) * n[:, None]
+    draw, size = np.random.default_rng(seed), max(1, round(fraction * len(blocks)))
+    theta = np.zeros(c.shape[1])
+    theta[-1] = 1.0
+    for t in count(1):
+        batch = draw.permutation(len(blocks))[:size]
+        with np.errstate(over="ignore", invalid="ignore"):
+            g = (A[batch].sum(0) @ theta - c[batch].sum(0)) / n[batch].sum()
+            theta = _step(theta, g, step / math.sqrt(t), reg, penalty)
+        yield theta
+
+
 def linear_regression_sgd(df: DataFrame, iterations: int = 100, step: float = 1.0, fraction: float = 1.0, reg: float = 0.0,
                           penalty: str = "none", features: str = "features", label: str = "price", seed: int = 42) -> np.ndarray:
-    """Gradient-step least squares; ``fraction < 1`` draws a seeded mini-batch every step."""
+    """Gradient-step least squares; ``fraction < 1`` takes a random batch of blocks of rows every step.
+
+    The table is read once, however many steps there are.
+    """
     if fraction >= 1.0:
         return sgd_from_moments(moments(df, features, label), iterations, step, reg, penalty)
-    d = len(df.select(features).first()[0])
-    theta = np.zeros(d + 1)
-    theta[-1] = 1.0
-    data = cut_lineage(df.select(features, label))
-    for t in range(1, iterations + 1):
-        batch = data.sample(withReplacement=False, fraction=fraction, seed=seed + t)
-        m = moments(batch, features, label, d)
-        if m.n == 0:
-            continue
-        e = step / math.sqrt(t)
-        theta = _step(theta, m.A @ theta - m.c, e, reg, penalty)
-    return theta
+    steps = batch_steps(block_moments(df, seed=seed, features=features, label=label), fraction, step, reg, penalty, seed)
+    return next(islice(steps, iterations - 1, None))
 
 
 def ridge_closed_form(m: Moments, reg: float) -> np.ndarray:

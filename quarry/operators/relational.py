@@ -8,6 +8,8 @@ can push filters into scans, prune columns and pick join strategies.
 from __future__ import annotations
 
 from collections.abc import Iterable, Mapping, Sequence
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -152,9 +154,12 @@ def with_index(df: DataFrame, order_by: Sequence[str | Column], name: str = "idx
 
 
 def zip_rows(left: DataFrame, right: DataFrame, left_order: Sequence[str], right_order: Sequence[str]) -> DataFrame:
-    """Pairs two equally long tables row by row in the given orders."""
+    """Pairs two tables row by row in the given orders; different numbers of rows are an error."""
     a = with_index(left, left_order, "_zip")
     b = with_index(right, right_order, "_zip")
+    rows = a.count(), b.count()
+    if rows[0] != rows[1]:
+        raise ValueError(f"cannot pair {rows[0]} rows with {rows[1]}")
     return a.join(b, "_zip").drop("_zip")
 
 
@@ -173,14 +178,14 @@ def union_distinct(*dfs: DataFrame) -> DataFrame:
     return union_all(*dfs).distinct()
 
 
-def subtract_rows(left: DataFrame, right: DataFrame) -> DataFrame:
-    """Removes every left row equal to some right row, keeping duplicates of the rest."""
-    cond = None
-    r = right.distinct().select(*[F.col(c).alias(f"_r_{c}") for c in left.columns])
-    for c in left.columns:
-        term = left[c].eqNullSafe(r[f"_r_{c}"])
-        cond = term if cond is None else cond & term
-    return left.join(r, cond, "left_anti")
+def subtract_rows(left: DataFrame, right: DataFrame, on: Sequence[str] | None = None) -> DataFrame:
+    """Removes every left row equal to some right row, keeping duplicates of the rest.
+
+    Rows are equal when all columns ``on`` are (default: all), nulls included.
+    """
+    on = list(on or left.columns)
+    r = right.select(*[F.col(c).alias(f"_r_{c}") for c in on]).distinct()
+    return left.join(r, reduce(and_, [left[c].eqNullSafe(r[f"_r_{c}"]) for c in on]), "left_anti")
 
 
 # --- aggregation -------------------------------------------------------------------

@@ -12,11 +12,11 @@ from collections.abc import Mapping, Sequence
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from quarry.operators.relational import with_index
+from quarry.session import cut_lineage
 
 _TWO53 = float(2**53)
 
@@ -95,48 +95,66 @@ def sample_stratified(df: DataFrame, label: str, fractions: Mapping[object, floa
     return _repeat_rows(df, poisson_count(u, lam))
 
 
-def _draw_indexed(indexed: DataFrame, plan: DataFrame, seed: int) -> DataFrame:
-    """Draws ``m`` uniform indices per plan row (``grp, n, m, off``) and returns the indexed rows drawn."""
-    draws = plan.where(F.col("m") > 0).select(
-        "grp", "n", "off", F.explode(F.sequence(F.lit(0), F.col("m") - 1)).alias("j")
-    )
-    draws = draws.select(
-        (F.col("off") + F.pmod(F.xxhash64(F.lit(seed), F.col("grp"), F.col("j")), F.col("n"))).alias("idx")
-    ).groupBy("idx").agg(F.count(F.lit(1)).alias("_k"))
-    picked = indexed.join(draws, "idx")
-    return _repeat_rows(picked, F.col("_k")).drop("idx")
-
+#: Parts of the hash range in which rows are counted; only parts that hold a drawn row are put in order.
+PARTS = 1 << 16
 
-def sample_n(df: DataFrame, n: int, seed: int = 42, order_by: Sequence[str] | None = None) -> DataFrame:
-    """Exactly ``n`` rows drawn uniformly with replacement."""
-    order = list(order_by or df.columns)
-    indexed = with_index(df, order, "idx")
-    total = indexed.count()
-    if total == 0:
-        return df.limit(0)
-    spark = df.sparkSession
-    plan = spark.createDataFrame([(0, total, n, 0)], "grp long, n long, m long, off long")
-    return _draw_indexed(indexed, plan, seed)
 
+def _draw(df: DataFrame, group: Column, wanted: Sequence[int], seed: int) -> DataFrame:
+    """``wanted[g]`` rows drawn with replacement from those of group ``g``, for every ``g``.
 
-def sample_stratified_exact(df: DataFrame, label: str, fractions: Mapping[object, float], seed: int = 42,
-                            order_by: Sequence[str] | None = None) -> tuple[DataFrame, DataFrame]:
-    """Exactly ``ceil(N_c * f_c)`` rows per label, with replacement.
+    Rows are counted by parts of the range of their hash.  The counts turn each
+    draw into a part and a place in it, so that only parts with draws are sorted,
+    by many tasks.  Equal rows are counted first and take up one row.
+    """
+    spark, parts = df.sparkSession, max(PARTS // len(wanted), 256)
+    cell = group.cast("bigint") * parts + F.pmod(F.xxhash64(F.lit(seed), *df.columns), F.lit(parts))
+    placed = df.select(F.struct(*df.columns).alias("row"), cell.alias("cell")).where(F.col("cell").isNotNull())
+    sizes = np.zeros(parts * len(wanted), np.int64)
+    for r in placed.groupBy("cell").agg(F.count(F.lit(1)).alias("n")).collect():
+        sizes[r["cell"]] = r["n"]
+    ends, last = np.cumsum(sizes), np.cumsum(wanted)
+    in_group = sizes.reshape(len(wanted), parts).sum(1)
+
+    @F.pandas_udf("cell bigint, place bigint")
+    def locate(draw: pd.Series, u: pd.Series) -> pd.DataFrame:
+        g = np.searchsorted(last, draw, "right")
+        at = np.cumsum(in_group)[g] - in_group[g] + np.minimum((u * in_group[g]).astype(np.int64), in_group[g] - 1)
+        cells = np.searchsorted(ends, at, "right")
+        return pd.DataFrame({"cell": cells, "place": at - ends[cells] + sizes[cells]})
+
+    draws = spark.range(int(last[-1])).select(locate("id", hash_uniform(seed, "id")).alias("d")).select("d.*")
+    within = Window.partitionBy("cell").orderBy(F.xxhash64("row"), "row")
+    hit = placed.join(draws.select("cell").distinct(), "cell", "left_semi").groupBy("cell", "row").agg(F.count(F.lit(1)).alias("n"))
+    first = hit.select("cell", (F.sum("n").over(within) - F.col("n")).alias("place"), "row", F.lit(False).alias("drawn"))
+    # In order of place, a draw takes the last row that starts at or before it.
+    both = first.unionByName(draws.withColumns({"row": F.lit(None).cast(first.schema["row"].dataType), "drawn": F.lit(True)}))
+    taken = F.last("row", ignorenulls=True).over(Window.partitionBy("cell").orderBy("place", "drawn"))
+    return both.select(taken.alias("row"), "drawn").where("drawn").select("row.*")
+
+
+def sample_n(df: DataFrame, n: int, seed: int = 42) -> DataFrame:
+    """Exactly ``n`` rows drawn uniformly with replacement (none from an empty table); one seed gives the same rows."""
+    return df.limit(0) if df.isEmpty() else _draw(df, F.lit(0), [n], seed)
+
+
+def sample_stratified_exact(df: DataFrame, label: str, fractions: Mapping[object, float], seed: int = 42) -> tuple[DataFrame, DataFrame]:
+    """Exactly ``ceil(N_c * f_c)`` rows per label, with replacement; one seed gives the same rows.
 
     Returns the drawn rows and a per-label summary (n_before, n_sampled,
-    share_before, share_after).  Rows are numbered once in (label, order)
-    by range partitioning, so a label holding most rows is still numbered
-    by many tasks.
+    share_before, share_after).
     """
-    order = [label] + list(order_by or [c for c in df.columns if c != label])
-    indexed = with_index(df, order, "idx")
-    per = indexed.groupBy(label).agg(F.count(F.lit(1)).alias("n"), F.min("idx").alias("off"))
     frac = F.create_map(*[x for k, v in fractions.items() for x in (F.lit(k), F.lit(float(v)))])
-    per = per.withColumn("f", F.coalesce(frac[F.col(label)], F.lit(0.0)))
-    per = per.withColumn("m", F.ceil(F.col("n") * F.col("f")).cast("long"))
-    plan = per.select(F.col(label).alias("grp"), "n", "m", "off").cache()
-    drawn = _draw_indexed(indexed, plan, seed)
-    totals = plan.agg(F.sum("n").alias("_N"), F.sum("m").alias("_M")).first()
+    per = df.groupBy(label).agg(F.count(F.lit(1)).alias("n")).withColumn(
+        "m", F.ceil(F.col("n") * F.coalesce(frac[F.col(label)], F.lit(0.0))).cast("long")
+    )
+    per = cut_lineage(per)
+    wanted = {r[label]: r["m"] for r in per.where("m > 0").collect()}  # at most as many as there are fractions
+    if wanted:
+        group = F.create_map(*[x for i, k in enumerate(wanted) for x in (F.lit(k), F.lit(i))])[F.col(label)]
+        drawn = _draw(df, group, list(wanted.values()), seed)
+    else:
+        drawn = df.limit(0)
+    totals = per.agg(F.sum("n").alias("_N"), F.sum("m").alias("_M")).first()
     summary = per.select(
         F.col(label),
         F.col("n").alias("n_before"),

@@ -3,8 +3,6 @@ then a linear SVM (one-vs-rest) and naive Bayes trained and scored."""
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
@@ -22,40 +20,38 @@ def read_images(spark: SparkSession, path: str) -> DataFrame:
                        "image.nChannels", "image.data")
 
 
-def _gray_vectors(width: int, height: int):
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for pdf in batches:
-            feats = []
-            for h, w, c, data in zip(pdf["height"], pdf["width"], pdf["nChannels"], pdf["data"]):
-                px = np.frombuffer(data, dtype=np.uint8).reshape(int(h), int(w), int(c)).astype(np.int64)
-                rows = (np.arange(height) * int(h)) // height
-                cols = (np.arange(width) * int(w)) // width
-                small = px[rows][:, cols]
-                if c >= 3:
-                    b, g, r = small[..., 0], small[..., 1], small[..., 2]
-                    gray = (0.21 * r).astype(np.int64) + (0.72 * g).astype(np.int64) + (0.07 * b).astype(np.int64)
-                else:
-                    gray = small[..., 0]
-                feats.append(gray.T.reshape(-1).astype(float).tolist())
-            yield pd.DataFrame({"file": pdf["file"], "label": pdf["label"], "features": feats})
-
-    return run
+def gray_pixels(data: bytes, height: int, width: int, channels: int, to_width: int, to_height: int) -> np.ndarray:
+    """Gray values of a picture scaled to the nearest pixels, column by column.  Colours come as blue, green, red."""
+    px = np.frombuffer(data, np.uint8).reshape(height, width, channels)
+    small = px[np.arange(to_height) * height // to_height][:, np.arange(to_width) * width // to_width]
+    if channels >= 3:
+        gray = sum((share * small[..., i]).astype(np.int64) for i, share in enumerate((0.07, 0.72, 0.21)))
+    else:
+        gray = small[..., 0]
+    return gray.T.reshape(-1).astype(float)
 
 
 def image_features(images: DataFrame, width: int, height: int) -> DataFrame:
-    """Nearest-neighbour resize to ``width x height``, gray as ``int(.21R) + int(.72G) + int(.07B)``,
-    flattened column by column: exactly ``width * height`` features per image."""
-    return images.mapInPandas(_gray_vectors(width, height), "file string, label double, features array<double>")
+    """``(file, label, features)``: each picture's ``width * height`` gray values.
+
+    ``images`` holds ``data``, the pixels as bytes, with ``height``, ``width`` and ``nChannels``.
+    """
+
+    @F.pandas_udf("array<double>")
+    def features(data: pd.Series, h: pd.Series, w: pd.Series, c: pd.Series) -> pd.Series:
+        return pd.Series([gray_pixels(*picture, width, height) for picture in zip(data, h, w, c)], dtype=object)
+
+    return images.select("file", "label", features("data", "height", "width", "nChannels").alias("features"))
 
 
 def image_classifiers(features: DataFrame, seed: int = 42) -> DataFrame:
-    """Accuracy of a one-vs-rest linear SVM (25 iterations per class) and multinomial naive Bayes
+    """Accuracy of a one-vs-rest linear SVM and multinomial naive Bayes
     on a seeded 80/20 split."""
     from pyspark.ml.classification import LinearSVC, OneVsRest
 
     parts = random_split(features, (0.8, 0.2), seed, key="file").cache()
     train, test = parts.where(F.col("part") == "train"), parts.where(F.col("part") == "test")
-    svm = OneVsRest(classifier=LinearSVC(maxIter=25, regParam=0.01), featuresCol="fvec", labelCol="label", parallelism=8)
+    svm = OneVsRest(classifier=LinearSVC(maxIter=100, regParam=0.01), featuresCol="fvec", labelCol="label", parallelism=8)
     svm = svm.fit(models.with_vector(train))
     nb = models.naive_bayes(train)
     rows = []

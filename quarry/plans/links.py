@@ -15,7 +15,8 @@ from pyspark.sql import functions as F
 from quarry.operators import graph as g
 from quarry.operators.relational import top_k
 from quarry.reporting import report
-from quarry.session import table
+from quarry.session import cut_lineage, scratch_path, table
+from quarry.sources.files import read_lines, write_lines
 
 
 def titles_and_links(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
@@ -282,3 +283,13 @@ def article_link_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return listed.union(ends).groupBy("title").agg(
         F.bool_or("listed").alias("listed"), F.sum("i").alias("links_in"), F.sum("o").alias("links_out")
     )
+
+
+def article_core_numbers(spark: SparkSession, data_dir: str, edge_dir: str | None = None) -> DataFrame:
+    """How deep every page sits in the densely linked core, from an edge-list file of the undirected links."""
+    edge_dir = edge_dir or scratch_path(spark, "undirected_links")
+    _, vertices, edges = link_graph(spark, data_dir)
+    vertices = cut_lineage(vertices.select("id"))
+    simple = edges.where("src <> dst").select(F.least("src", "dst").alias("src"), F.greatest("src", "dst").alias("dst")).distinct()
+    write_lines(simple, edge_dir, ["src", "dst"], sep=" ")
+    return g.core_numbers(vertices, g.read_edge_list(read_lines(spark, edge_dir)))

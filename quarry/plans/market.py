@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -89,3 +91,30 @@ def stock_price_falls(spark: SparkSession, data_dir: str, min_fall: float = 0.10
         "stock", F.col("top.trade_date").alias("peak_date"), F.col("top.close").alias("peak_close"),
         F.col("low.trade_date").alias("low_date"), F.col("low.close").alias("low_close"), "fall", "recovered_date",
     )
+
+
+def stock_fall_risk(spark: SparkSession, data_dir: str, fall: float = 0.10, days: int = 10, paths: int = 10_000, seed: int = 42) -> DataFrame:
+    """The chance that each stock closes at least ``fall`` below its last close within ``days`` trading days.
+
+    Daily log returns are taken as normal with the stock's own mean and
+    deviation.  All stocks share the same ``paths`` simulated paths, so the draws
+    that go to the tasks have a fixed size.
+    """
+    close = F.col("close").cast("double")
+    usable = close.isNotNull() & ~F.isnan(close) & (close > 0) & (close < float("inf"))
+    bars = table(spark, data_dir, "ticks").where(usable).groupBy("stock", "trade_date").agg(
+        F.max(F.struct("received_at", close.alias("close")))["close"].alias("close")
+    )
+    back = F.log(F.col("close") / F.lag("close").over(Window.partitionBy("stock").orderBy("trade_date")))
+    moves = bars.select("stock", back.alias("r")).groupBy("stock").agg(
+        F.count("r").alias("n_returns"), F.avg("r").alias("mean_return"), F.stddev_samp("r").alias("deviation")
+    ).where("n_returns >= 2")
+    draws = files.random_normal(spark, paths, days, seed, partitions=8).collect()
+    walks = np.cumsum(np.reshape([r[0] for r in draws], (paths, days)), axis=1)
+    ahead, limit = np.arange(1, days + 1), np.log1p(-fall)
+
+    @F.pandas_udf("double")
+    def risk(mean: pd.Series, deviation: pd.Series) -> pd.Series:
+        return pd.Series([float((m * ahead + d * walks <= limit).any(axis=1).mean()) for m, d in zip(mean, deviation)], dtype=float)
+
+    return moves.withColumn("risk", risk("mean_return", "deviation"))

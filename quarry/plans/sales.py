@@ -13,10 +13,11 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from quarry.functions.columns import trimmed
+from quarry.functions.columns import encode_json, trimmed
 from quarry.operators import relational as rel
 from quarry.operators import sales as ops
 from quarry.operators.udf import custom_aggregate
+from quarry.plans.texts import ACCESS_LOG_FIELDS_SQL, access_log_fields
 from quarry.session import cut_lineage, fresh_table_name, scratch_path, table
 from quarry.sources import files
 from quarry.sources.tables import sql_over_views
@@ -464,7 +465,9 @@ FROM ({SALES_BUCKETED_TABLE_SQL}) WHERE sale_day = DATE '2026-03-15' GROUP BY cu
 def sales_day_folder_query(spark: SparkSession, data_dir: str, day: str = "2026-03-15", store_dir: str | None = None) -> DataFrame:
     """SQL straight over the stored sales, of which it reads one day's folder; a day without sales gives no rows."""
     store_dir = store_dir or scratch_path(spark, "sales_by_day")
-    _with_sale_day(_sales(spark, data_dir)).drop("file_name").write.partitionBy("sale_day").parquet(store_dir)
+    # Rebalancing gives each day to a few tasks, and a large day to more, so that files don't multiply.
+    by_day = _with_sale_day(_sales(spark, data_dir)).drop("file_name").hint("rebalance", "sale_day")
+    by_day.write.partitionBy("sale_day").parquet(store_dir)
     return files.query_files(
         spark,
         "parquet",
@@ -698,3 +701,73 @@ def shopper_city_history(spark: SparkSession, data_dir: str) -> DataFrame:
     before = F.lag(F.struct("city")).over(Window.partitionBy("shopper_id").orderBy("updated_at"))
     moved = rows.withColumn("before", before).where(F.col("before").isNull() | ~F.col("before.city").eqNullSafe(F.col("city")))
     return moved.select("shopper_id", F.col("updated_at").alias("effective_from"), "city")
+
+
+SHOPPER_PROFILE_MESSAGES_SQL = f"""
+WITH i AS (
+  SELECT customer_id, item_id, COUNT(*) AS n, CAST(SUM(amount) AS DECIMAL(22,2)) AS total FROM ({VALID_SALES_SQL}) GROUP BY 1, 2
+), l AS (
+  SELECT customer_id, string_agg('{{"item":' || item_id || ',"n":' || n || ',"total":' || total || '}}', ',' ORDER BY item_id) AS items
+  FROM i GROUP BY 1
+)
+SELECT shopper_id, '{{"id":' || shopper_id || ',"name":' || CAST(to_json(name) AS VARCHAR) || ',"city":'
+  || COALESCE(CAST(to_json(city) AS VARCHAR), 'null') || ',"items":[' || COALESCE(items, '') || ']}}' AS payload
+FROM ({CURRENT_SHOPPERS_SQL}) LEFT JOIN l ON customer_id = shopper_id
+"""
+
+
+def shopper_profile_messages(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """One JSON message per customer with current details and purchases per item, also written as text lines for other systems."""
+    per_item = _sales(spark, data_dir).groupBy("customer_id", "item_id").agg(
+        F.count(F.lit(1)).alias("n"), F.sum("amount").cast(TOTAL_TYPE).alias("total")
+    )
+    bought = per_item.groupBy(F.col("customer_id").alias("shopper_id")).agg(
+        F.array_sort(F.collect_list(F.struct(F.col("item_id").alias("item"), "n", "total"))).alias("items")
+    )
+    known = _current_shoppers(spark, data_dir).join(bought, "shopper_id", "left")
+    items = F.coalesce("items", F.array().cast(bought.schema["items"].dataType)).alias("items")
+    payload = encode_json(F.col("shopper_id").alias("id"), "name", "city", items)
+    messages = cut_lineage(known.select("shopper_id", payload.alias("payload")))
+    files.write_lines(messages, out_dir or scratch_path(spark, "shopper_messages"), ["payload"])
+    return messages
+
+
+ITEM_VIEWS_AND_SALES_SQL = f"""
+WITH v AS (
+  SELECT CAST(regexp_extract(request, '^GET /item/([0-9]{{1,18}})[ ?]', 1) AS BIGINT) AS item_id, COUNT(*) AS n_views
+  FROM ({ACCESS_LOG_FIELDS_SQL}) WHERE status IN (200, 304) AND regexp_matches(request, '^GET /item/[0-9]{{1,18}}[ ?]') GROUP BY 1
+), s AS (SELECT item_id, COUNT(*) AS n_sales, SUM(amount) AS total FROM ({VALID_SALES_SQL}) GROUP BY 1)
+SELECT item_id, COALESCE(n_views, 0) AS n_views, COALESCE(n_sales, 0) AS n_sales, CAST(COALESCE(total, 0) AS DECIMAL(22,2)) AS total
+FROM v FULL JOIN s USING (item_id)
+"""
+
+
+def item_views_and_sales(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Page views of each item in the web log beside its sales; either may be 0."""
+    item = F.regexp_extract("request", r"^GET /item/([0-9]{1,18})[ ?]", 1).try_cast("bigint").alias("item_id")
+    seen = access_log_fields(spark, data_dir).where(F.col("status").isin(200, 304)).select(item).where(F.col("item_id").isNotNull())
+    views = seen.groupBy("item_id").agg(F.count(F.lit(1)).alias("n_views"))
+    sold = _sales(spark, data_dir).groupBy("item_id").agg(F.count(F.lit(1)).alias("n_sales"), F.sum("amount").alias("total"))
+    return views.join(sold, "item_id", "full").select(
+        "item_id", F.coalesce("n_views", F.lit(0)).alias("n_views"), F.coalesce("n_sales", F.lit(0)).alias("n_sales"),
+        F.coalesce("total", F.lit(0)).cast(TOTAL_TYPE).alias("total"),
+    )
+
+
+SHOPPER_RETENTION_SQL = f"""
+WITH d AS (
+  SELECT DISTINCT customer_id, TRY_CAST(regexp_extract(file_name, '([0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}})', 1) AS DATE) AS day FROM ({VALID_SALES_SQL})
+), f AS (SELECT *, MIN(day) OVER (PARTITION BY customer_id) AS first_day FROM d WHERE day IS NOT NULL),
+c AS (SELECT first_day, CAST(day - first_day AS INTEGER) AS days_later, COUNT(*) AS n_customers FROM f GROUP BY 1, 2)
+SELECT *, MAX(n_customers) FILTER (WHERE days_later = 0) OVER (PARTITION BY first_day) AS cohort_size FROM c
+"""
+
+
+def shopper_retention(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many customers of each first purchase day buy again on each later day, beside the number that started that day."""
+    day = F.regexp_extract("file_name", r"([0-9]{4}-[0-9]{2}-[0-9]{2})", 1).try_cast("date")
+    days = _sales(spark, data_dir).select("customer_id", day.alias("day")).where(F.col("day").isNotNull()).distinct()
+    first = days.withColumn("first_day", F.min("day").over(Window.partitionBy("customer_id")))
+    later = first.groupBy("first_day", F.datediff("day", "first_day").alias("days_later")).agg(F.count(F.lit(1)).alias("n_customers"))
+    start = F.max(F.when(F.col("days_later") == 0, F.col("n_customers"))).over(Window.partitionBy("first_day"))
+    return later.withColumn("cohort_size", start)

@@ -77,6 +77,14 @@ def read_parquet(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
+def read_placed_lines(spark: SparkSession, path: str, place: str = "place") -> DataFrame:
+    """Text lines with a sortable ``place``: by file name, then by position in the file, however the files are split."""
+    # Ids rise within a task, and a task reads each piece of a file from its start.
+    return spark.read.text(path).select(
+        "value", F.struct("_metadata.file_path", "_metadata.file_block_start", F.monotonically_increasing_id().alias("id")).alias(place)
+    )
+
+
 def write_orc(df: DataFrame, path: str) -> None:
     df.write.orc(path)
 

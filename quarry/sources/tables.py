@@ -22,8 +22,12 @@ def save_bucketed(
     """Saves a Parquet catalog table, partitioned, bucketed and sorted as asked.
 
     Later joins and aggregations on the bucket column read it without a
-    shuffle when both sides share the bucketing.
+    shuffle when both sides share the bucketing.  With ``partition_by`` the rows
+    of a partition's bucket are first brought together, so the number of files
+    does not grow with the number of tasks.
     """
+    if partition_by and bucket_by:
+        df = df.hint("rebalance", *partition_by, bucket_by)
     w = df.write.mode(mode).format("parquet")
     if partition_by:
         w = w.partitionBy(*partition_by)

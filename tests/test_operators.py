@@ -91,12 +91,11 @@ def test_team_graph(spark):
 
 
 def test_zip_and_collect(spark):
-    keys = spark.createDataFrame([(i, k) for i, k in enumerate([1, 1, 2, 2, 2, 1, 2, 2, 2])], "pos long, key long")
-    names = ["dog", "cat", "gnu", "salmon", "rabbit", "turkey", "wolf", "bear", "bee"]
-    vals = spark.createDataFrame([(i, n) for i, n in enumerate(names)], "p2 long, name string")
-    zipped = relational.zip_rows(keys, vals, ["pos"], ["p2"])
-    got = {r.key: r.items for r in relational.collect_by_key(zipped, "key", "name").collect()}
-    assert got[1] == ["cat", "dog", "turkey"] and len(got[2]) == 6
+    shelves = spark.createDataFrame([(0, 30), (1, 10), (2, 30), (3, 20), (4, 10)], "pos long, shelf long")
+    tools = spark.createDataFrame(list(enumerate(["saw", "file", "drill", "plane", "clamp"])), "p2 long, tool string")
+    zipped = relational.zip_rows(shelves, tools, ["pos"], ["p2"])
+    got = {r.shelf: r.items for r in relational.collect_by_key(zipped, "shelf", "tool").collect()}
+    assert got == {10: ["clamp", "file"], 20: ["plane"], 30: ["drill", "saw"]}
 
 
 def test_small_matrix_statistics(spark):
