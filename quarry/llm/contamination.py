@@ -174,6 +174,13 @@ def with_verdict(found: DataFrame) -> DataFrame:
     )
 
 
+def keep_clean(docs: DataFrame, benchmark: DataFrame, text: str = "text") -> DataFrame:
+    """The documents that do not count as contaminated, unchanged."""
+    own = {c: "_text" if c == text else f"_own{i}" for i, c in enumerate(docs.columns)}
+    found = with_verdict(find_contamination(docs.toDF(*own.values()), benchmark, "_text"))
+    return found.where(~F.col("contaminated")).select(*[F.col(made).alias(c) for c, made in own.items()])
+
+
 def document_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
     """Benchmark words and items found in every document, and whether it counts as contaminated."""
     docs = table(spark, data_dir, "documents").select("doc_id", "text")

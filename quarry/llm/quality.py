@@ -120,8 +120,11 @@ def learn(statistics_of: DataFrame, labels: DataFrame, key: str = "doc_id", fold
 def keep_good(docs: DataFrame, labels: DataFrame, key: str = "doc_id", text: str = "text", least: float = 0.5) -> DataFrame:
     """The documents whose quality score is at least ``least``, unchanged; the model learns from ``labels``."""
     model = learn(cut_lineage(document_statistics(docs, text, keep=[key])), labels, key)
-    scored = score(document_statistics(docs.drop("score"), text), model)
-    return docs.select("*") if model is None else scored.where(F.col("score") >= least).select(*[f"`{c}`" for c in docs.columns])
+    if model is None:
+        return docs.select("*")
+    own = {c: "_text" if c == text else f"_own{i}" for i, c in enumerate(docs.columns)}
+    scored = score(document_statistics(docs.toDF(*own.values()), "_text"), model)
+    return scored.where(F.col("score") >= least).select(*[F.col(made).alias(c) for c, made in own.items()])
 
 
 def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -142,9 +142,10 @@ def redact(docs: DataFrame, text: str = "text", mark: str = "<secret>") -> DataF
     def rest(state: Column) -> Column:
         return F.concat(state["out"], F.substring(text, state["at"].cast("int") + 1, F.length(text)))
 
-    found = find_secrets(docs, text)
+    own = {c: text if c == text else f"_own{i}" for i, c in enumerate(docs.columns)}
+    found = find_secrets(docs.toDF(*own.values()), text)
     clean = F.when(F.size("secrets") > 0, F.aggregate("secrets", start, add, rest)).otherwise(F.col(text))
-    return found.withColumn(text, clean).select(*[f"`{c}`" for c in docs.columns])
+    return found.select(*[(clean if c == text else F.col(made)).alias(c) for c, made in own.items()])
 
 
 def document_secrets(spark: SparkSession, data_dir: str) -> DataFrame:

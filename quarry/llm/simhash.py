@@ -154,16 +154,17 @@ def link_fingerprints(distinct: DataFrame, distance: int = 3) -> DataFrame:
 
 
 def near_copy_groups(docs: DataFrame, key: str = "doc_id", distance: int = 3) -> DataFrame:
-    """``(fingerprint, component_id)`` for the fingerprints of ``docs``.
+    """``(fingerprint, component_id, component, first)`` for the fingerprints of ``docs``.
 
     Fingerprints within ``distance`` bits are linked, and links chain.  The
-    group's id is the smallest key of its documents, null if none has one.
+    group's id is the smallest key of its documents, null if none has one;
+    ``first`` is the smallest key with the fingerprint itself.
     """
     distinct = cut_lineage(docs.groupBy("fingerprint").agg(F.min(key).alias("first")))
     nodes = distinct.select(F.col("fingerprint").alias("id"), "first")
     groups = cut_lineage(connected_components(nodes, link_fingerprints(distinct, distance)).join(nodes, "id"))
     least = groups.groupBy("component").agg(F.min("first").alias("component_id"))
-    return groups.join(least, "component").select(F.col("id").alias("fingerprint"), "component_id", "component")
+    return groups.join(least, "component").select(F.col("id").alias("fingerprint"), "component_id", "component", "first")
 
 
 def keep_one_of_each(docs: DataFrame, key: str = "doc_id", text: str = "text", shingle: int = 3, distance: int = 3) -> DataFrame:
@@ -172,12 +173,18 @@ def keep_one_of_each(docs: DataFrame, key: str = "doc_id", text: str = "text", s
     Rows without a key stay only where their whole group has none; of rows that
     repeat the smallest key, one stays.  Documents without words form one group.
     """
-    marked = fingerprints(docs, text, shingle)
-    prints = cut_lineage(fingerprints(docs, text, shingle, keep=[key]))
-    groups = near_copy_groups(prints, key, distance).select("fingerprint", F.col("component").alias("_group"))
-    order = Window.partitionBy("_group").orderBy(F.col(key).asc_nulls_last())
-    chosen = marked.join(groups, "fingerprint").withColumn("_place", F.row_number().over(order)).where("_place = 1")
-    return chosen.select(*[f"`{c}`" for c in docs.columns])
+    # The caller's columns get names that cannot meet those made here.
+    own = {c: "_key" if c == key else "_text" if c == text else f"_own{i}" for i, c in enumerate(docs.columns)}
+    rows = docs.toDF(*own.values())
+    prints = cut_lineage(fingerprints(rows, "_text", shingle, keep=["_key"]))
+    # One key and fingerprint of each group is chosen first, so that copies are dropped before any text moves to another task's group.
+    groups = near_copy_groups(prints, "_key", distance).where(F.col("first").eqNullSafe(F.col("component_id")))
+    chosen = groups.groupBy("component", "component_id").agg(F.min("fingerprint").alias("_print"))
+    marked = fingerprints(rows, "_text", shingle)
+    same = (F.col("fingerprint") == F.col("_print")) & F.col("_key").eqNullSafe(F.col("component_id"))
+    order = Window.partitionBy("component").orderBy("_key")
+    left = marked.join(chosen, same).withColumn("_place", F.row_number().over(order)).where("_place = 1")
+    return left.select(*[F.col(made).alias(c) for c, made in own.items()])
 
 
 def document_near_copies(spark: SparkSession, data_dir: str) -> DataFrame:

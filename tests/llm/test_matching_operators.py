@@ -41,6 +41,16 @@ def test_one_document_of_each_group_stays(spark, odd_dir):
     assert kept.count() == len(set(_groups(sorted(set(prints)), 3).values()))
 
 
+def test_the_first_copy_stays_with_all_its_columns(spark):
+    # Made-up rows: copies, a repeated key, rows without a key, and columns named like those that the operator adds.
+    same, other = "one two three four five six", "completely different words stand in this text"
+    rows = [(3, same, "c", 1), (2, same, "b", 2), (2, same, "b", 2), (None, same, "n", 3), (None, other, "m", 4), (None, other, "m", 4), (7, None, "e", 5), (8, "", "f", 6)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, fingerprint string, component int")
+    kept = simhash.keep_one_of_each(docs)
+    assert kept.columns == docs.columns
+    assert sorted(map(tuple, kept.collect()), key=str) == [(2, same, "b", 2), (7, None, "e", 5), (None, other, "m", 4)]
+
+
 def test_near_copies_of_an_empty_table(spark):
     assert simhash.keep_one_of_each(spark.createDataFrame([], "doc_id long, text string")).count() == 0
 
