@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarry.llm.byte_bpe import encode, ranks_of
-from quarry.llm.contamination import find_contamination, with_verdict
+from quarry.llm.contamination import keep_clean
 from quarry.llm.quality import keep_good
 from quarry.llm.secret_scan import redact
 from quarry.llm.simhash import keep_one_of_each
@@ -30,8 +30,7 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> Dat
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Leaves out documents of which at least one word in twenty stands in a benchmark passage."""
-    found = with_verdict(find_contamination(docs, table(spark, data_dir, "benchmark")))
-    return found.where(~F.col("contaminated")).select(*docs.columns)
+    return keep_clean(docs, table(spark, data_dir, "benchmark"))
 
 
 def redact_secrets(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
