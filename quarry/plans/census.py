@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from quarry.functions.columns import format_rows, trimmed
 from quarry.operators.relational import filter_between
 from quarry.reporting import report
-from quarry.session import table
+from quarry.session import cut_lineage, table
 
 CATEGORICAL = ("workclass", "education", "marital_status", "occupation", "relationship", "race", "sex", "native_country")
 NUMERIC = ("age", "fnlwgt", "capital_gain", "capital_loss", "hours_per_week")
@@ -131,22 +131,29 @@ def census_label_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
 # --- income models -------------------------------------------------------------------
 
 INDICATORS = ("workclass", "education", "marital_status", "occupation", "relationship", "race", "native_country")
+#: Rows of features that one task holds; a row takes about a kilobyte.
+TASK_ROWS = 100_000
 
 
 def income_features(spark: SparkSession, data_dir: str, seed: int = 42) -> DataFrame:
     """``(person_id, part, label, features)``: cleaned census rows with the five
     numeric columns, one indicator per category value of seven columns (none
-    dropped) and sex as its frequency code; a seeded 80/20 split by person."""
+    dropped) and sex as its frequency code; a seeded 80/20 split by person.
+
+    Rows are dealt out evenly and stay there: the categories go to them, as most
+    rows share one country or race, which a shuffle by value would put into one task."""
     from quarry.operators.features import assemble_features, one_hot
     from quarry.operators.sampling import random_split
 
     cleaned, counts = clean_census(table(spark, data_dir, "census"))
-    codes = code_categories(counts)
-    sizes = {r["column_name"]: r["n"] for r in codes.groupBy("column_name").agg(F.count(F.lit(1)).alias("n")).collect()}
-    rows = cleaned.withColumn("label", income_label())
+    codes = cut_lineage(code_categories(counts))
+    columns = codes.groupBy("column_name").agg(F.count(F.lit(1)).alias("values"), F.sum("n").alias("rows")).collect()
+    sizes = {r["column_name"]: r["values"] for r in columns}
+    tasks = max([spark.sparkContext.defaultParallelism, *[r["rows"] // TASK_ROWS + 1 for r in columns]])
+    rows = cleaned.withColumn("label", income_label()).select("person_id", "label", *NUMERIC, *CATEGORICAL).repartition(tasks)
     for c in CATEGORICAL:
         dictionary = codes.where(F.col("column_name") == c).select(F.col("value").alias(c), F.col("code").alias(f"{c}_code"))
-        rows = rows.join(dictionary, c, "left")
+        rows = rows.join(F.broadcast(dictionary), c, "left")
     rows = rows.withColumns({f"{c}_hot": one_hot(rows, f"{c}_code", sizes[c]) for c in INDICATORS})
     cols = list(NUMERIC) + [f"{c}_hot" for c in INDICATORS] + ["sex_code"]
     feats = rows.select("person_id", "label", *cols)

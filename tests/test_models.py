@@ -33,6 +33,22 @@ def test_income_model(spark, sf001):
     assert _acc(rows) > _majority_rate([r.label for r in rows])
 
 
+def test_income_features_lie_evenly_when_most_people_share_their_categories(spark, tmp_path):
+    # Made-up people, all but a few of one country and race.
+    people = spark.range(4000).select(
+        F.col("id").alias("person_id"), *[F.lit(1.0).alias(c) for c in census.NUMERIC],
+        *[F.when(F.col("id") < 20, F.lit("b")).otherwise("a").alias(c) for c in census.CATEGORICAL], F.lit("<=50K").alias("income"),
+    )
+    people.write.parquet(f"{tmp_path}/census.parquet")
+    limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        sizes = [r["count"] for r in census.income_features(spark, str(tmp_path)).groupBy(F.spark_partition_id()).count().collect()]
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
+    assert sum(sizes) == 4000 and max(sizes) <= 2 * 4000 / spark.sparkContext.defaultParallelism
+
+
 def test_threshold_curves(spark, sf001):
     rows = sorted(census.census_threshold_curves(spark, sf001).collect(), key=lambda r: r.threshold)
     assert len(rows) == 11
