@@ -67,6 +67,14 @@ def test_linear_svm(spark, sf001):
     assert _acc(rows) > _majority_rate([r.label for r in rows])
 
 
+def test_folds_hold_only_labels_and_vectors(spark, monkeypatch):
+    from quarry.operators import models
+
+    monkeypatch.setattr(models.CrossValidator, "fit", lambda self, rows: rows)
+    people = spark.createDataFrame([(1, 0.0, [1.0, 2.0])], "person_id long, label double, features array<double>")
+    assert models.cross_validate(people, [0.1])[0].columns == ["label", "fvec"]
+
+
 def test_cross_validation(spark, sf001):
     rows = census.census_cross_validation(spark, sf001).collect()
     assert len(rows) == 7 and sum(r.chosen for r in rows) == 1
