@@ -5,6 +5,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterator, Sequence
 
+import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -114,17 +115,21 @@ def _fold_stock(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState)
         n, mx, last, last_at = state.get
     else:
         n, mx, last, last_at = 0, None, None, None
+    # Most groups are a few rows, for which sorting a frame would take far longer than the fold itself.
     for pdf in batches:
         n += len(pdf)
-        closes = pdf.dropna(subset=["close"])
-        if len(closes):
-            bmax = float(closes["close"].max())
+        close, when = pdf["close"].to_numpy(float), pdf["received_at"].to_numpy()
+        known = ~np.isnan(close)
+        if known.any():
+            close, when = close[known], when[known]
+            bmax = float(close.max())
             mx = bmax if mx is None or bmax > mx else mx
-            top = closes.sort_values(["received_at", "close"]).iloc[-1]
-            at = pd.Timestamp(top["received_at"])
+            latest = when.max()  # not a time if any is missing
+            top = float(close[np.isnat(when) if np.isnat(latest) else when == latest].max())
+            at = pd.Timestamp(latest)
             prev = pd.Timestamp(last_at) if last_at is not None else None
-            if prev is None or at > prev or (at == prev and float(top["close"]) > last):
-                last, last_at = float(top["close"]), at.to_pydatetime()
+            if prev is None or at > prev or (at == prev and top > last):
+                last, last_at = top, at.to_pydatetime()
     state.update((n, mx, last, last_at))
     yield pd.DataFrame({"stock": [key[0]], "n_ticks": [n], "max_close": [mx], "last_close": [last]})
 

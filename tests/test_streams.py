@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+import pandas as pd
 import pytest
 
 from quarry.plans import online, sales_stream, streams
+from quarry.streaming import operators
 from tests.oracle import assert_same, duck
 
 CASES = [
@@ -75,3 +77,19 @@ def test_digit_lines_are_scored_once_and_well(spark, sf001):
     assert abs(len(rows) - 0.4 * len(labels)) < 5 * (0.24 * len(labels)) ** 0.5
     assert all(labels[r.digit_id] == r.label for r in rows)
     assert sum(r.label == r.prediction for r in rows) >= 0.85 * len(rows)
+
+
+def test_stock_fold_takes_the_latest_and_highest_close_without_sorting_frames(monkeypatch):
+    class State:
+        exists, get = False, None
+
+        def update(self, new):
+            self.exists, self.get = True, new
+
+    monkeypatch.delattr(pd.DataFrame, "sort_values")
+    state, day = State(), pd.Timestamp("2026-03-02")
+    first = pd.DataFrame({"close": [9.0, 2.0, 3.0, None], "received_at": [day, *[day + pd.Timedelta("1s")] * 2, day + pd.Timedelta("2s")]})
+    late = pd.DataFrame({"close": [4.0, None], "received_at": [day, day]})
+    for frame in (first, late):
+        (out,) = operators._fold_stock(("A",), iter([frame]), state)
+    assert out.to_dict("records") == [{"stock": "A", "n_ticks": 6, "max_close": 9.0, "last_close": 3.0}]
