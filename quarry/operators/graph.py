@@ -415,18 +415,20 @@ def core_numbers(vertices: DataFrame, edges: DataFrame) -> DataFrame:
     neighbours, every vertex lowers its value to the largest h such that h of its
     neighbours have at least h, until none changes.  Neighbours are counted per
     value before the shuffle, so a hub costs a row for each value around it.
+    The values of a round are joined by merging: sent whole to every task, they
+    would pass through the driver once more in each round.
     """
     both = cut_lineage(_both_ways(_undirected(edges)).repartition("v"))
     degree = both.groupBy(F.col("v").alias("id")).agg(F.count(F.lit(1)).alias("neighbours"))
     state = stored(degree.select("id", "neighbours", F.col("neighbours").alias("core"), F.lit(True).alias("changed")))
     levels = Window.partitionBy("u").orderBy(F.desc("level"))
     while not state.where("changed").isEmpty():
-        around = both.join(state.select(F.col("id").alias("v"), F.col("core").alias("level")), "v")
+        around = both.join(state.select(F.col("id").alias("v"), F.col("core").alias("level")).hint("merge"), "v")
         counted = around.groupBy("u", "level").agg(F.count(F.lit(1)).alias("n"))
         reach = counted.select("u", F.least("level", F.sum("n").over(levels)).alias("h")).groupBy("u").agg(F.max("h").alias("h"))
-        state = stored(state.join(reach.withColumnRenamed("u", "id"), "id").select(
+        state = stored(state.join(reach.withColumnRenamed("u", "id").hint("merge"), "id").select(
             "id", "neighbours", F.least("core", "h").alias("core"), (F.col("h") < F.col("core")).alias("changed")
         ))
-    return vertices.select("id").join(state, "id", "left").select(
+    return vertices.select("id").join(state.hint("merge"), "id", "left").select(
         "id", F.coalesce("neighbours", F.lit(0)).alias("neighbours"), F.coalesce("core", F.lit(0)).cast("int").alias("core")
     )

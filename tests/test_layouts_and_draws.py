@@ -150,3 +150,12 @@ def test_simulated_risk_is_near_the_exact_one_for_a_single_day(spark, sf001):
     for r in market.stock_fall_risk(spark, sf001, fall=0.02, days=1).collect():
         if r.deviation > 0:
             assert abs(r.risk - statistics.NormalDist(r.mean_return, r.deviation).cdf(math.log(0.98))) < 0.03
+
+
+def test_core_numbers_send_no_table_through_the_driver(spark, monkeypatch):
+    plans, stored = [], graph.stored
+    monkeypatch.setattr(graph, "stored", lambda df: plans.append(df) or stored(df))
+    edges = spark.createDataFrame([(1, 2), (2, 3), (1, 3), (3, 4)], "src long, dst long")
+    found = graph.core_numbers(spark.range(1, 6), edges)
+    assert {r.id: r.core for r in found.collect()} == {1: 2, 2: 2, 3: 2, 4: 1, 5: 0}
+    assert len(plans) > 1 and not any("Broadcast" in df._jdf.queryExecution().executedPlan().toString() for df in [*plans, found])
