@@ -34,6 +34,8 @@ UNIT_COUNT = 100
 #: Least share of the training tokens for a word whose count goes to every task.
 SENT_SHARE = 2e-7
 CLASSES = 32
+#: Units looked at together; what is worked out for so many fits in a processor's cache.
+BLOCK = 64
 #: Counts taken from every known word for the unknown words of its class.
 DISCOUNT = 0.6
 #: Bytes of text that a task takes apart at once.
@@ -172,16 +174,23 @@ def likelihood(between: np.ndarray) -> float:
     return float(_gain(between).sum() - _gain(between.sum(0)).sum() - _gain(between.sum(1)).sum())
 
 
-def class_pairs(pairs: DataFrame, of: np.ndarray, classes: int) -> np.ndarray:
-    """How often each class follows each other one."""
+def class_pairs(pairs: DataFrame, of: np.ndarray, between: np.ndarray, choices: list[np.ndarray]) -> list[np.ndarray]:
+    """How often each class follows each other one under each of ``choices``, if it does ``between`` times under ``of``."""
+    classes = len(between)
+    moving = np.any([c != of for c in choices], axis=0)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         side, other, n = _unpacked(batches)
-        first = side % 2 == 0
-        at = of[side[first] // 2] * classes + of[other[first]]
-        yield pa.RecordBatch.from_pydict({"n": [np.bincount(at, n[first], classes**2).astype(float).tolist()]})
+        unit = side // 2
+        changed = (side % 2 == 0) & (moving[unit] | moving[other])
+        unit, other, n = unit[changed], other[changed], n[changed]
+        then = [np.bincount(c[unit] * classes + c[other], n, classes**2) for c in (of, *choices)]
+        yield pa.RecordBatch.from_pydict({"n": [(t - then[0]).tobytes() for t in then[1:]], "choice": np.arange(len(choices))})
 
-    return sum((np.array(r.n) for r in pairs.mapInArrow(count, "n array<double>").toLocalIterator()), np.zeros(classes**2)).reshape(classes, classes)
+    found = [between.copy() for _ in choices]
+    for part in pairs.mapInArrow(count, "n binary, choice bigint").toArrow().to_pylist():
+        found[part["choice"]] += np.frombuffer(part["n"]).reshape(classes, classes)
+    return found
 
 
 def best_moves(after: np.ndarray, before: np.ndarray, own: np.ndarray, old: np.ndarray, between: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -197,7 +206,8 @@ def best_moves(after: np.ndarray, before: np.ndarray, own: np.ndarray, old: np.n
     rest[i, old] -= alone_after
     rest[i, :, old] -= alone_before
     rest[i, old, old] -= own[:, 0]
-    bare = _gain(rest)
+    bare = np.repeat(_gain(between)[None], len(old), 0)
+    bare[i, old], bare[i, :, old] = _gain(rest[i, old]), _gain(rest[i, :, old])
     # Row k: what follows class k more often once the unit is in it.
     to = alone_after[:, None, :] + np.eye(len(between)) * (alone_before + own)[:, :, None]
     columns = _gain(rest + alone_before[:, :, None]) - bare
@@ -211,50 +221,51 @@ def best_moves(after: np.ndarray, before: np.ndarray, own: np.ndarray, old: np.n
 
 
 def _improved(rows: tuple[np.ndarray, np.ndarray, np.ndarray], of: np.ndarray, between: np.ndarray, least: float) -> tuple[np.ndarray, float]:
-    """The classes once no move of the units in ``rows`` is of use while all others stay, and what that adds.
+    """The classes after each unit in ``rows`` was moved where that is of use while all others stay, and what that adds.
 
+    ``rows`` are in the order of their sides, as :func:`unit_pairs` leaves them.
     Units are looked at block by block.  Where the moves of a block spoil each
     other, half of them are made, the best first, and so on down to the best alone.
     """
-    side, other, n = (r[np.argsort(rows[0], kind="stable")] for r in rows)
+    side, other, n = rows
     unit, second = side // 2, side % 2
     units, begins = np.unique(unit, return_index=True)
-    bounds = [*begins[::256].tolist(), len(unit)]
-    classes, before, moving = len(between), likelihood(between), True
+    bounds = [*begins[::BLOCK].tolist(), len(unit)]
+    classes, before = len(between), likelihood(between)
     now = before
-    while moving:
-        moving = False
-        for own, a, b in zip(range(0, len(units), 256), bounds, bounds[1:]):
-            us, u, o, c, s = units[own : own + 256], unit[a:b], other[a:b], n[a:b], second[a:b]
-            place, itself = np.searchsorted(us, u), (u == o) & (s == 0)
-            near = np.bincount((2 * place + s) * classes + of[o], c, 2 * classes * len(us)).reshape(-1, 2, classes)
-            new, gain = best_moves(near[:, 0], near[:, 1], np.bincount(place[itself], c[itself], len(us)), of[us], between)
-            order = np.argsort(-gain, kind="stable")[: int((gain > least).sum())]
-            while len(order):
-                moved = of.copy()
-                moved[us[order]] = new[order]
-                # A pair of two moved units stands in the rows of both, and counts with its first.
-                changed = (moved[u] != of[u]) & ((s == 0) | (moved[o] == of[o]))
-                u_, o_, c_, first = u[changed], o[changed], c[changed], s[changed] == 0
-                at = [np.where(first, k[u_], k[o_]) * classes + np.where(first, k[o_], k[u_]) for k in (of, moved)]
-                then = between + (np.bincount(at[1], c_, classes**2) - np.bincount(at[0], c_, classes**2)).reshape(classes, classes)
-                if likelihood(then) > now + least:
-                    of, between, now, moving = moved, then, likelihood(then), True
-                    break
-                order = order[: len(order) // 2]
+    for own, a, b in zip(range(0, len(units), BLOCK), bounds, bounds[1:]):
+        us, u, o, c, s = units[own : own + BLOCK], unit[a:b], other[a:b], n[a:b], second[a:b]
+        place, itself = np.searchsorted(us, u), (u == o) & (s == 0)
+        near = np.bincount((2 * place + s) * classes + of[o], c, 2 * classes * len(us)).reshape(-1, 2, classes)
+        new, gain = best_moves(near[:, 0], near[:, 1], np.bincount(place[itself], c[itself], len(us)), of[us], between)
+        order = np.argsort(-gain, kind="stable")[: int((gain > least).sum())]
+        while len(order):
+            moved = of.copy()
+            moved[us[order]] = new[order]
+            # A pair of two moved units stands in the rows of both, and counts with its first.
+            changed = (moved[u] != of[u]) & ((s == 0) | (moved[o] == of[o]))
+            u_, o_, c_, first = u[changed], o[changed], c[changed], s[changed] == 0
+            at = [np.where(first, k[u_], k[o_]) * classes + np.where(first, k[o_], k[u_]) for k in (of, moved)]
+            then = between + (np.bincount(at[1], c_, classes**2) - np.bincount(at[0], c_, classes**2)).reshape(classes, classes)
+            if likelihood(then) > now + least:
+                of, between, now = moved, then, likelihood(then)
+                break
+            order = order[: len(order) // 2]
     return of, now - before
 
 
 def exchange_classes(pairs: DataFrame, counts: np.ndarray, classes: int = CLASSES) -> tuple[np.ndarray, np.ndarray]:
     """The class of each unit, and how often each class follows each other one, once no move of a unit is of use.
 
-    In a sweep every task moves its own units until that no longer helps.  Where
-    tasks spoil each other's moves, those of the better half of them are made,
-    and so on down to the best task alone.
+    In a sweep every task goes through its own units once.  Going on until none of
+    them moves would only fit them to classes that other tasks change.  Where tasks spoil each other's moves, those of the better half of them are made,
+    and so on down to the best task alone; one job tries all these choices.
     """
-    of = np.empty(len(counts), np.int64)
-    of[np.argsort(-counts, kind="stable")] = np.minimum(np.arange(len(counts)), classes - 1)
-    between = class_pairs(pairs, of, classes)
+    start = np.empty(len(counts), np.int64)
+    start[np.argsort(-counts, kind="stable")] = np.minimum(np.arange(len(counts)), classes - 1)
+    of, between = np.zeros_like(start), np.zeros((classes, classes))
+    between[0, 0] = counts.sum()  # every token follows one other
+    [between], of = class_pairs(pairs, of, between, [start]), start
     least = 1e-12 * float(_gain(between.sum())) + 1e-9  # less than this is rounding
     while True:
 
@@ -265,18 +276,18 @@ def exchange_classes(pairs: DataFrame, counts: np.ndarray, classes: int = CLASSE
 
         found = pairs.mapInArrow(look, "unit bigint, class bigint, gain double").toArrow()
         unit, new, gain = (found[c].to_numpy() for c in ("unit", "class", "gain"))
-        while len(unit):
-            moved = of.copy()
-            moved[unit] = new
-            then = class_pairs(pairs, moved, classes)
-            gains = np.unique(gain)
-            if len(gains) == 1 or likelihood(then) > likelihood(between) + least:
-                break
-            better = gain >= gains[-(len(gains) // 2)]
-            unit, new, gain = unit[better], new[better], gain[better]
         if not len(unit):
             return of, between
-        of, between = moved, then
+        gains, choices = np.unique(gain), []
+        while len(gains):
+            made = gain >= gains[0]
+            choices.append(of.copy())
+            choices[-1][unit[made]] = new[made]
+            gains = gains[-(len(gains) // 2) :] if len(gains) > 1 else []
+        tried = class_pairs(pairs, of, between, choices)
+        # The best task alone always improves on what was.
+        best = next((i for i, t in enumerate(tried) if likelihood(t) > likelihood(between) + least), -1)
+        of, between = choices[best], tried[best]
 
 
 @dataclass(frozen=True)
