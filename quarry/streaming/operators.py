@@ -7,7 +7,7 @@ from collections.abc import Callable, Iterator, Sequence
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
@@ -63,25 +63,33 @@ def pane_token_counts(texts: DataFrame, time_col: str, slide: str, col: str = "t
 def panes_to_windows(panes: DataFrame, window: str, slide: str) -> DataFrame:
     """Sliding-window counts from pane counts: window ``[s, s + window)`` sums the panes starting in it.
 
-    Each distinct (pane, token) row is spread over the ``window / slide``
-    windows that cover it once, after the stream, instead of every token
-    occurrence being copied into every window inside the stream.
+    A pane adds its count from the first window that covers it and takes it off
+    after the last.  The running sum of a token is its count in every window up
+    to the next change, so windows are written out as they come and never held
+    or shuffled.  Long spans of time are summed apart, which deals out frequent tokens.
     """
     w, s = _seconds(window), _seconds(slide)
     if w % s:
         raise ValueError("the window must be a whole number of slides")
+    span = 1000 * w
     pane = F.unix_seconds(F.col("pane_start"))
-    starts = F.sequence(pane - F.lit(w - s), pane, F.lit(s))
-    spread = panes.select(F.explode(starts).alias("_s"), "word", "n")
-    counts = spread.groupBy("_s", "word").agg(F.sum("n").alias("n"))
+    covered = panes.select("word", "n", (pane - F.lit(w - s)).alias("_from"), (pane + F.lit(s)).alias("_to"))
+    spans = F.sequence(F.floor(F.col("_from") / span), F.floor((F.col("_to") - 1) / span))
+    parts = covered.select("*", F.explode(spans).alias("_span"))
+    begin = F.struct(F.greatest("_from", F.col("_span") * span).alias("at"), F.col("n").alias("change"))
+    end = F.struct(F.least("_to", (F.col("_span") + 1) * span).alias("at"), (-F.col("n")).alias("change"))
+    changes = parts.select("word", "_span", F.explode(F.array(begin, end)).alias("_c")).select("word", "_span", "_c.*")
+    order = Window.partitionBy("word", "_span").orderBy("at")
+    sums = changes.select("word", "at", F.sum("change").over(order).alias("n"), F.lead("at").over(order).alias("_next"))
+    counts = sums.where((F.col("n") > 0) & (F.col("_next") > F.col("at"))).select(
+        F.explode(F.sequence("at", F.col("_next") - s, F.lit(s).cast("bigint"))).alias("_s"), "word", "n"
+    )
     return counts.select(F.timestamp_seconds("_s").alias("window_start"), F.timestamp_seconds(F.col("_s") + w).alias("window_end"),
                          "word", F.col("n").cast("bigint").alias("n"))
 
 
 def top_per_window(counts: DataFrame, k: int = 10, key: str = "word") -> DataFrame:
     """Top ``k`` tokens per window by count (ties by token) and the window's distinct tokens."""
-    from pyspark.sql import Window
-
     w = Window.partitionBy("window_start").orderBy(F.col("n").desc(), F.col(key).asc())
     distinct = Window.partitionBy("window_start")
     ranked = counts.withColumn("rank", F.row_number().over(w).cast("int")).withColumn("distinct_tags", F.count(F.lit(1)).over(distinct))

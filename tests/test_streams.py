@@ -2,8 +2,12 @@
 
 from __future__ import annotations
 
+import random
+from collections import Counter
+
 import pandas as pd
 import pytest
+from pyspark.sql import functions as F
 
 from quarry.plans import online, sales_stream, streams
 from quarry.streaming import operators
@@ -93,3 +97,19 @@ def test_stock_fold_takes_the_latest_and_highest_close_without_sorting_frames(mo
     for frame in (first, late):
         (out,) = operators._fold_stock(("A",), iter([frame]), state)
     assert out.to_dict("records") == [{"stock": "A", "n_ticks": 6, "max_close": 9.0, "last_close": 3.0}]
+
+
+def test_sliding_windows_are_summed_without_being_gathered(spark):
+    draw = random.Random(4)
+    # Made-up panes: one token in most of them, rare ones, a pane counted in two rows; 60,000 seconds begin a new span.
+    panes = [("often", 2 * draw.randrange(29_900, 30_100), draw.randint(1, 9)) for _ in range(300)]
+    panes += [(f"rare{i % 7}", 2 * draw.randrange(-100, 90_000), 1) for i in range(60)]
+    expected: Counter = Counter()
+    for word, pane, n in panes:
+        for start in range(pane - 58, pane + 1, 2):
+            expected[start, start + 60, word] += n
+    rows = spark.createDataFrame(panes, "word string, pane long, n long").select(F.timestamp_seconds("pane").alias("pane_start"), "word", "n")
+    found = operators.panes_to_windows(rows, "60 seconds", "2 seconds")
+    got = found.select(F.unix_seconds("window_start"), F.unix_seconds("window_end"), "word", "n").collect()
+    assert len(got) == len(expected) and {tuple(r)[:3]: r.n for r in got} == expected
+    assert "Aggregate" not in found._jdf.queryExecution().executedPlan().toString()
