@@ -14,19 +14,19 @@ go to the tasks with their counts; the others are joined to theirs.
 
 from __future__ import annotations
 
-from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
 from itertools import chain
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import xxhash
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quarry.llm.batches import fold_of, give_back_memory, slices, texts
+from quarry.llm.batches import fold_of, give_back_memory, slices
 from quarry.session import cut_lineage, table
 
 #: Least number of training tokens in a unit of the clustering.
@@ -34,14 +34,16 @@ UNIT_COUNT = 100
 #: Least share of the training tokens for a word whose count goes to every task.
 SENT_SHARE = 2e-7
 CLASSES = 32
-#: Units looked at together; what is worked out for so many fits in a processor's cache.
-BLOCK = 64
+#: Units looked at together, and those whose moves are worked out exactly at once, which fits in a processor's cache.
+BLOCK, EXACT = 256, 64
+#: Units that are moved one after the other between two sweeps.
+SETTLED = 1000
 #: Counts taken from every known word for the unknown words of its class.
 DISCOUNT = 0.6
 #: Bytes of text that a task takes apart at once.
-LOT = 2_000_000
-#: Distinct words, and pairs of words, that a task gathers before it passes them on.
-GATHERED, PAIRS = 300_000, 3_000_000
+LOT = 8_000_000
+#: Pairs of words that a task gathers before it passes them on.
+PAIRS = 3_000_000
 #: The token after the last word; no word can equal it.
 END = b"\n"
 
@@ -54,21 +56,29 @@ def words(text: str) -> list[bytes]:
 def _small(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """The rows in batches whose words fit in little memory, which is given back after the last."""
     for batch in batches:
-        yield from slices(batch, LOT)
+        if len(batch):
+            yield from slices(batch, LOT)
     give_back_memory()
 
 
+def tokens(batch: pa.RecordBatch, text: str) -> tuple[pa.Array, np.ndarray, np.ndarray]:
+    """Distinct words of a batch, the place of every token among them, and the number of tokens of each text; as :func:`words` has them."""
+    column = batch.column(batch.schema.get_field_index(text))
+    whole = pc.ascii_trim_whitespace(pc.ascii_lower(pc.fill_null(column.cast(pa.string()), "")))
+    # A space at the end of a text splits off an empty word, which stands for its end.
+    found = pc.ascii_split_whitespace(pc.if_else(pc.equal(whole, ""), whole, pc.binary_join_element_wise(whole, "", " ")))
+    coded = found.flatten().dictionary_encode()
+    distinct = coded.dictionary.cast(pa.binary())
+    return pc.if_else(pc.equal(distinct, b""), END, distinct), coded.indices.to_numpy(), pc.list_value_length(found).to_numpy().astype(np.int64)
+
+
 def word_counts(docs: DataFrame, text: str = "text") -> DataFrame:
     """``(word, n)`` over all documents, the end token included."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        n: Counter = Counter()
-        for batch in chain(_small(batches), [None]):
-            if batch is None or len(n) > GATHERED:
-                yield pa.RecordBatch.from_arrays([pa.array(n.keys(), pa.binary()), pa.array(n.values(), pa.int64())], ["word", "n"])
-                n.clear()
-            if batch is not None:
-                n.update(chain.from_iterable(map(words, texts(batch, text))))
+        for batch in _small(batches):
+            distinct, at, _ = tokens(batch, text)
+            yield pa.RecordBatch.from_arrays([distinct, pa.array(np.bincount(at, minlength=len(distinct)), pa.int64())], ["word", "n"])
 
     return docs.select(text).mapInArrow(count, "word binary, n bigint").groupBy("word").agg(F.sum("n").alias("n"))
 
@@ -88,7 +98,8 @@ class Units:
     def of(self, ws: list[bytes]) -> np.ndarray:
         found = self._find(self.whole, ws)
         others = np.flatnonzero(found < 0)
-        ending = self._find(self.endings, [ws[i][-3:] for i in others.tolist()])
+        last = pc.binary_slice(pa.array(ws, pa.binary()).take(pa.array(others)), -3).dictionary_encode()
+        ending = self._find(self.endings, last.dictionary.to_pylist())[last.indices.to_numpy()]
         found[others] = np.where(ending < 0, self.rest, len(self.whole) + ending)
         return found
 
@@ -104,8 +115,11 @@ class Units:
 
 def _summed(keys: list[np.ndarray], n: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
     """Distinct keys, ascending, and the sum of ``n`` for each."""
-    distinct, at = np.unique(np.concatenate(keys), return_inverse=True)
-    return distinct, np.bincount(at, np.concatenate(n), len(distinct))
+    keys, n = np.concatenate(keys), np.concatenate(n)
+    order = np.argsort(keys, kind="stable")  # quick, as the parts are in order
+    keys = keys[order]
+    first = np.flatnonzero(np.diff(keys, prepend=-1))
+    return keys[first], np.add.reduceat(n[order], first) if len(first) else n
 
 
 def unit_pairs(docs: DataFrame, units: Units, text: str = "text") -> DataFrame:
@@ -117,6 +131,7 @@ def unit_pairs(docs: DataFrame, units: Units, text: str = "text") -> DataFrame:
     """
     size = units.rest + 1
     parts = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    end = units.of([END])
 
     def packed(keys: np.ndarray, n: np.ndarray, **more: int) -> pa.RecordBatch:
         return pa.RecordBatch.from_pydict({**{c: [v] for c, v in more.items()}, "keys": [keys.tobytes()], "n": [n.tobytes()]})
@@ -128,24 +143,25 @@ def unit_pairs(docs: DataFrame, units: Units, text: str = "text") -> DataFrame:
                 pairs, n = np.unique(np.concatenate(found), return_counts=True)
                 first, second = np.divmod(pairs, size)
                 for unit, other, place in ((first, second, 0), (second, first, 1)):
-                    for part in range(parts):
-                        own = unit % parts == part
-                        yield packed((2 * unit[own] + place) * size + other[own], n[own].astype(np.float64), part=part)
+                    part_of = (unit % parts).astype(np.int16 if parts < 2**15 else np.int64)
+                    order = np.argsort(part_of, kind="stable")
+                    keys, times = ((2 * unit + place) * size + other)[order], n[order].astype(np.int32)
+                    bounds = np.searchsorted(part_of[order], np.arange(parts + 1)).tolist()
+                    for part, (a, b) in enumerate(zip(bounds, bounds[1:])):
+                        yield packed(keys[a:b], times[a:b], part=part)
                 found, total = [], 0
             if batch is not None:
-                ws = [END, *chain.from_iterable(map(words, texts(batch, text)))]
-                distinct = list(set(ws))
-                known = dict(zip(distinct, units.of(distinct).tolist()))
-                at = np.fromiter(map(known.__getitem__, ws), np.int64, len(ws))
-                found.append(at[:-1] * size + at[1:])
-                total += len(ws)
+                distinct, at, _ = tokens(batch, text)
+                unit = np.append(end, units.of(distinct.to_pylist())[at])
+                found.append(unit[:-1] * size + unit[1:])
+                total += len(at)
 
     def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         keys, n = [np.zeros(0, np.int64)], [np.zeros(0)]
         for batch in batches:
             for k, m in zip(batch.column("keys"), batch.column("n")):
                 keys.append(np.frombuffer(k.as_buffer(), np.int64))
-                n.append(np.frombuffer(m.as_buffer(), np.float64))
+                n.append(np.frombuffer(m.as_buffer(), np.int32).astype(np.float64))
                 if sum(map(len, keys[1:])) > max(PAIRS, len(keys[0])):
                     keys, n = ([x] for x in _summed(keys, n))
         keys, n = _summed(keys, n)
@@ -213,13 +229,45 @@ def best_moves(after: np.ndarray, before: np.ndarray, own: np.ndarray, old: np.n
     columns = _gain(rest + alone_before[:, :, None]) - bare
     columns[:, np.arange(len(between)), np.arange(len(between))] = 0
     score = (_gain(rest + to) - bare).sum(2) + columns.sum(1)
-    for axis, n in ((2, after.sum(1)), (1, before.sum(1))):
-        sizes = rest.sum(axis)
+    for axis, n in ((1, after.sum(1)), (0, before.sum(1))):
+        # A pair counts for the class of its first (second) unit, wherever the other one goes.
+        sizes = np.repeat(between.sum(axis)[None], len(old), 0)
+        sizes[i, old] -= n
         score -= _gain(sizes + n[:, None]) - _gain(sizes)
     new = score.argmax(1)
     return new, score[i, new] - score[i, old]
 
 
+def may_move(after: np.ndarray, before: np.ndarray, own: np.ndarray, old: np.ndarray, between: np.ndarray) -> np.ndarray:
+    """Which units another class may suit better; the others need no :func:`best_moves`, whose arguments these are.
+
+    n log n grows by d (log n + 1) + d^2 / 2n at most if n grows by d, so products of matrices bound what each class offers.
+    """
+    i, s = np.arange(len(old)), own[:, None]
+    a, b = after.copy(), before.copy()
+    a[i, old] -= own
+    b[i, old] -= own
+    a_old, b_old = a[i, old][:, None], b[i, old][:, None]
+    first, second, n_first, n_second = between.sum(1), between.sum(0), after.sum(1), before.sum(1)
+    row, column = between[old] - a, between.T[old] - b  # of the old class, without the unit
+    stay = np.zeros(len(old))
+    for whole, less in ((between[old], row), (between.T[old], column)):
+        added = _gain(whole) - _gain(less)
+        added[i, old] = 0
+        stay += added.sum(1)
+    stay += _gain(between[old, old]) - _gain(between[old, old] - (a_old + b_old + s)[:, 0])
+    stay -= _gain(first[old]) - _gain(first[old] - n_first) + _gain(second[old]) - _gain(second[old] - n_second)
+    a[i, old] = b[i, old] = 0
+    n = np.maximum(between, 1)
+    slope, bend = np.log(n) + 1, 0.5 / n
+    offer = a @ slope.T + (a * a) @ bend.T + b @ slope + (b * b) @ bend
+    offer += s * np.diagonal(slope) + ((a + b + s) ** 2 - a * a - b * b) * np.diagonal(bend)
+    offer += _gain(column + a_old) - _gain(column) + _gain(row + b_old) - _gain(row)
+    offer -= _gain(first + n_first[:, None]) - _gain(first) + _gain(second + n_second[:, None]) - _gain(second)
+    offer[i, old] = -np.inf
+    return offer.max(1) > stay
+
+
 def _improved(rows: tuple[np.ndarray, np.ndarray, np.ndarray], of: np.ndarray, between: np.ndarray, least: float) -> tuple[np.ndarray, float]:
     """The classes after each unit in ``rows`` was moved where that is of use while all others stay, and what that adds.
 
@@ -235,9 +283,12 @@ def _improved(rows: tuple[np.ndarray, np.ndarray, np.ndarray], of: np.ndarray, b
     now = before
     for own, a, b in zip(range(0, len(units), BLOCK), bounds, bounds[1:]):
         us, u, o, c, s = units[own : own + BLOCK], unit[a:b], other[a:b], n[a:b], second[a:b]
-        place, itself = np.searchsorted(us, u), (u == o) & (s == 0)
+        place, itself = np.repeat(np.arange(len(us)), np.diff([*begins[own : own + BLOCK], b])), (u == o) & (s == 0)
         near = np.bincount((2 * place + s) * classes + of[o], c, 2 * classes * len(us)).reshape(-1, 2, classes)
-        new, gain = best_moves(near[:, 0], near[:, 1], np.bincount(place[itself], c[itself], len(us)), of[us], between)
+        twice, new, gain = np.bincount(place[itself], c[itself], len(us)), of[us], np.zeros(len(us))
+        open_ = np.flatnonzero(may_move(near[:, 0], near[:, 1], twice, of[us], between))
+        for i in (open_[k : k + EXACT] for k in range(0, len(open_), EXACT)):
+            new[i], gain[i] = best_moves(near[i, 0], near[i, 1], twice[i], of[us[i]], between)
         order = np.argsort(-gain, kind="stable")[: int((gain > least).sum())]
         while len(order):
             moved = of.copy()
@@ -254,12 +305,62 @@ def _improved(rows: tuple[np.ndarray, np.ndarray, np.ndarray], of: np.ndarray, b
     return of, now - before
 
 
+def settled(pairs: DataFrame, of: np.ndarray, between: np.ndarray, chosen: np.ndarray, least: float) -> tuple[np.ndarray, np.ndarray]:
+    """The classes, and the pairs between them, after the few ``chosen`` units moved one after the other until none gains by it.
+
+    Only the pairs among them and the classes next to them are gathered.
+    """
+    classes, size = len(between), len(chosen)
+    place = np.full(len(of), -1)
+    place[chosen] = np.arange(size)
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        side, other, n = _unpacked(batches)
+        unit = place[side // 2]
+        ours = np.flatnonzero(unit >= 0)
+        unit, second, other, n = unit[ours], side[ours] % 2, other[ours], n[ours]
+        mine, at = np.unique(unit, return_inverse=True)
+        near = np.bincount((2 * at + second) * classes + of[other], n, 2 * classes * len(mine))
+        among = (second == 0) & (place[other] >= 0)
+        yield pa.RecordBatch.from_pydict({
+            "mine": [mine.tobytes()], "near": [near.tobytes()], "pair": [(unit[among] * size + place[other[among]]).tobytes()], "n": [n[among].tobytes()]
+        })
+
+    near, among = np.zeros((size, 2, classes)), np.zeros(size * size)
+    for part in pairs.mapInArrow(count, "mine binary, near binary, pair binary, n binary").toArrow().to_pylist():
+        near[np.frombuffer(part["mine"], np.int64)] = np.frombuffer(part["near"]).reshape(-1, 2, classes)
+        among[np.frombuffer(part["pair"], np.int64)] = np.frombuffer(part["n"])
+    among, now, between = among.reshape(size, size), of[chosen], between.copy()
+    after, before, own = near[:, 0], near[:, 1], np.diagonal(among)
+    moved = True
+    while moved:
+        moved = False
+        for k in np.flatnonzero(may_move(after, before, own, now, between)):
+            [new], [gain] = best_moves(after[k : k + 1], before[k : k + 1], own[k : k + 1], now[k : k + 1], between)
+            if gain > least:
+                old, twice, follows, leads = now[k], own[k], after[k].copy(), before[k].copy()
+                follows[old] -= twice
+                leads[old] -= twice
+                for c, sign in ((old, -1), (new, 1)):
+                    between[c] += sign * follows
+                    between[:, c] += sign * leads
+                    between[c, c] += sign * twice
+                    after[:, c] += sign * among[:, k]
+                    before[:, c] += sign * among[k]
+                now[k], moved = new, True
+    of = of.copy()
+    of[chosen] = now
+    return of, between
+
+
 def exchange_classes(pairs: DataFrame, counts: np.ndarray, classes: int = CLASSES) -> tuple[np.ndarray, np.ndarray]:
     """The class of each unit, and how often each class follows each other one, once no move of a unit is of use.
 
     In a sweep every task goes through its own units once.  Going on until none of
-    them moves would only fit them to classes that other tasks change.  Where tasks spoil each other's moves, those of the better half of them are made,
-    and so on down to the best task alone; one job tries all these choices.
+    them moves would only fit them to classes that other tasks change.  While many
+    units move, all moves are made, or those of the better half of the tasks where they
+    spoil each other, and so on down to the best task; one job tries all these choices.
+    After that, and for the last few moves, units that moved lately settle one after the other.
     """
     start = np.empty(len(counts), np.int64)
     start[np.argsort(-counts, kind="stable")] = np.minimum(np.arange(len(counts)), classes - 1)
@@ -267,6 +368,7 @@ def exchange_classes(pairs: DataFrame, counts: np.ndarray, classes: int = CLASSE
     between[0, 0] = counts.sum()  # every token follows one other
     [between], of = class_pairs(pairs, of, between, [start]), start
     least = 1e-12 * float(_gain(between.sum())) + 1e-9  # less than this is rounding
+    lately = np.zeros(0, np.int64)
     while True:
 
         def look(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -278,16 +380,20 @@ def exchange_classes(pairs: DataFrame, counts: np.ndarray, classes: int = CLASSE
         unit, new, gain = (found[c].to_numpy() for c in ("unit", "class", "gain"))
         if not len(unit):
             return of, between
-        gains, choices = np.unique(gain), []
-        while len(gains):
-            made = gain >= gains[0]
-            choices.append(of.copy())
-            choices[-1][unit[made]] = new[made]
-            gains = gains[-(len(gains) // 2) :] if len(gains) > 1 else []
-        tried = class_pairs(pairs, of, between, choices)
-        # The best task alone always improves on what was.
-        best = next((i for i, t in enumerate(tried) if likelihood(t) > likelihood(between) + least), -1)
-        of, between = choices[best], tried[best]
+        if len(unit) > SETTLED:
+            gains, choices = np.unique(gain), []
+            while len(gains):
+                made = gain >= gains[0]
+                choices.append(of.copy())
+                choices[-1][unit[made]] = new[made]
+                gains = gains[-(len(gains) // 2) :] if len(gains) > 1 else []
+            tried = class_pairs(pairs, of, between, choices)
+            # The best task alone always improves on what was.
+            best = next((i for i, t in enumerate(tried) if likelihood(t) > likelihood(between) + least), -1)
+            of, between = choices[best], tried[best]
+            unit = unit[np.argsort(-counts[unit], kind="stable")]
+        lately = np.append(unit, lately[~np.isin(lately, unit)])[:SETTLED]
+        of, between = settled(pairs, of, between, lately, least)
 
 
 @dataclass(frozen=True)
@@ -362,37 +468,30 @@ def score(docs: DataFrame, model: ClassModel, counts: DataFrame, key: str = "doc
     def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         m, row = sent.value, TaskContext.get().partitionId() << 40
         for batch in _small(batches):
-            ws_of = [words(t) for t in texts(batch, text)]
-            distinct = list(set(chain.from_iterable(ws_of)) | {END})
-            number = {w: i for i, w in enumerate(distinct)}
-            n = m.sent.find(distinct)
-            of = m.classes[m.units.of(distinct)]
-            own_base, own_score = np.log10(n + 1), np.log10(np.maximum(n - DISCOUNT, 0.1))
-            out: dict[str, list] = {c: [] for c in ("row", "word", "times", "unknown")}
-            figures = []
-            for ws in ws_of:
-                at = np.fromiter(map(number.__getitem__, ws), np.int64, len(ws))
-                c, known = of[at], n[at] > 0
-                steps = m.step[np.append(of[number[END]], c[:-1]), c].sum()
-                figures.append((len(ws), int(known.sum()), own_base[at[known]].sum(), own_score[at[known]].sum() + steps))
-                rare, times = np.unique(at[~known], return_counts=True)
-                # The first row of a document carries its figures under a word that no text has.
-                out["word"] += [b"\n%d" % row, *[distinct[i] for i in rare.tolist()]]
-                out["times"] += [0, *times.tolist()]
-                out["unknown"] += [0.0, *m.unknown[of[rare]].tolist()]
-                out["row"] += [row] * (len(rare) + 1)
-                row += 1
-            heads = np.flatnonzero(np.array(out["times"]) == 0)
-            place = np.full(len(out["row"]), -1)
-            place[heads] = np.arange(len(heads))
-            place = pa.array(place, mask=place < 0)
-            own = pa.StructArray.from_arrays(
-                [batch.column(0), *[pa.array(x) for x in zip(*figures)]], ["key", "n_tokens", "n_known", "base", "score"]
-            )
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(out["row"], pa.int64()), pa.array(out["word"], pa.binary()), pa.array(out["times"], pa.int64()),
-                 pa.array(out["unknown"], pa.float64()), own.take(place)], ["row", "word", "times", "unknown", "own"],
-            )
+            coded, at, sizes = tokens(batch, text)
+            distinct = coded.to_pylist()
+            n, of = m.sent.find(distinct), m.classes[m.units.of(distinct)]
+            known, last = n > 0, np.cumsum(sizes) - 1
+            c = of[at]
+            before = np.append(0, c[:-1])
+            before[last - sizes + 1] = c[last[0]]  # a text starts after an end
+            own_base, own_score = np.where(known, np.log10(n + 1), 0), np.where(known, np.log10(np.maximum(n - DISCOUNT, 0.1)), 0)
+            figures = [sizes, *(np.add.reduceat(x, last - sizes + 1) for x in (known[at].astype(np.int64), own_base[at], own_score[at] + m.step[before, c]))]
+            text_of = np.repeat(np.arange(len(batch)), sizes)
+            rare = ~known[at]
+            pair, times = np.unique(text_of[rare] * len(distinct) + at[rare], return_counts=True)
+            text_of, word = np.divmod(pair, len(distinct))
+            # Besides its unknown words, a document has a row with its figures, under a word that no text has.
+            heads = np.arange(len(batch))
+            own = pa.StructArray.from_arrays([batch.column(0), *map(pa.array, figures)], ["key", "n_tokens", "n_known", "base", "score"])
+            yield pa.RecordBatch.from_arrays([
+                pa.array(row + np.append(text_of, heads)),
+                pa.concat_arrays([coded.take(pa.array(word)), pa.array([b"\n%d" % (row + k) for k in heads.tolist()], pa.binary())]),
+                pa.array(np.append(times, np.zeros_like(heads))),
+                pa.array(np.append(m.unknown[of[word]], np.zeros(len(heads)))),
+                pa.concat_arrays([pa.nulls(len(word), own.type), own]),
+            ], ["row", "word", "times", "unknown", "own"])
+            row += len(batch)
 
     kind = dict(docs.dtypes)[key]
     fields = f"struct<key:{kind},n_tokens:bigint,n_known:bigint,base:double,score:double>"
