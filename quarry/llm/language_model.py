@@ -44,6 +44,8 @@ DISCOUNT = 0.6
 LOT = 8_000_000
 #: Pairs of words that a task gathers before it passes them on.
 PAIRS = 3_000_000
+#: Pairs of units that are stored in one row.
+ROW = 100_000
 #: The token after the last word; no word can equal it.
 END = b"\n"
 
@@ -165,20 +167,25 @@ def unit_pairs(docs: DataFrame, units: Units, text: str = "text") -> DataFrame:
                 if sum(map(len, keys[1:])) > max(PAIRS, len(keys[0])):
                     keys, n = ([x] for x in _summed(keys, n))
         keys, n = _summed(keys, n)
-        for a in range(0, len(keys), PAIRS):
-            side, other = np.divmod(keys[a : a + PAIRS], size)
+        for a in range(0, len(keys), ROW):
+            (side, other), times = np.divmod(keys[a : a + ROW], size), n[a : a + ROW]
+            begins = np.flatnonzero(np.diff(side, prepend=-1))
             yield pa.RecordBatch.from_pydict({
-                "side": [side.astype(np.int32).tobytes()], "other": [other.astype(np.int32).tobytes()], "n": [n[a : a + PAIRS].tobytes()]
+                "side": [side[begins].astype(np.int32).tobytes()], "length": [np.diff(begins, append=len(side)).astype(np.int32).tobytes()],
+                "other": [other.astype(np.int32).tobytes()], "n": [times.astype(np.min_scalar_type(int(times.max()))).tobytes()]
             })
         give_back_memory()
 
     found = docs.select(text).mapInArrow(count, "part bigint, keys binary, n binary").repartitionById(parts, F.col("part").cast("int"))
-    return cut_lineage(found.mapInArrow(merge, "side binary, other binary, n binary"))
+    return cut_lineage(found.mapInArrow(merge, "side binary, length binary, other binary, n binary"))
 
 
 def _unpacked(batches: Iterator[pa.RecordBatch]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The side, other unit and count of every pair.  Each row has its counts in as few bytes as its largest one needs."""
     rows = [r for batch in batches for r in batch.to_pylist()]
-    return tuple(np.frombuffer(b"".join([r[c] for r in rows]), kind) for c, kind in (("side", np.int32), ("other", np.int32), ("n", np.float64)))
+    side, length, other = (np.frombuffer(b"".join([r[c] for r in rows]), np.int32) for c in ("side", "length", "other"))
+    n = [np.frombuffer(r["n"], f"u{4 * len(r['n']) // len(r['other'])}") for r in rows]
+    return np.repeat(side, length), other, np.concatenate([np.zeros(0), *n])
 
 
 def _gain(n: np.ndarray) -> np.ndarray:
