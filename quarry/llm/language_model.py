@@ -34,7 +34,7 @@ UNIT_COUNT = 100
 #: Least share of the training tokens for a word whose count goes to every task.
 SENT_SHARE = 2e-7
 CLASSES = 32
-#: Units looked at together, and those whose moves are worked out exactly at once, which fits in a processor's cache.
+#: Most units in a stored row, which are looked at together, and those whose moves are worked out exactly at once.
 BLOCK, EXACT = 256, 64
 #: Units that are moved one after the other between two sweeps.
 SETTLED = 1000
@@ -44,8 +44,10 @@ DISCOUNT = 0.6
 LOT = 8_000_000
 #: Pairs of words that a task gathers before it passes them on.
 PAIRS = 3_000_000
-#: Pairs of units that are stored in one row.
+#: Pairs of units in a stored row, if it has more than one unit.  What is made of a row fits in a processor's cache.
 ROW = 100_000
+#: Stored rows that a task of the clustering goes through.
+TASK_ROWS = 64
 #: The token after the last word; no word can equal it.
 END = b"\n"
 
@@ -129,7 +131,7 @@ def unit_pairs(docs: DataFrame, units: Units, text: str = "text") -> DataFrame:
 
     Every pair is kept with both of its units, under ``side`` twice the unit and
     one more for the second of the pair.  Pairs travel packed, many to a row, to
-    the task that has all pairs of their unit.
+    the task that has all pairs of their unit.  There, a row has all pairs of its units.
     """
     size = units.rest + 1
     parts = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
@@ -167,25 +169,31 @@ def unit_pairs(docs: DataFrame, units: Units, text: str = "text") -> DataFrame:
                 if sum(map(len, keys[1:])) > max(PAIRS, len(keys[0])):
                     keys, n = ([x] for x in _summed(keys, n))
         keys, n = _summed(keys, n)
-        for a in range(0, len(keys), ROW):
-            (side, other), times = np.divmod(keys[a : a + ROW], size), n[a : a + ROW]
-            begins = np.flatnonzero(np.diff(side, prepend=-1))
+        begins = np.append(np.flatnonzero(np.diff(keys // (2 * size), prepend=-1)), len(keys))
+        a = 0
+        while a < len(begins) - 1:
+            b = min(a + BLOCK, max(a + 1, int(np.searchsorted(begins, begins[a] + ROW, "right")) - 1), len(begins) - 1)
+            (side, other), times = np.divmod(keys[begins[a] : begins[b]], size), n[begins[a] : begins[b]]
+            first = np.flatnonzero(np.diff(side, prepend=-1))
             yield pa.RecordBatch.from_pydict({
-                "side": [side[begins].astype(np.int32).tobytes()], "length": [np.diff(begins, append=len(side)).astype(np.int32).tobytes()],
+                "side": [side[first].astype(np.int32).tobytes()], "length": [np.diff(first, append=len(side)).astype(np.int32).tobytes()],
                 "other": [other.astype(np.int32).tobytes()], "n": [times.astype(np.min_scalar_type(int(times.max()))).tobytes()]
             })
+            a = b
         give_back_memory()
 
     found = docs.select(text).mapInArrow(count, "part bigint, keys binary, n binary").repartitionById(parts, F.col("part").cast("int"))
     return cut_lineage(found.mapInArrow(merge, "side binary, length binary, other binary, n binary"))
 
 
-def _unpacked(batches: Iterator[pa.RecordBatch]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The side, other unit and count of every pair.  Each row has its counts in as few bytes as its largest one needs."""
-    rows = [r for batch in batches for r in batch.to_pylist()]
-    side, length, other = (np.frombuffer(b"".join([r[c] for r in rows]), np.int32) for c in ("side", "length", "other"))
-    n = [np.frombuffer(r["n"], f"u{4 * len(r['n']) // len(r['other'])}") for r in rows]
-    return np.repeat(side, length), other, np.concatenate([np.zeros(0), *n])
+def _rows(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, ...]]:
+    """Of each stored row the sides and how many pairs each has, then the other unit and the count of every pair."""
+    for batch in batches:
+        for packed in zip(*(batch.column(c) for c in ("side", "length", "other", "n"))):
+            *whole, n = (x.as_buffer() for x in packed)
+            side, length, other = (np.frombuffer(x, np.int32) for x in whole)
+            # Each row has its counts in as few bytes as its largest one needs.
+            yield side, length, other, np.frombuffer(n, f"u{n.size // len(other)}")
 
 
 def _gain(n: np.ndarray) -> np.ndarray:
@@ -203,11 +211,13 @@ def class_pairs(pairs: DataFrame, of: np.ndarray, between: np.ndarray, choices:
     moving = np.any([c != of for c in choices], axis=0)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        side, other, n = _unpacked(batches)
-        unit = side // 2
-        changed = (side % 2 == 0) & (moving[unit] | moving[other])
-        unit, other, n = unit[changed], other[changed], n[changed]
-        then = [np.bincount(c[unit] * classes + c[other], n, classes**2) for c in (of, *choices)]
+        then = np.zeros((1 + len(choices), classes**2))
+        for side, length, other, n in _rows(batches):
+            unit = np.repeat(side // 2, length)
+            changed = np.flatnonzero(np.repeat(side % 2 == 0, length) & (moving[unit] | moving[other]))
+            unit, other, n = unit[changed], other[changed], n[changed]
+            for k, c in enumerate((of, *choices)):
+                then[k] += np.bincount(c[unit] * classes + c[other], n, classes**2)
         yield pa.RecordBatch.from_pydict({"n": [(t - then[0]).tobytes() for t in then[1:]], "choice": np.arange(len(choices))})
 
     found = [between.copy() for _ in choices]
@@ -275,39 +285,48 @@ def may_move(after: np.ndarray, before: np.ndarray, own: np.ndarray, old: np.nda
     return offer.max(1) > stay
 
 
-def _improved(rows: tuple[np.ndarray, np.ndarray, np.ndarray], of: np.ndarray, between: np.ndarray, least: float) -> tuple[np.ndarray, float]:
+def _near(side: np.ndarray, length: np.ndarray, other: np.ndarray, n: np.ndarray, of: np.ndarray, classes: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The units of these sides, the place of each side's unit among them, and how often each class comes after and before each unit."""
+    units, at = np.unique(side // 2, return_inverse=True)
+    key = np.repeat((2 * at + side % 2) * classes, length)
+    key += of[other]
+    return units, at, np.bincount(key, n, 2 * classes * len(units)).reshape(-1, 2, classes)
+
+
+def _improved(rows: Iterator[tuple[np.ndarray, ...]], of: np.ndarray, between: np.ndarray, least: float) -> tuple[np.ndarray, float]:
     """The classes after each unit in ``rows`` was moved where that is of use while all others stay, and what that adds.
 
-    ``rows`` are in the order of their sides, as :func:`unit_pairs` leaves them.
-    Units are looked at block by block.  Where the moves of a block spoil each
+    Units are looked at row by row.  Where the moves of a row spoil each
     other, half of them are made, the best first, and so on down to the best alone.
     """
-    side, other, n = rows
-    unit, second = side // 2, side % 2
-    units, begins = np.unique(unit, return_index=True)
-    bounds = [*begins[::BLOCK].tolist(), len(unit)]
-    classes, before = len(between), likelihood(between)
+    of, classes, before = of.copy(), len(between), likelihood(between)
     now = before
-    for own, a, b in zip(range(0, len(units), BLOCK), bounds, bounds[1:]):
-        us, u, o, c, s = units[own : own + BLOCK], unit[a:b], other[a:b], n[a:b], second[a:b]
-        place, itself = np.repeat(np.arange(len(us)), np.diff([*begins[own : own + BLOCK], b])), (u == o) & (s == 0)
-        near = np.bincount((2 * place + s) * classes + of[o], c, 2 * classes * len(us)).reshape(-1, 2, classes)
-        twice, new, gain = np.bincount(place[itself], c[itself], len(us)), of[us], np.zeros(len(us))
-        open_ = np.flatnonzero(may_move(near[:, 0], near[:, 1], twice, of[us], between))
+    for side, length, other, n in rows:
+        us, at, near = _near(side, length, other, n, of, classes)
+        itself = np.flatnonzero(np.repeat(np.where(side % 2 == 0, side // 2, -1), length) == other)
+        twice, old = np.zeros(len(us)), of[us]
+        twice[np.searchsorted(us, other[itself])] = n[itself]
+        new, gain = old.copy(), np.zeros(len(us))
+        open_ = np.flatnonzero(may_move(near[:, 0], near[:, 1], twice, old, between))
         for i in (open_[k : k + EXACT] for k in range(0, len(open_), EXACT)):
-            new[i], gain[i] = best_moves(near[i, 0], near[i, 1], twice[i], of[us[i]], between)
+            new[i], gain[i] = best_moves(near[i, 0], near[i, 1], twice[i], old[i], between)
         order = np.argsort(-gain, kind="stable")[: int((gain > least).sum())]
         while len(order):
-            moved = of.copy()
-            moved[us[order]] = new[order]
-            # A pair of two moved units stands in the rows of both, and counts with its first.
-            changed = (moved[u] != of[u]) & ((s == 0) | (moved[o] == of[o]))
-            u_, o_, c_, first = u[changed], o[changed], c[changed], s[changed] == 0
-            at = [np.where(first, k[u_], k[o_]) * classes + np.where(first, k[o_], k[u_]) for k in (of, moved)]
-            then = between + (np.bincount(at[1], c_, classes**2) - np.bincount(at[0], c_, classes**2)).reshape(classes, classes)
-            if likelihood(then) > now + least:
-                of, between, now = moved, then, likelihood(then)
+            moving = np.isin(np.arange(len(us)), order)[at]
+            o, c = (x[np.repeat(moving, length)] for x in (other, n))
+            u, first = (np.repeat(x[moving], length[moving]) for x in (at, side % 2 == 0))
+            was, was_u = of[o], old[u]
+            of[us[order]] = new[order]
+            then, then_u = of[o], new[u]
+            # A pair of two moved units stands under both, and counts with its first.
+            c = c * (first | (was == then))
+            keys = (np.where(first, x * classes + y, y * classes + x) for x, y in ((was_u, was), (then_u, then)))
+            less, more = (np.bincount(k, c, classes**2).reshape(classes, classes) for k in keys)
+            tried = between + (more - less)
+            if likelihood(tried) > now + least:
+                between, now = tried, likelihood(tried)
                 break
+            of[us] = old
             order = order[: len(order) // 2]
     return of, now - before
 
@@ -322,16 +341,18 @@ def settled(pairs: DataFrame, of: np.ndarray, between: np.ndarray, chosen: np.nd
     place[chosen] = np.arange(size)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        side, other, n = _unpacked(batches)
-        unit = place[side // 2]
-        ours = np.flatnonzero(unit >= 0)
-        unit, second, other, n = unit[ours], side[ours] % 2, other[ours], n[ours]
-        mine, at = np.unique(unit, return_inverse=True)
-        near = np.bincount((2 * at + second) * classes + of[other], n, 2 * classes * len(mine))
-        among = (second == 0) & (place[other] >= 0)
-        yield pa.RecordBatch.from_pydict({
-            "mine": [mine.tobytes()], "near": [near.tobytes()], "pair": [(unit[among] * size + place[other[among]]).tobytes()], "n": [n[among].tobytes()]
-        })
+        found = {c: [] for c in ("mine", "near", "pair", "n")}
+        for side, length, other, n in _rows(batches):
+            ours = place[side // 2] >= 0
+            if ours.any():
+                other, n = (x[np.repeat(ours, length)] for x in (other, n))
+                side, length = side[ours], length[ours]
+                units, _, near = _near(side, length, other, n, of, classes)
+                among = np.flatnonzero(np.repeat(side % 2 == 0, length) & (place[other] >= 0))
+                pair = np.repeat(place[side // 2] * size, length)[among] + place[other[among]]
+                for c, x in zip(found, (place[units], near, pair, n[among].astype(np.float64))):
+                    found[c].append(x.tobytes())
+        yield pa.RecordBatch.from_pydict(found, pa.schema([(c, pa.binary()) for c in found]))
 
     near, among = np.zeros((size, 2, classes)), np.zeros(size * size)
     for part in pairs.mapInArrow(count, "mine binary, near binary, pair binary, n binary").toArrow().to_pylist():
@@ -369,6 +390,8 @@ def exchange_classes(pairs: DataFrame, counts: np.ndarray, classes: int = CLASSE
     spoil each other, and so on down to the best task; one job tries all these choices.
     After that, and for the last few moves, units that moved lately settle one after the other.
     """
+    # Few tasks that each have many units settle sooner than many that do not know of each other's moves.
+    pairs = pairs.coalesce(max(pairs.sparkSession.sparkContext.defaultParallelism, -(-pairs.count() // TASK_ROWS)))
     start = np.empty(len(counts), np.int64)
     start[np.argsort(-counts, kind="stable")] = np.minimum(np.arange(len(counts)), classes - 1)
     of, between = np.zeros_like(start), np.zeros((classes, classes))
@@ -379,7 +402,7 @@ def exchange_classes(pairs: DataFrame, counts: np.ndarray, classes: int = CLASSE
     while True:
 
         def look(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            new, gain = _improved(_unpacked(batches), of, between, least)
+            new, gain = _improved(_rows(batches), of, between, least)
             unit = np.flatnonzero(new != of)
             yield pa.RecordBatch.from_pydict({"unit": unit, "class": new[unit], "gain": np.full(len(unit), gain)})
 
