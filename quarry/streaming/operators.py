Stock state stream: pass only the columns that the fold reads

Symptom: stream_stock_state spent most of its CPU time in Python workers, though its fold only looks at a close and a time.
Evidence: all ten columns of the ticks went through the shuffle and were converted to pandas one by one for every stock and batch; with three columns the folds of a run took 17 s of CPU instead of 31 s.
Fix: stock_state selects the stock and the columns that the fold reads before grouping; another fold can name its own columns.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 2022 -> 1371 s, shuffle 0.15 -> 0.06 GB, spill 0.00 -> 0.00 GB, read 0.34 -> 0.29 GB, longest task 8 -> 6 s, peak JVM execution memory of a task 42 -> 42 MB; at 6 GB of input CPU 7031 -> 4421 s, shuffle 0.89 -> 0.36 GB, spill 0.00 -> 0.00 GB, read 1.99 -> 1.65 GB, longest task 14 -> 9 s, peak JVM execution memory of a task 168 -> 168 MB; with hot keys, at 1 GB of input CPU 1989 -> 1537 s, shuffle 0.15 -> 0.06 GB, spill 0.00 -> 0.00 GB, read 0.34 -> 0.29 GB, longest task 7 -> 6 s, peak JVM execution memory of a task 42 -> 42 MB.

@@ -142,8 +142,12 @@ def _fold_stock(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState)
     yield pd.DataFrame({"stock": [key[0]], "n_ticks": [n], "max_close": [mx], "last_close": [last]})
 
 
-def stock_state(ticks: DataFrame, fold: Callable = _fold_stock) -> DataFrame:
-    """Per-stock running state folded by a user function: ticks seen, highest close, latest close."""
-    return ticks.groupBy("stock").applyInPandasWithState(
+def stock_state(ticks: DataFrame, fold: Callable = _fold_stock, columns: Sequence[str] = ("close", "received_at")) -> DataFrame:
+    """Per-stock running state folded by a user function: ticks seen, highest close, latest close.
+
+    ``fold`` gets the stock and ``columns`` of its new ticks.  Each column is converted anew for
+    every stock, so only those that it reads are passed.
+    """
+    return ticks.select("stock", *columns).groupBy("stock").applyInPandasWithState(
         fold, STOCK_OUTPUT_SCHEMA, STOCK_STATE_SCHEMA, "update", GroupStateTimeout.NoTimeout
     )

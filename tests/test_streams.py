@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import random
+import tempfile
 from collections import Counter
 
 import pandas as pd
@@ -11,6 +12,7 @@ from pyspark.sql import functions as F
 
 from quarry.plans import online, sales_stream, streams
 from quarry.streaming import operators
+from quarry.streaming.sinks import upsert_log
 from tests.oracle import assert_same, duck
 
 CASES = [
@@ -99,6 +101,30 @@ def test_stock_fold_takes_the_latest_and_highest_close_without_sorting_frames(mo
     assert out.to_dict("records") == [{"stock": "A", "n_ticks": 6, "max_close": 9.0, "last_close": 3.0}]
 
 
+def test_stock_fold_gets_only_the_columns_it_reads(spark, tmp_path):
+    def columns(key, batches, state):
+        seen = {c for frame in batches for c in frame.columns}
+        yield pd.DataFrame({"stock": [" ".join(sorted(seen))], "n_ticks": [0], "max_close": [0.0], "last_close": [0.0]})
+
+    def rows(fold, *columns):
+        out = tempfile.mkdtemp(dir=tmp_path)
+        stream = spark.readStream.schema(ticks.schema).parquet(f"{tmp_path}/ticks")
+        upsert_log(operators.stock_state(stream, fold, *columns), f"{out}/log", f"{out}/checkpoint")
+        found = spark.read.parquet(f"{out}/log").select("stock", "n_ticks", "max_close", "last_close").collect()
+        return {tuple(r) for r in found}
+
+    # Made-up ticks: a stock without a name, one without any close, and a tick that comes twice.
+    day = [pd.Timestamp(f"2026-03-0{d}").to_pydatetime() for d in (2, 3)]
+    ticks = spark.createDataFrame(
+        [("A", 2.0, 7, day[0]), ("A", 1.0, 7, day[1]), ("A", 1.0, 7, day[1]), (None, 5.0, None, day[0]), ("B", None, 1, day[0])],
+        "stock string, close float, volume long, received_at timestamp",
+    )
+    ticks.write.parquet(f"{tmp_path}/ticks")
+    assert rows(operators._fold_stock) == {("A", 3, 2.0, 1.0), (None, 1, 5.0, 5.0), ("B", 1, None, None)}
+    assert {r[0] for r in rows(columns)} == {"close received_at stock"}
+    assert {r[0] for r in rows(columns, ["volume"])} == {"stock volume"}
+
+
 def test_sliding_windows_are_summed_without_being_gathered(spark):
     draw = random.Random(4)
     # Made-up panes: one token in most of them, rare ones, a pane counted in two rows; 60,000 seconds begin a new span.
