@@ -21,8 +21,11 @@ def dedupe_events(stream: DataFrame, key: str, time_col: str, delay: str = "10 m
 
 
 def running_word_count(texts: DataFrame, col: str = "text", sep: str = " ") -> DataFrame:
-    """Cumulative count per token across the whole stream."""
-    words = texts.where(F.col(col).isNotNull()).select(F.explode(tokenize(col, sep)).alias("word"))
+    """Cumulative count per token across the whole stream; a null text has no tokens.
+
+    Null texts are not filtered out first, as a filter would derive the text (from JSON, say) once more.
+    """
+    words = texts.select(F.explode(tokenize(col, sep)).alias("word"))
     return words.groupBy("word").agg(F.count(F.lit(1)).alias("n"))
 
 

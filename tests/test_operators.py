@@ -38,6 +38,14 @@ def test_java_split(spark):
     assert got == [[""], [], ["a", "", "b"], ["", "a"], ["a", "b"], None]
 
 
+def test_java_split_trims_spaces_without_a_pattern(spark):
+    texts = ["a b\t ", "\u3000 a \u3000  ", " \n", "\n  ", "a\u00a0 ", "é  é  "]
+    df = spark.createDataFrame([(t,) for t in texts], "t string").select(java_split("t").alias("s"), java_split(F.replace("t", F.lit(" "), F.lit(", ")), ", ").alias("other"))
+    assert [r.s for r in df.collect()] == [["a", "b\t"], ["\u3000", "a", "\u3000"], ["", "\n"], ["\n"], ["a\u00a0"], ["é", "", "é"]]
+    assert df.where("s <=> other").count() == len(texts)
+    assert "regexp_replace" not in df.select("s")._jdf.queryExecution().optimizedPlan().toString()
+
+
 def test_access_log_golden(spark):
     # Made-up log lines for the test: one address and request, two users, an anonymous and a broken line.
     req = "GET /twiki/bin/edit/Main/Double_bounce_sender HTTP/1.1"

@@ -101,6 +101,16 @@ def test_stock_fold_takes_the_latest_and_highest_close_without_sorting_frames(mo
     assert out.to_dict("records") == [{"stock": "A", "n_ticks": 6, "max_close": 9.0, "last_close": 3.0}]
 
 
+def test_running_count_parses_each_message_once(spark):
+    # Made-up messages: a missing payload, one that is no JSON, one without a summary, and one that comes twice.
+    payloads = ['{"summary": "a  b "}', '{"summary": ""}', '{"summary": "a"}', '{"summary": "a"}', '{"title": "a"}', "{a", None]
+    news = spark.createDataFrame([(p,) for p in payloads], "payload string")
+    texts = operators.keyword_news(news, []).select(F.col("summary").alias("text"))
+    counts = operators.running_word_count(texts.unionByName(spark.createDataFrame([("b",), (None,)], "text string")))
+    assert {r.word: r.n for r in counts.collect()} == {"a": 3, "b": 2, "": 2}
+    assert counts._jdf.queryExecution().optimizedPlan().toString().count("from_json") == 1
+
+
 def test_stock_fold_gets_only_the_columns_it_reads(spark, tmp_path):
     def columns(key, batches, state):
         seen = {c for frame in batches for c in frame.columns}
